@@ -1,4 +1,4 @@
-"""Decisions about category columns, all taken from one table of ``value_counts`` in which missing is null."""
+"""Decisions about category columns, all taken from one table of ``text_counts`` in which missing is null."""
 
 from __future__ import annotations
 
@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.features.config import ALWAYS_KEEP, DOMINANT_SHARE, MIN_LEVEL_COUNT
+from homeworth.features.derived import veneer_changes
 from homeworth.functions import cells
 from homeworth.functions.sql import array_of, is_one_of, literal
 from homeworth.functions.tokens import token
 from homeworth.operators.ordering import running_totals
-from homeworth.operators.reshape import for_every_column, value_counts
+from homeworth.operators.reshape import for_every_column, text_counts, with_expressions
 
 
-def category_counts(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the values of columns whose missing cells are null already, so that a level 'None' stays a level."""
-    return value_counts(cleaned, {name: cells.spelled(cleaned, name) for name in columns})
+def category_counts(houses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count the values of category columns as preparation sees them: with the veneer type settled first."""
+    changes = veneer_changes(houses)
+    return text_counts(with_expressions(houses, changes), columns, verbatim=list(changes))
 
 
 def dominant_values(
@@ -44,14 +46,14 @@ def _level_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("column_name", level_name).agg(F.sum("n").alias("n"))
 
 
-def level_table(counts: DataFrame, columns: Sequence[str], min_count: int = MIN_LEVEL_COUNT) -> DataFrame:
-    """Rows (column_name, level_name, n, kept), where the kept levels are those that get a flag of their own.
+def seen_levels(counts: DataFrame, min_count: int = MIN_LEVEL_COUNT) -> DataFrame:
+    """Rows (column_name, level_name, n, kept). A kept level gets a flag of its own; 'Missing' does however rare."""
+    return _level_counts(counts).selectExpr("*", f"n >= {min_count} OR level_name = '{cells.MISSING_LEVEL}' AS kept")
 
-    'Missing' is kept however rare it is, and is added with n = 0 to a column that would otherwise keep nothing.
-    """
-    levels = _level_counts(counts.where(is_one_of("column_name", columns))).selectExpr(
-        "*", f"n >= {min_count} OR level_name = '{cells.MISSING_LEVEL}' AS kept"
-    )
+
+def level_table(counts: DataFrame, columns: Sequence[str], min_count: int = MIN_LEVEL_COUNT) -> DataFrame:
+    """``seen_levels``, plus a kept 'Missing' with n = 0 for each of ``columns`` that would otherwise keep nothing."""
+    levels = seen_levels(counts, min_count)
     fallbacks = (
         for_every_column(levels.groupBy("column_name").agg(F.count_if("kept").alias("n")), columns, ["n"])
         .where("n = 0")

@@ -15,25 +15,25 @@ AGE_INDICATORS = ("isremodeled", "isnew", "garageagemissing")
 INDICATORS = ("hasveneer", *AGE_INDICATORS)
 
 
-def harmonize_veneer(df: DataFrame) -> DataFrame:
-    """Let the veneer's area overrule its type, and add hasveneer.
+def veneer_changes(df: DataFrame) -> dict[str, str]:
+    """SQL by column that lets the veneer's area overrule its type, and adds hasveneer.
 
     Without an area the type is 'None', which from here on is a real level and not a missing token. With an area, a
-    missing type is null. A table without the area column is returned as it is.
+    missing type is null. Nothing changes in a table without the area column.
     """
     if "masvnrarea" not in df.columns:
-        return df
+        return {}
     area = f"coalesce({cells.number(df, 'masvnrarea')}, 0D)"
     changes = {"hasveneer": f"int({area} > 0)"}
     if "masvnrtype" in df.columns:
         changes["masvnrtype"] = f"if({area} = 0, '{NO_VENEER}', {cells.text(df, 'masvnrtype')})"
-    return with_expressions(df, changes)
+    return changes
 
 
-def add_age_features(df: DataFrame) -> DataFrame:
-    """Add the years from building, remodelling and garage building to the sale, and three 0/1 indicators.
+def age_columns(df: DataFrame) -> dict[str, str]:
+    """SQL by column for the years from building, remodelling and garage building to the sale, and three indicators.
 
-    An age is never negative, and is null if either of its years is missing.
+    An age is never negative, and is null if either of its years is missing. An indicator is 0 or 1.
     """
     require_columns(df, YEAR_COLUMNS, "deriving ages")
     sold, built, remodeled, garage_built = (cells.number(df, name) for name in YEAR_COLUMNS)
@@ -42,4 +42,12 @@ def add_age_features(df: DataFrame) -> DataFrame:
         for name, year in zip(AGE_COLUMNS, (built, remodeled, garage_built))
     }
     conditions = (f"{remodeled} > {built}", f"{sold} - {built} <= 1", f"{garage_built} IS NULL")
-    return with_expressions(df, ages | {name: f"if({test}, 1, 0)" for name, test in zip(AGE_INDICATORS, conditions)})
+    return ages | {name: f"if({test}, 1, 0)" for name, test in zip(AGE_INDICATORS, conditions)}
+
+
+def harmonize_veneer(df: DataFrame) -> DataFrame:
+    return with_expressions(df, veneer_changes(df))
+
+
+def add_age_features(df: DataFrame) -> DataFrame:
+    return with_expressions(df, age_columns(df))

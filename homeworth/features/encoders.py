@@ -1,21 +1,22 @@
 """Encodings with frozen parameters. Each is a projection, so it needs no shuffle and runs on streams too.
 
-They expect missing cells to be null; see ``reshape.with_missing_as_null``.
+Each comes as SQL by column, which preparation joins into one projection, and as a step of its own on a DataFrame.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from homeworth.features.categories import level_table
+from homeworth.features.categories import seen_levels
 from homeworth.features.config import MAX_FITTED_VALUES, MIN_LEVEL_COUNT, Ranks
 from homeworth.functions import cells
-from homeworth.functions.sql import array_of, literal, lookup, quoted
+from homeworth.functions.sql import array_of, is_one_of, literal, lookup, quoted, sum_of
 from homeworth.functions.tokens import name_token, token
 from homeworth.operators.reshape import collect_at_most, with_expressions
 
@@ -23,18 +24,31 @@ OTHER = "OTHER"
 UNRANKED = -1
 
 
-def impute(df: DataFrame, fill_values: Mapping[str, float | None]) -> DataFrame:
-    """Read each listed column that the table has as numbers, and fill its gaps."""
-    listed = [name for name in df.columns if name in fill_values]
-    return with_expressions(
-        df, {name: f"coalesce({cells.number(df, name)}, {literal(fill_values[name])})" for name in listed}
-    )
+def filled_numbers(df: DataFrame, fill_values: Mapping[str, float | None]) -> dict[str, str]:
+    """SQL for each listed column that the table has, read as numbers and with its gaps filled."""
+    listed = (name for name in df.columns if name in fill_values)
+    return {name: f"coalesce({cells.number(df, name)}, {literal(fill_values[name])})" for name in listed}
+
+
+def impute(df: DataFrame, fill_values: Mapping[str, float | None], count_col: str | None = None) -> DataFrame:
+    """Apply ``filled_numbers`` and, if ``count_col`` is named, count the cells filled in each row."""
+    filled = filled_numbers(df, fill_values)
+    gaps = [f"int({cells.number(df, name)} IS NULL)" for name in filled if fill_values[name] is not None]
+    return with_expressions(df, filled | ({count_col: f"int({sum_of(gaps)})"} if count_col else {}))
+
+
+def ordinal_ranks(df: DataFrame, ranks: Ranks) -> dict[str, str]:
+    """SQL for the code's rank in each listed column that the table has; -1 if the cell is missing or has no rank."""
+    usable = {
+        name: {code: rank for code, rank in ranks[name].items() if code not in cells.MISSING_TOKENS}
+        for name in df.columns
+        if name in ranks
+    }
+    return {name: lookup(cells.spelled(df, name), codes, UNRANKED) for name, codes in usable.items()}
 
 
 def encode_ordinals(df: DataFrame, ranks: Ranks) -> DataFrame:
-    """Replace each listed column that the table has by its code's rank, -1 if it is null or has none."""
-    listed = [name for name in df.columns if name in ranks]
-    return with_expressions(df, {name: lookup(cells.spelled(df, name), ranks[name], UNRANKED) for name in listed})
+    return with_expressions(df, ordinal_ranks(df, ranks))
 
 
 @dataclass(frozen=True)
@@ -62,12 +76,33 @@ def _make_flags(source: str, prefix: str, tokens: Iterable[str]) -> list[Flag]:
 
 def raised_flags(flags: Iterable[Flag]) -> str:
     """SQL for the sorted names of the flags that are 1 in a row."""
-    names = (f"if({quoted(flag.column)} = 1, {literal(flag.name)}, '')" for flag in sorted(flags, key=lambda f: f.name))
-    return f"array_remove({array_of([literal(''), *names])}, '')"
+    in_order = sorted(flags, key=lambda flag: flag.name)
+    names = [f"if({quoted(flag.column)} = 1Y, {literal(flag.name)}, NULL)" for flag in in_order]
+    return f"array_compact({array_of(names or ['string(NULL)'])})"
+
+
+class FlagEncoder(ABC):
+    """Encodes in two projections: each source cell becomes the number of its flag, which the flags are compared with.
+
+    A cell's text is thus looked up once, not once per flag.
+    """
+
+    @abstractmethod
+    def choose(self, texts: Mapping[str, str]) -> dict[str, str]:
+        """SQL for each source column's flag number, given SQL for the text, null if missing, of a table's columns."""
+
+    @abstractmethod
+    def flag_values(self, columns: Collection[str]) -> dict[str, str]:
+        """SQL for every flag, over the chosen numbers. It is 0 if its source is not wholly among ``columns``."""
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Replace the source columns by their flags."""
+        chosen = self.choose({name: cells.text(df, name) for name in df.columns})
+        return with_expressions(with_expressions(df, chosen), self.flag_values(df.columns), drop=list(chosen))
 
 
 @dataclass(frozen=True)
-class OneHotEncoder:
+class OneHotEncoder(FlagEncoder):
     """One flag per kept level and a catch-all OTHER. Levels with the same token share their flag.
 
     OTHER always gets a column, so that the schema doesn't depend on the table being encoded. ``unused`` names the
@@ -79,14 +114,22 @@ class OneHotEncoder:
 
     @classmethod
     def fit(cls, counts: DataFrame, columns: Sequence[str], min_count: int = MIN_LEVEL_COUNT) -> OneHotEncoder:
-        """Fit on ``category_counts``. The rare levels, however many, come back as one row per column."""
-        table = level_table(counts, columns, min_count).selectExpr("column_name", "if(kept, level_name, NULL)", "n > 0")
-        rows = collect_at_most(table.distinct(), MAX_FITTED_VALUES, "frequent levels; raise the minimum level count")
-        kept = sorted((name, level) for name, level, _ in rows if level is not None)
-        levels = {column: tuple(level for name, level in kept if name == column) for column in columns}
-        used = {(name, OTHER if level is None else name_token(level)) for name, level, occurs in rows if occurs}
+        """Fit on ``text_counts``. The rare levels, however many, come back as one row per column."""
+        seen = seen_levels(counts.where(is_one_of("column_name", columns)), min_count)
+        outcomes = seen.selectExpr("column_name", "if(kept, level_name, NULL)").distinct()
+        rows = collect_at_most(outcomes, MAX_FITTED_VALUES, "frequent levels; raise the minimum level count")
+        kept = sorted((name, level) for name, level in rows if level is not None)
+        levels = {
+            column: tuple(level for name, level in kept if name == column) or (cells.MISSING_LEVEL,)
+            for column in columns
+        }
+        used = {(name, OTHER if level is None else name_token(level)) for name, level in rows}
         return cls(levels, frozenset(flag.name for flag in cls(levels).flags if (flag.source, flag.token) not in used))
 
+    def without(self, columns: Collection[str]) -> OneHotEncoder:
+        levels = {name: levels for name, levels in self.levels.items() if name not in columns}
+        return OneHotEncoder(levels, self.unused - {flag.name for flag in self.flags if flag.source in columns})
+
     @cached_property
     def flags(self) -> list[Flag]:
         return [
@@ -95,27 +138,27 @@ class OneHotEncoder:
             for flag in _make_flags(name, f"{name}__", [*map(name_token, levels), OTHER])
         ]
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the source columns by their flags. The flags of a column that the table lacks are all 0."""
-        sources = [name for name in df.columns if name in self.levels]
+    def choose(self, texts: Mapping[str, str]) -> dict[str, str]:
         numbers = {(flag.source, flag.token): number for number, flag in enumerate(self.flags)}
-        chosen = {
+        return {
             name: lookup(
-                f"coalesce({cells.spelled(df, name)}, '{cells.MISSING_LEVEL}')",
-                {level: numbers[name, name_token(level)] for level in self.levels[name]},
+                f"coalesce({texts[name]}, '{cells.MISSING_LEVEL}')",
+                {level: numbers[name, name_token(level)] for level in levels},
                 numbers[name, OTHER],
             )
-            for name in sources
+            for name, levels in self.levels.items()
+            if name in texts
         }
-        values = {
-            flag.column: f"tinyint({quoted(flag.source)} = {number})" if flag.source in sources else "0Y"
+
+    def flag_values(self, columns: Collection[str]) -> dict[str, str]:
+        return {
+            flag.column: f"CAST({quoted(flag.source)} = {number} AS TINYINT)" if flag.source in columns else "0Y"
             for number, flag in enumerate(self.flags)
         }
-        return with_expressions(with_expressions(df, chosen), values, drop=sources)
 
 
 @dataclass(frozen=True)
-class PairEncoder:
+class PairEncoder(FlagEncoder):
     """One flag per label of a pair of columns, raised if either cell has that token. Both are keyed by prefix."""
 
     pairs: Mapping[str, tuple[str, ...]]
@@ -123,12 +166,10 @@ class PairEncoder:
 
     @classmethod
     def fit(cls, counts: DataFrame, pairs: Mapping[str, Sequence[str]]) -> PairEncoder:
-        """Fit on ``category_counts``: the labels are the tokens of all non-missing cells, however rare."""
+        """Fit on ``text_counts``: the labels are the tokens of all non-missing cells, however rare."""
         prefixes = {name: prefix for prefix, pair in pairs.items() for name in pair}
-        tokens = (
-            counts.where("value IS NOT NULL")
-            .selectExpr(f"string({lookup('column_name', prefixes, None)}) AS prefix", f"{token('value')} AS token")
-            .where("prefix IS NOT NULL")
+        tokens = counts.where(f"value IS NOT NULL AND {is_one_of('column_name', prefixes)}").selectExpr(
+            f"{lookup('column_name', prefixes, '')} AS prefix", f"{token('value')} AS token"
         )
         rows = sorted(collect_at_most(tokens.distinct(), MAX_FITTED_VALUES, "labels in the paired columns"))
         return cls(
@@ -144,21 +185,21 @@ class PairEncoder:
     def source_columns(self) -> list[str]:
         return [name for pair in self.pairs.values() for name in pair]
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the pairs by their flags. The flags of a pair that the table lacks a column of are all 0."""
-        whole = {prefix: pair for prefix, pair in self.pairs.items() if set(pair) <= set(df.columns)}
-        chosen = {
+    def choose(self, texts: Mapping[str, str]) -> dict[str, str]:
+        return {
             name: lookup(
-                token(cells.spelled(df, name)),
+                token(texts[name]),
                 {flag.token: number for number, flag in enumerate(self.flags) if flag.source == prefix},
                 -1,
             )
-            for prefix, pair in whole.items()
+            for prefix, pair in self.pairs.items()
             for name in pair
+            if name in texts
         }
-        either = {prefix: ", ".join(map(quoted, pair)) for prefix, pair in whole.items()}
-        values = {
-            flag.column: f"tinyint({number} IN ({either[flag.source]}))" if flag.source in whole else "0Y"
+
+    def flag_values(self, columns: Collection[str]) -> dict[str, str]:
+        whole = {prefix: ", ".join(map(quoted, pair)) for prefix, pair in self.pairs.items() if set(pair) <= {*columns}}
+        return {
+            flag.column: f"CAST({number} IN ({whole[flag.source]}) AS TINYINT)" if flag.source in whole else "0Y"
             for number, flag in enumerate(self.flags)
         }
-        return with_expressions(with_expressions(df, chosen), values, drop=self.source_columns)

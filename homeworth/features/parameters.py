@@ -1,4 +1,4 @@
-"""All preparation parameters: fitted in two scans of the training table, saved as one table, applied in none."""
+"""All preparation parameters: fitted on the training table, saved as one table and applied as a projection."""
 
 from __future__ import annotations
 
@@ -6,31 +6,23 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.features.categories import category_counts, dominant_values
 from homeworth.features.config import FeatureConfig, Ranks
-from homeworth.features.derived import AGE_COLUMNS, INDICATORS, add_age_features, harmonize_veneer
-from homeworth.features.encoders import Flag, OneHotEncoder, PairEncoder, encode_ordinals, impute
+from homeworth.features.derived import AGE_COLUMNS, INDICATORS, age_columns, veneer_changes
+from homeworth.features.encoders import Flag, OneHotEncoder, PairEncoder, filled_numbers, impute, ordinal_ranks
 from homeworth.functions import cells
 from homeworth.functions.sql import quoted
-from homeworth.operators.ordering import fit_medians
-from homeworth.operators.reshape import with_expressions
-from homeworth.schema import YEAR_COLUMNS, require_columns
+from homeworth.operators.quantiles import fit_medians
+from homeworth.operators.reshape import local_table, text_counts, with_expressions, with_numbers
+from homeworth.session import run_together
 from homeworth.sources.storage import checkpoint
 
 # The kinds of rows in the parameter table that are learned from data. The others record the configuration.
 LEARNED_KINDS = ("label", "drop", "median", "level")
 
-_TABLE_SCHEMA = pa.schema({"kind": pa.string(), "column_name": pa.string(), "item": pa.string(), "fill_value": "double"})
-
-
-def _read_and_derive(df: DataFrame, numeric: Sequence[str], textual: Sequence[str]) -> DataFrame:
-    """The steps that need no parameters: read the cells, then settle the veneer and add the ages."""
-    readers = dict.fromkeys(textual, cells.text) | dict.fromkeys(numeric, cells.number)
-    read = with_expressions(df, {name: readers[name](df, name) for name in df.columns if name in readers})
-    return add_age_features(harmonize_veneer(read))
+_TABLE_SCHEMA = "kind string, column_name string, item string, fill_value double"
 
 
 @dataclass(frozen=True)
@@ -51,9 +43,8 @@ class FeatureParameters:
 
     @classmethod
     def fit(cls, train: DataFrame, config: FeatureConfig | None = None) -> FeatureParameters:
-        """One scan of the numeric columns gives the medians; one of the categories gives all the rest."""
+        """The numeric columns give the medians. One scan of the text columns, alongside, gives all the rest."""
         config = config or FeatureConfig()
-        require_columns(train, YEAR_COLUMNS, "feature preparation")
         columns = [name for name in train.columns if name not in (config.id_col, config.target_col)]
         pairs = {prefix: pair for prefix, pair in config.pairs.items() if set(pair) <= set(columns)}
         paired = [name for pair in pairs.values() for name in pair]
@@ -63,14 +54,29 @@ class FeatureParameters:
         textual = [name for name in columns if name not in numbers]
         nominal = [name for name in columns if name in config.nominal_columns]
 
-        derived = _read_and_derive(train, numeric, textual)
-        medians = fit_medians(derived, [*numeric, *AGE_COLUMNS])
-        counts = checkpoint(category_counts(impute(derived, medians), [*textual, *nominal]))
+        ages = age_columns(train)
+        medians, counts = run_together(
+            train.sparkSession,
+            [
+                lambda: fit_medians(with_expressions(train, ages), [*numeric, *AGE_COLUMNS]),
+                lambda: checkpoint(category_counts(train, textual)),
+            ],
+        )
+        # A code that is stored as a number is filled like any number before its levels are counted.
+        coded = [name for name in nominal if name in medians]
+        nominal_counts = counts.unionByName(text_counts(impute(train.select(coded), medians), coded))
         unpaired = [name for name in textual if name not in paired]
-        verdicts = dominant_values(counts, unpaired, config.dominant_share, config.always_keep).collect()
+        verdicts, pair_encoder, one_hot = run_together(
+            train.sparkSession,
+            [
+                lambda: dominant_values(counts, unpaired, config.dominant_share, config.always_keep).collect(),
+                lambda: PairEncoder.fit(counts, pairs),
+                lambda: OneHotEncoder.fit(nominal_counts, nominal, config.min_level_count),
+            ],
+        )
         dropped = sorted(row.column_name for row in verdicts if row.dropped)
-        replaced = {config.id_col, config.target_col, *dropped, *paired, *nominal}
-        plain = [name for name in derived.columns if name not in replaced]
+        derived = dict.fromkeys([*columns, *veneer_changes(train), *ages])
+        plain = [name for name in derived if name not in {*dropped, *paired, *nominal}]
         return cls(
             id_col=config.id_col,
             target_col=config.target_col,
@@ -78,8 +84,8 @@ class FeatureParameters:
             dropped=tuple(dropped),
             medians=medians,
             ranks={name: dict(config.ordinal_ranks[name]) for name in plain if name in config.ordinal_ranks},
-            pairs=PairEncoder.fit(counts, pairs),
-            one_hot=OneHotEncoder.fit(counts, [name for name in nominal if name not in dropped], config.min_level_count),
+            pairs=pair_encoder,
+            one_hot=one_hot.without(dropped),
         )
 
     @property
@@ -118,16 +124,26 @@ class FeatureParameters:
         Numeric columns may come as text. A column that the table lacks altogether is not a gap to be filled: it is
         0 if numeric or ordinal, null if text, and raises no flag.
         """
-        require_columns(df, YEAR_COLUMNS, "feature preparation")
-        derived = _read_and_derive(df, [*self.medians, self.target_col], self.source_columns)
-        encoded = self.one_hot.transform(self.pairs.transform(encode_ordinals(impute(derived, self.medians), self.ranks)))
-        present = set(encoded.columns)
-        features = [
-            quoted(name) if name in present else f"{self._absent_value(name)} AS {quoted(name)}"
-            for name in self.feature_columns
-        ]
+        present = set(df.columns)
+        encoded = self._encode(with_numbers(df, [name for name in (*self.medians, self.target_col) if name in present]))
+        plain = {
+            name: quoted(name) if name in encoded.columns else self._absent_value(name) for name in self.plain_columns
+        }
+        features = plain | self.pairs.flag_values(present) | self.one_hot.flag_values(present)
         id_col, target_col = ([quoted(name)] if name in present else [] for name in (self.id_col, self.target_col))
-        return encoded.selectExpr(*map(quoted, keep), *id_col, *features, *target_col)
+        named = (f"{sql} AS {quoted(name)}" for name, sql in features.items())
+        return encoded.selectExpr(*map(quoted, keep), *id_col, *named, *target_col)
+
+    def _encode(self, typed: DataFrame) -> DataFrame:
+        """Give the plain columns their final values, and the sources of flags the numbers of their flags."""
+        changes = veneer_changes(typed) | age_columns(typed)
+        derived = with_expressions(typed, changes)
+        filled = filled_numbers(derived, self.medians)
+        texts = {name: quoted(name) if name in changes else cells.text(derived, name) for name in typed.columns}
+        texts |= {name: cells.spell_number(sql) for name, sql in filled.items()}
+        as_text = {name: texts[name] for name in self.plain_columns if name in texts}
+        numbers = filled | ordinal_ranks(derived, self.ranks) | self.pairs.choose(texts) | self.one_hot.choose(texts)
+        return with_expressions(derived, as_text | numbers)
 
     def _absent_value(self, name: str) -> str:
         if name in self.medians:
@@ -149,12 +165,12 @@ class FeatureParameters:
             *(("pair", prefix, name, None) for prefix, pair in self.pairs.pairs.items() for name in pair),
             *(("unused_flag", name, "", None) for name in self.one_hot.unused),
         ]
-        return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=_TABLE_SCHEMA))
+        return local_table(spark, _TABLE_SCHEMA, rows)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureParameters:
         kinds: dict[str, dict[str, dict[str, float | None]]] = defaultdict(dict)
-        for kind, name, item, value in sorted(table.select(_TABLE_SCHEMA.names).collect(), key=lambda row: row[:3]):
+        for kind, name, item, value in sorted(table.collect(), key=lambda row: row[:3]):
             kinds[kind].setdefault(name, {})[item] = value
         (id_col,), (target_col,) = kinds["id"], kinds["target"]
         return cls(
@@ -181,4 +197,4 @@ class FeatureParameters:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureParameters:
-        return cls.from_table(spark.read.parquet(path))
+        return cls.from_table(spark.read.schema(_TABLE_SCHEMA).parquet(path))

@@ -46,13 +46,20 @@ def parse_number(expression: str) -> str:
     return finite(f"CAST(CASE WHEN {expression} RLIKE r'{_NUMBER_PATTERN}' THEN {expression} END AS DOUBLE)")
 
 
+def spell_number(expression: str) -> str:
+    """A double as text. Whole numbers read '21', never '21.0'."""
+    whole = f"try_cast({expression} AS BIGINT)"
+    return f"if({whole} = {expression}, CAST({whole} AS STRING), CAST({expression} AS STRING))"
+
+
 def present_text(expression: str) -> str:
     """A text unchanged, or null if it is one of the missing tokens."""
     return f"CASE WHEN NOT {is_one_of(expression, MISSING_TOKENS)} THEN {expression} END"
 
 
 def is_numeric(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, NumericType)
+    """Whether a column is stored as numbers; false and true count as 0 and 1."""
+    return isinstance(df.schema[name].dataType, (NumericType, BooleanType))
 
 
 def split_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
@@ -63,10 +70,9 @@ def split_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
 
 def number(df: DataFrame, name: str) -> str:
     """A column of any type as a finite double, null where the cell is missing or is no number."""
-    data_type = df.schema[name].dataType
-    if isinstance(data_type, (DoubleType, FloatType)):
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
         return finite(f"CAST({quoted(name)} AS DOUBLE)")
-    if isinstance(data_type, (NumericType, BooleanType)):
+    if is_numeric(df, name):
         return f"CAST({quoted(name)} AS DOUBLE)"
     return parse_number(f"CAST({quoted(name)} AS STRING)")
 
@@ -79,11 +85,9 @@ def has_number(df: DataFrame, name: str) -> str:
 
 
 def spelled(df: DataFrame, name: str) -> str:
-    """A column of any type as text, missing tokens included. Whole numbers read '21', never '21.0'."""
+    """A column of any type as text, missing tokens included."""
     if is_numeric(df, name) and not isinstance(df.schema[name].dataType, IntegralType):
-        value = number(df, name)
-        whole = f"try_cast({value} AS BIGINT)"
-        return f"CASE WHEN {whole} = {value} THEN CAST({whole} AS STRING) ELSE CAST({value} AS STRING) END"
+        return spell_number(number(df, name))
     return f"CAST({quoted(name)} AS STRING)"
 
 

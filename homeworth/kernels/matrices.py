@@ -13,13 +13,20 @@ def to_matrix(rows: pa.Array, width: int) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
 
 
-def cross_products(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A partition's sums of products of every two columns, one output row per matrix row."""
-    total = np.zeros((width, width))
+def standard_scores(rows: pa.Array, scales: np.ndarray) -> np.ndarray:
+    """Fill, centre and scale rows by a (fill, mean, deviation) per column. A column that doesn't vary becomes 0."""
+    fill, mean, deviation = scales.T
+    matrix = to_matrix(rows, len(scales))
+    return (np.where(np.isnan(matrix), fill, matrix) - mean) / np.where(deviation > 0, deviation, np.inf)
+
+
+def cross_products(batches: Iterable[pa.RecordBatch], scales: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A partition's sums of products of every two columns' standard scores, one output row per matrix row."""
+    total = np.zeros((len(scales), len(scales)))
     for batch in batches:
-        matrix = to_matrix(batch.column(0), width)
-        total += matrix.T @ matrix
-    yield pa.record_batch({"i": pa.array(range(width), pa.int32()), "products": list(total)})
+        scores = standard_scores(batch.column(0), scales)
+        total += scores.T @ scores
+    yield pa.record_batch({"i": pa.array(range(len(scales)), pa.int32()), "products": list(total)})
 
 
 def _grid_rank(values: np.ndarray, grid: np.ndarray) -> np.ndarray:

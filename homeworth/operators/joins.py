@@ -22,9 +22,9 @@ _MAX_SALTED_KEYS = 100_000
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows``, where one key may be very frequent, to ``lookup``, which has each key once.
 
-    The lookup table is measured. It is broadcast if it is within the limit, and joined with salted keys if not.
+    The lookup table is measured. It is broadcast if it is within the limit, and joined with salted keys if not. As it
+    is read twice, it should be a stored table or a checkpoint.
     """
-    lookup = checkpoint(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     if _size_in_bytes(lookup) <= limit:
         joined = rows.join(F.broadcast(lookup), list(keys), "left")

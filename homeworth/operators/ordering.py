@@ -1,6 +1,6 @@
-"""Exact ranks and quantiles without ever sorting a whole column in one task.
+"""Exact ranks without ever sorting a whole column in one task.
 
-Everything starts from value counts, so ties have collapsed already. The distinct values are cut into ranges, one per
+Ranking starts from value counts, so ties have collapsed already. The distinct values are cut into ranges, one per
 task. A window inside a range, plus the total of the ranges before it, gives a value's place in the whole.
 """
 
@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions import cells
 from homeworth.functions.sql import quoted
 from homeworth.operators.joins import join_lookup
-from homeworth.operators.reshape import for_every_column, number_counts
+from homeworth.operators.reshape import number_counts
 from homeworth.sources.storage import checkpoint
 
 
@@ -27,35 +27,27 @@ def _sum_before(weight: str, partition_by: Sequence[str], order_by: Sequence[str
     return f"(sum({weight}) OVER ({window}) - {weight})"
 
 
-def _cut_into_ranges(
-    entries: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weights: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The entries with their ``_range``, and per group and range each weight's _in_range, _offset and _total.
-
-    Range bounds are sampled anew for every execution, so the checkpoint is what keeps the two tables consistent.
-    """
-    ranged = checkpoint(entries.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()))
-    sums = ranged.groupBy(*group_by, "_range").agg(*(F.expr(f"sum({w}) AS {w}_in_range") for w in weights))
-    return ranged, sums.selectExpr(
-        "*",
-        *(f"{_sum_before(f'{w}_in_range', group_by, ['_range'])} AS {w}_offset" for w in weights),
-        *(f"sum({w}_in_range) OVER (PARTITION BY {_listed(group_by)}) AS {w}_total" for w in weights),
-    )
-
-
 def running_totals(
     entries: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weights: Sequence[str] = ("n",)
 ) -> DataFrame:
     """Add ``<weight>_before``, the sum over the group's earlier entries, and ``<weight>_total`` for each weight.
 
-    There must be at least one grouping column, without nulls, and ``order_by`` must be unique within a group.
+    There must be at least one grouping column, without nulls, and ``order_by`` must be unique within a group. Range
+    bounds are sampled anew for every execution, so the checkpoint is what keeps entries and offsets consistent.
     """
-    ranged, ranges = _cut_into_ranges(entries, group_by, order_by, weights)
+    ranged = checkpoint(entries.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()))
     in_range = [*group_by, "_range"]
-    return ranged.join(ranges.hint("shuffle_hash"), in_range).selectExpr(
+    sums = ranged.groupBy(*in_range).agg(*(F.expr(f"sum({weight}) AS {weight}") for weight in weights))
+    offsets = sums.selectExpr(
+        *map(quoted, in_range),
+        *(f"{_sum_before(weight, group_by, ['_range'])} AS {weight}_offset" for weight in weights),
+        *(f"sum({weight}) OVER (PARTITION BY {_listed(group_by)}) AS {weight}_total" for weight in weights),
+    )
+    within = ranged.selectExpr("*", *(f"{_sum_before(weight, in_range, order_by)} AS {weight}_in" for weight in weights))
+    return within.join(offsets.hint("shuffle_hash"), in_range).selectExpr(
         *map(quoted, entries.columns),
-        *(f"{w}_offset + {_sum_before(w, in_range, order_by)} AS {w}_before" for w in weights),
-        *(f"{w}_total" for w in weights),
+        *(f"{weight}_offset + {weight}_in AS {weight}_before" for weight in weights),
+        *(f"{weight}_total" for weight in weights),
     )
 
 
@@ -71,53 +63,3 @@ def with_average_ranks(df: DataFrame, rank_names: dict[str, str]) -> DataFrame:
         lookup = ranks.where(F.col("column_name") == name).select("_value", F.col("rank").alias(rank_name))
         df = join_lookup(df.withColumn("_value", F.expr(cells.number(df, name))), lookup, ["_value"]).drop("_value")
     return df
-
-
-def quantiles(counts: DataFrame, parts: int, steps: Sequence[int], group_by: Sequence[str]) -> DataFrame:
-    """Exact, linearly interpolated quantiles at ``step / parts``, as rows (``group_by``, step, n_present, quantile).
-
-    ``counts`` holds (``group_by``, value, n). Only the ranges that hold a wanted position are sorted. At most two per
-    group and step are broadcast, so the groups must be bounded, as a table's column names are.
-    """
-    ranged, ranges = _cut_into_ranges(counts.where("value IS NOT NULL"), group_by, ["value"], ["n"])
-    in_range = [*group_by, "_range"]
-
-    def steps_within(first: str, length: str) -> str:
-        """The steps whose position, or one of its two neighbours, falls into a run of sorted values."""
-        return (
-            f"filter(array({', '.join(map(str, steps))}), step -> step * (n_total - 1) > ({first} - 1) * {parts}"
-            f" AND step * (n_total - 1) < ({first} + {length}) * {parts})"
-        )
-
-    wanted_ranges = ranges.where(f"size({steps_within('n_offset', 'n_in_range')}) > 0")
-    neighbours = (
-        ranged.join(F.broadcast(wanted_ranges), in_range)
-        .selectExpr("*", f"n_offset + {_sum_before('n', in_range, ['value'])} AS n_before")
-        .selectExpr("*", f"explode({steps_within('n_before', 'n')}) AS step")
-        .groupBy(*group_by, "step", F.col("n_total").alias("n_present"))
-        .agg(F.min("value").alias("below"), F.max("value").alias("above"))
-    )
-    fraction = F.expr(f"step * (n_present - 1) % {parts} / {parts}")
-    quantile = _interpolate(F.col("below"), F.col("above"), fraction)
-    return neighbours.select(*group_by, "step", "n_present", quantile.alias("quantile"))
-
-
-def _interpolate(below: Column, above: Column, fraction: Column) -> Column:
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)
-
-
-def medians(counts: DataFrame, group_by: Sequence[str] = ("column_name",)) -> DataFrame:
-    """Rows (``group_by``, n_present, median_value) for the groups of ``counts`` that have a value."""
-    return quantiles(counts, 2, [1], group_by).select(*group_by, "n_present", F.col("quantile").alias("median_value"))
-
-
-def median_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows (column_name, n_present, n_missing, median_value), one for each of ``columns``."""
-    found = for_every_column(medians(number_counts(df, columns)), columns, ["n_present"])
-    return found.selectExpr("column_name", "n_present", f"{df.count()}L - n_present AS n_missing", "median_value")
-
-
-def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column, from one scan; None for a column without numbers."""
-    found = medians(number_counts(df, columns)).collect() if columns else []
-    return dict.fromkeys(columns) | {row.column_name: row.median_value for row in found}

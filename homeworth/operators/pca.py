@@ -9,83 +9,84 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.functions import cells
-from homeworth.functions.sql import array_of, literal, quoted, sum_of
+from homeworth.functions.sql import array_of, literal, quoted
 from homeworth.functions.statistics import NEGLIGIBLE, without_noise
-from homeworth.kernels.matrices import cross_products
-from homeworth.operators.ordering import fit_medians
-from homeworth.operators.reshape import melt, with_expressions
+from homeworth.kernels.matrices import cross_products, standard_scores
+from homeworth.operators.quantiles import fit_medians
+from homeworth.operators.reshape import melt_numbers, with_expressions
 
 MAX_FEATURES = 4096
 
 
-@dataclass(frozen=True)
-class Scale:
+class Scale(NamedTuple):
     """One column's fill value, and its mean and population standard deviation once filled."""
 
-    fill: float
-    mean: float
-    deviation: float
+    fill: float = 0.0
+    mean: float = 0.0
+    deviation: float = 0.0
 
 
 @dataclass(frozen=True)
 class Standardizer:
     """Fills gaps with the median and scales to mean 0 and variance 1. A column without numbers has no scale."""
 
+    n_rows: int
     scales: dict[str, Scale]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Standardizer:
-        """One scan gives every column's moments; a second one, of the columns with gaps only, their medians."""
-        statistics = ("count(*)", "count(value)", "avg(value)", "var_pop(value)", "min(value)", "max(value)")
-        values = melt(df, {name: cells.number(df, name) for name in columns})
-        profile = {name: rest for name, *rest in values.groupBy("column_name").agg(*map(F.expr, statistics)).collect()}
-        medians = fit_medians(df, [name for name, (rows, present, *_) in profile.items() if 0 < present < rows])
-        scales = {}
-        for name in filter(profile.__contains__, columns):
-            rows, present, mean, variance, lowest, highest = profile[name]
+        """One scan gives every column's moments. Only columns with gaps need a median; the others keep their mean."""
+        statistics = (F.expr(f"{name}(value)") for name in ("count", "avg", "var_pop", "min", "max"))
+        summary = melt_numbers(df, columns).groupBy("column_name").agg(F.count("*"), *statistics).collect()
+        medians = fit_medians(df, sorted(name for name, rows, present, *_ in summary if 0 < present < rows))
+        n_rows, scales = 0, {}
+        for name, n_rows, present, mean, variance, lowest, highest in summary:
             if present and lowest == highest:
                 scales[name] = Scale(lowest, lowest, 0.0)
             elif present:
-                fill, gaps = medians.get(name, mean), 1 - present / rows
+                fill, gaps = medians.get(name, mean), 1 - present / n_rows
                 filled_variance = (1 - gaps) * (variance + gaps * (fill - mean) * (fill - mean))
                 scales[name] = Scale(fill, mean + gaps * (fill - mean), math.sqrt(filled_variance))
-        return cls(scales)
+        return cls(n_rows, scales)
 
     def varies(self, name: str) -> bool:
-        return name in self.scales and self.scales[name].deviation > 0
+        return self.scales.get(name, Scale()).deviation > 0
 
-    def score(self, df: DataFrame, name: str) -> str:
-        """SQL for a column's standard score, 0 if it doesn't vary."""
-        if not self.varies(name):
-            return "0D"
-        scale = self.scales[name]
-        filled = f"coalesce({cells.number(df, name)}, {literal(scale.fill)})"
-        return f"(({filled} - {literal(scale.mean)}) * {literal(1 / scale.deviation)})"
+    def scale_matrix(self, columns: Sequence[str]) -> np.ndarray:
+        return np.array([self.scales.get(name, Scale()) for name in columns])
 
     def transform(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Replace ``columns`` by their standard scores; one that had no numbers is null throughout."""
-        scores = {name: self.score(df, name) if name in self.scales else "double(NULL)" for name in columns}
+        """Replace ``columns`` by their standard scores: 0 if constant, null if the column had no numbers."""
+        scores = {name: "0D" if name in self.scales else "double(NULL)" for name in columns}
+        for name in filter(self.varies, columns):
+            fill, mean, deviation = map(literal, self.scales[name])
+            scores[name] = f"(coalesce({cells.number(df, name)}, {fill}) - {mean}) * (1 / {deviation})"
         denoised = {name: f"if(abs({quoted(name)}) < {literal(NEGLIGIBLE)}, 0D, {quoted(name)})" for name in columns}
         return with_expressions(with_expressions(df, scores), denoised)
 
 
+def _number_array(df: DataFrame, columns: Sequence[str]) -> Column:
+    return F.expr(array_of(cells.number(df, name) for name in columns))
+
+
 def _mean_products(df: DataFrame, standardizer: Standardizer, columns: Sequence[str]) -> DataFrame:
     """Rows (i, j, r): the mean product of two columns' standard scores, summed per task and merged by a shuffle."""
     if len(columns) > MAX_FEATURES:
         raise ValueError(f"a correlation matrix takes at most {MAX_FEATURES} columns, not {len(columns)}")
-    scores = df.selectExpr(array_of(standardizer.score(df, name) for name in columns) + " AS scores")
     return (
-        scores.mapInArrow(partial(cross_products, width=len(columns)), "i int, products array<double>")
+        df.select(_number_array(df, columns).alias("numbers"))
+        .mapInArrow(partial(cross_products, scales=standardizer.scale_matrix(columns)), "i int, products array<double>")
         .select("i", F.posexplode("products").alias("j", "product"))
         .groupBy("i", "j")
-        .agg(F.try_divide(F.sum("product"), F.lit(df.count())).alias("r"))
+        .agg(F.try_divide(F.sum("product"), F.lit(standardizer.n_rows)).alias("r"))
     )
 
 
@@ -144,12 +145,17 @@ class PrincipalComponents:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add pc1, pc2, ...: each row's projections on the axes."""
-        scores = array_of(self.standardizer.score(df, name) for name in self.features)
-        projections = {
-            name: sum_of([f"_scores[{i}] * {literal(loading)}" for i, loading in enumerate(axis) if loading and share])
-            for name, axis, share in zip(self.score_columns, self.axes.tolist(), self.variance_shares)
-        }
-        return with_expressions(with_expressions(df, {"_scores": scores}), projections, drop=["_scores"])
+        scales = self.standardizer.scale_matrix(self.features)
+        existing_axes = self.axes.T * (np.array(self.variance_shares) > 0)
+
+        @F.arrow_udf("array<double>")
+        def project(rows: pa.Array) -> pa.Array:
+            scores = standard_scores(rows, scales) @ existing_axes
+            return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1]).cast(pa.list_(pa.float64()))
+
+        projected = df.withColumn("_scores", project(_number_array(df, self.features)))
+        columns = {name: f"_scores[{place}]" for place, name in enumerate(self.score_columns)}
+        return with_expressions(projected, columns, drop=["_scores"])
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """Rows (component, column_name, loading, variance_share)."""

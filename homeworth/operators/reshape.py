@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructType
 
 from homeworth.functions import cells
-from homeworth.functions.sql import array_of, literal, quoted
+from homeworth.functions.sql import array_of, is_one_of, literal, quoted
 
 
 def with_expressions(df: DataFrame, expressions: Mapping[str, str], drop: Sequence[str] = ()) -> DataFrame:
     """``withColumns`` for SQL text: one projection that replaces, appends and drops columns."""
+    if not expressions and not drop:
+        return df
     columns = {name: quoted(name) for name in df.columns if name not in drop}
     columns.update({name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()})
     return df.selectExpr(*columns.values())
@@ -23,14 +28,10 @@ def with_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_expressions(df, {name: cells.number(df, name) for name in columns})
 
 
-def with_missing_as_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the missing tokens, NaN and the infinities of ``columns`` into null."""
-    return with_expressions(df, {name: cells.cleaned(df, name) for name in columns})
-
-
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that hold a number in all of ``columns``, which are returned as doubles."""
-    return with_numbers(df.where(" AND ".join(cells.has_number(df, name) for name in columns)), columns)
+    rows = df.where(" AND ".join(cells.has_number(df, name) for name in columns))
+    return with_numbers(rows, [name for name in columns if df.schema[name].dataType != DoubleType()])
 
 
 def _feature_values(df: DataFrame, features: Sequence[str]) -> list[str]:
@@ -52,14 +53,29 @@ def feature_array(df: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(array_of(_feature_values(df, features)))
 
 
-def melt(df: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row (``keep``, column_name, value) per input row and entry of ``values``, which maps a name to its SQL.
+def explode_cells(df: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row (``keep``, position, value) per input row and SQL expression in ``values``.
 
     The long form lets a single scan and a single aggregate serve any number of columns.
     """
-    kept = [quoted(name) for name in keep]
-    exploded = df.selectExpr(*kept, f"posexplode({array_of(values.values())}) AS (position, value)")
-    return exploded.selectExpr(*kept, f"string({array_of(map(literal, values))}[position]) AS column_name", "value")
+    return df.selectExpr(*map(quoted, keep), f"posexplode({array_of(values)}) AS (position, value)")
+
+
+def name_at_position(names: Iterable[str]) -> str:
+    """SQL that turns the position of ``explode_cells`` into column_name."""
+    return f"string({array_of(map(literal, names))}[position]) AS column_name"
+
+
+def melt(df: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """``explode_cells`` as rows (``keep``, column_name, value); ``values`` maps each name to its SQL."""
+    return explode_cells(df, values.values(), keep).selectExpr(*map(quoted, keep), name_at_position(values), "value")
+
+
+def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``melt`` of columns read as numbers. Text is parsed in the long form, by one expression for all its columns."""
+    numbers = melt(df, {name: cells.number(df, name) for name in columns if cells.is_numeric(df, name)}, keep)
+    texts = {name: cells.spelled(df, name) for name in columns if not cells.is_numeric(df, name)}
+    return numbers.unionByName(with_numbers(melt(df, texts, keep), ["value"])) if texts else numbers
 
 
 def value_counts(df: DataFrame, values: Mapping[str, str], group_by: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +83,8 @@ def value_counts(df: DataFrame, values: Mapping[str, str], group_by: Sequence[st
 
     Equal values are added up before the shuffle, so a value that fills most of a column is no hot key.
     """
-    return melt(df, values, group_by).groupBy(*group_by, "column_name", "value").agg(F.count("*").alias("n"))
+    counts = explode_cells(df, values.values(), group_by).groupBy(*group_by, "position", "value").count()
+    return counts.selectExpr(*map(quoted, group_by), name_at_position(values), "value", "count AS n")
 
 
 def number_counts(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
@@ -75,9 +92,16 @@ def number_counts(df: DataFrame, columns: Sequence[str], group_by: Sequence[str]
     return value_counts(df, {name: cells.number(df, name) for name in columns}, group_by)
 
 
-def text_counts(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
-    """``value_counts`` of columns read as text."""
-    return value_counts(df, {name: cells.text(df, name) for name in columns}, group_by)
+def text_counts(
+    df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (), verbatim: Sequence[str] = ()
+) -> DataFrame:
+    """``value_counts`` of columns read as text. Missing tokens count as null, except in the ``verbatim`` columns.
+
+    The tokens are looked for among the distinct values, not in every cell.
+    """
+    value = f"if({is_one_of('column_name', verbatim)}, value, {cells.present_text('value')}) AS value"
+    spellings = value_counts(df, {name: cells.spelled(df, name) for name in columns}, group_by)
+    return spellings.groupBy(*group_by, "column_name", F.expr(value)).agg(F.sum("n").alias("n"))
 
 
 def for_every_column(summary: DataFrame, columns: Sequence[str], counters: Sequence[str]) -> DataFrame:
@@ -108,7 +132,8 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has far fewer splits than there are cores. A large table is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few fitted values as a DataFrame. Going through Arrow makes them a literal relation, which needs no task."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

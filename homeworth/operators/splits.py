@@ -15,9 +15,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from homeworth.functions.sql import literal, lookup, quoted, sum_of
-from homeworth.operators.ordering import quantiles
-from homeworth.operators.reshape import complete_rows, number_counts, with_expressions
+from homeworth.functions.sql import literal, lookup, quoted
+from homeworth.operators.quantiles import column_quantiles
+from homeworth.operators.reshape import complete_rows, with_expressions
 from homeworth.schema import ID, PRICE, require_columns
 
 SEED = 42
@@ -34,13 +34,15 @@ class Strata:
 
     def index(self, column: str) -> str:
         """SQL for the bin of a value, from 0."""
-        return f"int({sum_of([f'int({quoted(column)} > {literal(edge)})' for edge in self.edges[1:-1]])})"
+        inner = self.edges[1:-1]
+        cases = " ".join(f"WHEN {quoted(column)} <= {literal(edge)} THEN {place}" for place, edge in enumerate(inner))
+        return f"CASE {cases} ELSE {len(inner)} END" if inner else "0"
 
 
 def fit_strata(df: DataFrame, column: str, bins: int = 10) -> Strata:
     """Cut a column at its exact quantiles, merging equal edges."""
-    edges = quantiles(number_counts(df, [column]), bins, range(bins + 1), ["column_name"]).collect()
-    return Strata(tuple(sorted({row.quantile for row in edges})))
+    found = column_quantiles(df, [column], bins, range(bins + 1))
+    return Strata(tuple(sorted(set(found[column].values))) if found else ())
 
 
 def with_strata(df: DataFrame, column: str = PRICE, bins: int = 10) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from homeworth.functions import cells
 from homeworth.operators.joins import join_lookup
-from homeworth.operators.reshape import complete_rows, melt
+from homeworth.operators.reshape import complete_rows, explode_cells, name_at_position
 from homeworth.schema import PRICE
+from homeworth.sources.storage import checkpoint
 
 # The overall mean counts as much as this many houses of a level.
 PRIOR_HOUSES = 10
@@ -26,13 +27,17 @@ def smoothed_means(
     """Rows (column_name, level_name, n, mean_price, smoothed_mean) over the priced rows."""
     priced = complete_rows(df, [price_col])
     overall_mean = F.lit(priced.agg(F.avg(price_col)).first()[0]).cast("double")
+    level_name = F.expr(f"coalesce({cells.present_text('value')}, '{cells.MISSING_LEVEL}') AS level_name")
+    n, total = F.sum("n"), F.sum("total")
     return (
-        melt(priced, {name: cells.level(priced, name) for name in columns}, [price_col])
-        .groupBy("column_name", F.col("value").alias("level_name"))
+        explode_cells(priced, [cells.spelled(priced, name) for name in columns], [price_col])
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("n"), F.sum(price_col).alias("total"))
+        .groupBy(F.expr(name_at_position(columns)), level_name)
         .agg(
-            F.count("*").alias("n"),
-            F.avg(price_col).alias("mean_price"),
-            _smoothed(F.sum(price_col), F.count("*"), overall_mean, prior_houses).alias("smoothed_mean"),
+            n.alias("n"),
+            (total / n).alias("mean_price"),
+            _smoothed(total, n, overall_mean, prior_houses).alias("smoothed_mean"),
         )
     )
 
@@ -59,7 +64,7 @@ def with_out_of_fold_means(
     own = F.coalesce(F.col(fold_col), F.lit(folds))
     n, total = F.coalesce(F.get("_counts", own), F.lit(0)), F.coalesce(F.get("_totals", own), F.lit(0.0))
     return (
-        join_lookup(df, by_level, [level_col])
+        join_lookup(df, checkpoint(by_level), [level_col])
         .withColumns({"n": n, "encoded": _smoothed(total, n, F.get(overall_means, own), prior_houses)})
         .drop("_counts", "_totals")
     )

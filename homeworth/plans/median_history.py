@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeworth.functions.sql import array_of, is_one_of, literal
-from homeworth.operators.ordering import medians
-from homeworth.operators.reshape import collect_at_most, number_counts
+from homeworth.functions.sql import is_one_of
+from homeworth.operators.quantiles import exact_medians
+from homeworth.operators.reshape import collect_at_most, local_table, number_counts
 from homeworth.schema import NUMERIC_COLUMNS
-from homeworth.session import run_together
 from homeworth.sources import storage
+from homeworth.sources.tables import write_table
 
 _COUNTS_SCHEMA = "column_name string, value double, n bigint"
 _VERSIONS_SCHEMA = "through_year int, column_name string, n_present bigint, median_value double"
@@ -61,20 +61,11 @@ class MedianHistory:
 
         earlier = self.spark.read.schema(_COUNTS_SCHEMA).parquet(f"{steps[-1]}/counts")
         added = number_counts(dated.where(is_one_of("_year", years)), self.columns, ["_year"])
-        counts = storage.checkpoint(
-            added.unionByName(earlier.withColumn("_year", F.lit(years[0])))
-            .selectExpr("*", f"explode(filter({array_of(map(literal, years))}, year -> year >= _year)) AS through_year")
-            .groupBy("through_year", "column_name", "value")
-            .agg(F.sum("n").alias("n"))
-        )
-        latest = counts.where(F.col("through_year") == years[-1]).drop("through_year")
+        carried = earlier.groupBy("column_name", "value").agg(F.lit(years[0]).alias("_year"), F.sum("n").alias("n"))
 
         def write(folder: str) -> None:
-            tables = [
-                lambda: self._versions(counts).write.parquet(f"{folder}/versions"),
-                lambda: latest.write.parquet(f"{folder}/counts"),
-            ]
-            run_together(self.spark, tables)
+            counts = write_table(added.unionByName(carried), f"{folder}/counts")
+            self._versions(counts, years).coalesce(1).write.parquet(f"{folder}/versions")
             storage.write_json(self.spark, f"{folder}/years.json", known + years)
 
         storage.run_once(self.spark, self._step_folder(len(steps)), write)
@@ -88,10 +79,17 @@ class MedianHistory:
         versions = self.spark.read.schema(_VERSIONS_SCHEMA).parquet(*stored)
         return versions.withColumn("changed", (F.row_number().over(in_order) == 1) | ~same)
 
-    @staticmethod
-    def _versions(counts: DataFrame) -> DataFrame:
-        keys = ["through_year", "column_name"]
-        return counts.select(keys).distinct().join(medians(counts, keys), keys, "left").fillna(0, ["n_present"])
+    def _versions(self, counts: DataFrame, years: Sequence[int]) -> DataFrame:
+        """The medians through each of ``years``, from counts that carry the first year in which they apply."""
+        versions = {f"{year}:{name}": (year, name) for year in years for name in self.columns}
+
+        def long_form(keys: Sequence[str]) -> DataFrame:
+            places = [(position, *versions[key]) for position, key in enumerate(keys)]
+            wanted = local_table(self.spark, "position int, through_year int, column_name string", places)
+            return counts.join(F.broadcast(wanted), "column_name").where("_year <= through_year")
+
+        medians = exact_medians(long_form, list(versions))
+        return local_table(self.spark, _VERSIONS_SCHEMA, [(*versions[key], *medians[key]) for key in versions])
 
     def _step_folder(self, number: int) -> str:
         return f"{self.path}/step-{number:05d}"

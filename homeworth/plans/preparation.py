@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.features.config import FeatureConfig
 from homeworth.features.parameters import FeatureParameters
-from homeworth.operators.reshape import use_all_cores
 from homeworth.plans.reports import Report, publish_report
 from homeworth.schema import HOUSE_COLUMNS, YEAR_COLUMNS, require_columns
 from homeworth.session import run_together
 from homeworth.sources.storage import checkpoint
-from homeworth.sources.tables import is_csv, read_csv, read_table, write_table
+from homeworth.sources.tables import is_csv, read_table, spread_small_file, write_table
 
 
 @dataclass(frozen=True)
@@ -27,10 +26,10 @@ class Preparation:
     report: Report
 
 
-def read_houses(spark: SparkSession, path: str, required: Sequence[str] = YEAR_COLUMNS) -> DataFrame:
+def read_houses(spark: SparkSession, path: str) -> DataFrame:
     """Read and check a raw table. CSV is parsed once and kept, since fitting scans the table more than once."""
-    houses = read_csv(spark, path, as_text=HOUSE_COLUMNS) if is_csv(path) else read_table(spark, path)
-    require_columns(houses, required, path)
+    houses = read_table(spark, path, as_text=HOUSE_COLUMNS)
+    require_columns(houses, YEAR_COLUMNS, f"preparing {path}")
     return checkpoint(houses) if is_csv(path) else houses
 
 
@@ -46,23 +45,14 @@ def prepare_tables(
 
     Both tables get the same feature columns in the same order, with the id first. Only train has the target, last.
     """
+    config = config or FeatureConfig()
     train = read_houses(spark, train_path)
-    test = read_houses(spark, test_path) if test_path else None
-    return fit_and_prepare(train, test, output, config, file_format)
-
-
-def fit_and_prepare(
-    train: DataFrame,
-    test: DataFrame | None,
-    output: str,
-    config: FeatureConfig | None = None,
-    file_format: str = "parquet",
-) -> Preparation:
-    """``prepare_tables`` for tables that are loaded already."""
+    raw = {"train": spread_small_file(train, train_path)}
+    if test_path:
+        raw["test"] = spread_small_file(read_houses(spark, test_path).drop(config.target_col), test_path)
     parameters = FeatureParameters.fit(train, config)
-    parameters.save(train.sparkSession, f"{output}/parameters")
-    raw = {"train": train} if test is None else {"train": train, "test": test.drop(parameters.target_col)}
-    return _write_prepared(parameters, {name: use_all_cores(df) for name, df in raw.items()}, output, file_format)
+    parameters.save(spark, f"{output}/parameters")
+    return _write_prepared(parameters, raw, output, file_format)
 
 
 def prepare_with_saved_parameters(

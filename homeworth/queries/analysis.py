@@ -10,8 +10,9 @@ from homeworth.functions.sql import literal
 from homeworth.functions.statistics import without_noise
 from homeworth.operators import scatter
 from homeworth.operators.correlation import complete_pairs, correlation_table, spearman, with_ranking, with_status
-from homeworth.operators.ordering import fit_medians, with_average_ranks
+from homeworth.operators.ordering import with_average_ranks
 from homeworth.operators.pca import PrincipalComponents, Standardizer, correlation_matrix
+from homeworth.operators.quantiles import fit_medians
 from homeworth.operators.reshape import with_expressions
 from homeworth.plans import analysis
 from homeworth.queries.inputs import prepared_houses, sold_houses

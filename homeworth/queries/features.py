@@ -11,9 +11,8 @@ from homeworth.features.encoders import OneHotEncoder, PairEncoder, encode_ordin
 from homeworth.features.parameters import LEARNED_KINDS, FeatureParameters
 from homeworth.features.summaries import compact_features, flag_usage
 from homeworth.functions import cells
-from homeworth.functions.sql import sum_of
-from homeworth.operators.ordering import fit_medians, median_table
-from homeworth.operators.reshape import align_features, text_counts, with_missing_as_null
+from homeworth.operators.quantiles import fit_medians, median_summary
+from homeworth.operators.reshape import align_features, text_counts, with_numbers
 from homeworth.operators.target_encoding import smoothed_means, with_out_of_fold_means
 from homeworth.plans.median_history import MedianHistory
 from homeworth.plans.preparation import prepare_with_saved_parameters
@@ -36,6 +35,7 @@ from homeworth.schema import (
     PAIRS,
     PRICE,
     TEXT_COLUMNS,
+    YEAR_COLUMNS,
 )
 from homeworth.sources.storage import new_work_folder
 
@@ -44,14 +44,15 @@ _ENCODING_FOLDS = 5
 
 def veneer_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every house's veneer type agree with its veneer area."""
-    houses = with_missing_as_null(harmonize_veneer(all_houses(spark, data_dir)), ["masvnrarea"])
-    return houses.select("dataset", ID, "masvnrtype", "masvnrarea", "hasveneer").fillna(cells.MISSING_LEVEL)
+    houses = harmonize_veneer(all_houses(spark, data_dir, ["masvnrtype", "masvnrarea"]))
+    return with_numbers(houses, ["masvnrarea"]).fillna(cells.MISSING_LEVEL, ["masvnrtype"])
 
 
 def age_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every house its three ages at the sale, in whole years, and their indicators."""
     ages = (f"bigint({name}) AS {name}" for name in AGE_COLUMNS)
-    return add_age_features(all_houses(spark, data_dir)).selectExpr("dataset", ID, *ages, *AGE_INDICATORS)
+    houses = add_age_features(all_houses(spark, data_dir, YEAR_COLUMNS))
+    return houses.selectExpr("dataset", ID, *ages, *AGE_INDICATORS)
 
 
 def union_labels_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,34 +63,32 @@ def union_labels_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the paired columns by one 0/1 column per training label, and list each house's raised flags."""
     encoder = PairEncoder.fit(text_counts(sold_houses(spark, data_dir), PAIR_COLUMNS), PAIRS)
-    encoded = encoder.transform(with_missing_as_null(all_houses(spark, data_dir), PAIR_COLUMNS))
+    encoded = encoder.transform(all_houses(spark, data_dir, PAIR_COLUMNS))
     return encoded.selectExpr("dataset", ID, f"{raised_flags(encoder.flags)} AS flags")
 
 
 def low_variance_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each unpaired text column's most frequent value, and whether it is so frequent that the column goes."""
     columns = [name for name in TEXT_COLUMNS if name not in PAIR_COLUMNS]
-    houses = harmonize_veneer(with_missing_as_null(sold_houses(spark, data_dir), columns))
-    return categories.dominant_values(categories.category_counts(houses, columns), columns)
+    return categories.dominant_values(categories.category_counts(sold_houses(spark, data_dir), columns), columns)
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ordered codes by their ranks in the code book, -1 where missing or unranked."""
-    houses = with_missing_as_null(all_houses(spark, data_dir), ORDINAL_COLUMNS)
-    return encode_ordinals(houses, feature_config(spark, data_dir).ordinal_ranks).select("dataset", ID, *ORDINAL_COLUMNS)
+    houses = all_houses(spark, data_dir, ORDINAL_COLUMNS)
+    return encode_ordinals(houses, feature_config(spark, data_dir).ordinal_ranks)
 
 
 def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median of every numeric column of the sold houses."""
-    return median_table(sold_houses(spark, data_dir), NUMERIC_COLUMNS)
+    return median_summary(sold_houses(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the numeric gaps of all houses with the training medians, counting the cells filled in each row."""
     medians = fit_medians(sold_houses(spark, data_dir), NUMERIC_COLUMNS)
-    houses = with_missing_as_null(all_houses(spark, data_dir), [*NUMERIC_COLUMNS, PRICE])
-    gaps = sum_of([f"int({name} IS NULL)" for name, median in medians.items() if median is not None])
-    return impute(houses.selectExpr("dataset", ID, *NUMERIC_COLUMNS, PRICE, f"int({gaps}) AS n_filled"), medians)
+    houses = with_numbers(all_houses(spark, data_dir, [*NUMERIC_COLUMNS, PRICE]), [PRICE])
+    return impute(houses, medians, count_col="n_filled")
 
 
 def incremental_median_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def onehot_levels_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the nominal columns by one 0/1 column per training level, and list each house's raised flags."""
     encoder = OneHotEncoder.fit(text_counts(sold_houses(spark, data_dir), NOMINAL_COLUMNS), NOMINAL_COLUMNS)
-    encoded = encoder.transform(with_missing_as_null(all_houses(spark, data_dir), NOMINAL_COLUMNS))
+    encoded = encoder.transform(all_houses(spark, data_dir, NOMINAL_COLUMNS))
     return encoded.selectExpr("dataset", ID, f"{raised_flags(encoder.flags)} AS flags")
 
 
@@ -123,7 +122,7 @@ def smoothed_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighborhood_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each house's neighborhood by a smoothed mean price to which the house's own fold doesn't contribute."""
-    houses = all_houses(spark, data_dir)
+    houses = all_houses(spark, data_dir, [NEIGHBORHOOD, PRICE])
     folded = houses.selectExpr(
         "dataset",
         ID,

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.features.config import FeatureConfig, ranks_from_code_book
-from homeworth.operators.reshape import use_all_cores
 from homeworth.plans.preparation import Preparation, prepare_tables
+from homeworth.schema import HOUSE_COLUMNS, ID, PRICE, require_columns
+from homeworth.session import apply_defaults
 from homeworth.sources.storage import new_work_folder
-from homeworth.sources.tables import read_table
+from homeworth.sources.tables import read_table, spread_small_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,7 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, name))
+    return read_table(apply_defaults(spark), table_path(data_dir, name))
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that much work per row is going to be done on."""
+    return spread_small_file(load(spark, data_dir, name), table_path(data_dir, name))
 
 
 def sold_houses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +39,12 @@ def stack_datasets(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def all_houses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack_datasets(sold_houses(spark, data_dir), load(spark, data_dir, "homes_test"))
+def all_houses(spark: SparkSession, data_dir: str, columns: Sequence[str] = HOUSE_COLUMNS) -> DataFrame:
+    """Rows (dataset, id, ``columns``) of the sold houses and of those to be valued."""
+    train, test = sold_houses(spark, data_dir), load(spark, data_dir, "homes_test")
+    require_columns(train, columns, "homes_train")
+    require_columns(test, (name for name in columns if name != PRICE), "homes_test")
+    return stack_datasets(train, test).selectExpr("dataset", ID, *columns)
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +53,7 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(load(spark, data_dir, "home_csv_lines"))
+    return load_spread(spark, data_dir, "home_csv_lines")
 
 
 def feature_config(spark: SparkSession, data_dir: str) -> FeatureConfig:

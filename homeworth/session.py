@@ -11,20 +11,42 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that affect only speed and memory, and that a running session can still take.
+_SQL_DEFAULTS = {
+    # Fusing a wide projection into one method outgrows the 8,000 bytes that the JVM is willing to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "64",
+    # No row is ever too late for the streams, so their state holds every key seen. It belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session this library's SQL defaults wherever it has no value of its own."""
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` unset under spark-submit; the library runs on any session."""
-    builder = SparkSession.builder.appName("homeworth").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Leave ``master`` unset under spark-submit."""
+    builder = SparkSession.builder.appName("homeworth").config(map={**_START_SETTINGS, **(settings or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

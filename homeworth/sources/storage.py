@@ -33,9 +33,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a single file; None for a folder or a pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

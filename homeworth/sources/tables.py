@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from homeworth import schema
 from homeworth.functions import cells
-from homeworth.operators.reshape import melt, with_expressions
+from homeworth.functions.sql import quoted
+from homeworth.operators.reshape import explode_cells, with_expressions
 from homeworth.sources import storage
 
 # Quotes inside a cell are doubled, and spaces around a cell belong to it.
@@ -22,14 +23,20 @@ _KNOWN_COLUMNS = {schema.ID, schema.PRICE, *schema.HOUSE_COLUMNS}
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]{1,18} *\z"
 _TYPES_BY_BREADTH = ("BIGINT", "DOUBLE", "STRING")
 
+_SMALL_FILE_BYTES = 12 * 1024**2
+_LEAST_BYTES_PER_TASK = 400 * 1024
+
 
 def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder: as CSV if its name ends in .csv, else as Parquet."""
-    return read_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
+def spread_small_file(df: DataFrame, path: str) -> DataFrame:
+    """Share the rows read from ``path`` among the cores if it is one file that is too small for Spark to split."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = storage.file_size(df.sparkSession, path) or 0
+    worthwhile_tasks = size // _LEAST_BYTES_PER_TASK
+    return df.repartition(min(cores, worthwhile_tasks)) if worthwhile_tasks > 1 and size < _SMALL_FILE_BYTES else df
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -48,14 +55,24 @@ def standard_name(header: str) -> str:
     return name if name in _KNOWN_COLUMNS else header
 
 
-def read_csv(spark: SparkSession, path: str, as_text: Collection[str] = (), multi_line: bool = True) -> DataFrame:
-    """Read CSV files that share one header. Missing tokens become null, and a malformed line is an error.
+def read_untyped(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A table as it is stored, CSV cells being text. This reads no more than a header or a footer."""
+    if not is_csv(path):
+        return spark.read.parquet(path)
+    raw = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
+    return raw.toDF(*map(standard_name, raw.columns))
+
+
+def read_table(spark: SparkSession, path: str, as_text: Collection[str] = (), multi_line: bool = True) -> DataFrame:
+    """Read a file or folder: as CSV if its name ends in .csv, else as Parquet.
 
-    Columns other than ``as_text`` are bigint or double if every cell that isn't missing is such a number, which takes
-    one scan. Switch ``multi_line`` off if no cell holds a line break; Spark can then split a large file among tasks.
+    CSV files must share one header. Missing tokens become null, and a malformed line is an error. Columns other than
+    ``as_text`` are bigint or double if every cell that isn't missing is such a number, which takes one scan. Switch
+    ``multi_line`` off if no cell holds a line break; Spark can then split a large file among tasks.
     """
-    raw = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
-    raw = raw.toDF(*map(standard_name, raw.columns))
+    raw = read_untyped(spark, path, multi_line)
+    if not is_csv(path):
+        return raw
     types = _narrowest_types(raw, [name for name in raw.columns if name not in as_text])
     return with_expressions(
         raw, {name: f"CAST({cells.text(raw, name)} AS {types.get(name, 'STRING')})" for name in raw.columns}
@@ -63,17 +80,19 @@ def read_csv(spark: SparkSession, path: str, as_text: Collection[str] = (), mult
 
 
 def _narrowest_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    breadth = f"CASE WHEN value RLIKE r'{_WHOLE_NUMBER}' THEN 0 WHEN {cells.parse_number('value')} IS NULL THEN 2 ELSE 1 END"
-    present = melt(raw, {name: cells.text(raw, name) for name in columns}).where("value IS NOT NULL")
-    needed = present.groupBy("column_name").agg(F.max(F.expr(breadth))).collect()
-    return {name: _TYPES_BY_BREADTH[place] for name, place in needed}
+    breadth = (
+        f"CASE WHEN value RLIKE r'{_WHOLE_NUMBER}' THEN 0 WHEN {cells.parse_number('value')} IS NOT NULL THEN 1"
+        f" WHEN {cells.present_text('value')} IS NOT NULL THEN 2 END"
+    )
+    needed = explode_cells(raw, map(quoted, columns)).groupBy("position").agg(F.max(F.expr(breadth))).collect()
+    return {columns[position]: _TYPES_BY_BREADTH[place] for position, place in needed if place is not None}
 
 
 def read_parquet_stream(
     spark: SparkSession, path: str, declared_schema: str, max_batch_bytes: int = 4 * 1024**3
 ) -> DataFrame:
     """Follow a folder that Parquet files arrive in, or replay a single file."""
-    if storage.is_file(spark, path):
+    if storage.file_size(spark, path) is not None:
         # The file source takes only folders and patterns, so the name is given as a pattern that matches itself.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(declared_schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)

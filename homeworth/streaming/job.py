@@ -3,33 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# No row is ever too late, so state holds every key seen. It belongs on disk, with only its changes checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+from homeworth.session import apply_defaults
 
 
 @dataclass(frozen=True)
@@ -52,10 +31,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '1 minute'; without one, stop once all present input is done."""
+        apply_defaults(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with _state_on_disk(self.spark):
-            return writer.start()
+        return self._writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all present input and return the result."""

@@ -14,6 +14,7 @@ from homeworth.operators.joins import join_lookup
 from homeworth.operators.metrics import METRIC_COLUMNS, error_moments, merge_error_moments, metrics_from_moments
 from homeworth.operators.reshape import latest_per_key
 from homeworth.schema import ID, PRICE
+from homeworth.sources.storage import checkpoint
 from homeworth.sources.upsert_table import UpsertTable
 from homeworth.streaming.job import StreamJob
 
@@ -74,7 +75,7 @@ class DailyMetrics(StreamJob):
         scores.persist()
         try:
             prices = self.sales.select(ID, PRICE).join(scores.select(ID).distinct(), ID, "left_semi")
-            priced = join_lookup(scores, prices, [ID])
+            priced = join_lookup(scores, checkpoint(prices), [ID])
             self._moments.merge(error_moments(priced, PRICE, "estimate", _METRIC_KEYS), batch_id)
         finally:
             scores.unpersist()

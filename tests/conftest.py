@@ -6,7 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from homeworth.models.boosting import BoostingSettings
 from homeworth.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
+from homeworth.plans.ensembles import EnsembleRun, evaluate_gated_ensemble
+from homeworth.plans.preparation import Preparation
+from homeworth.queries.inputs import prepared_houses
 from homeworth.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import settings
@@ -16,7 +20,13 @@ from tests.helpers import settings
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[4]",
-        {"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))},
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
+            # On tables this small, the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -43,3 +53,20 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def prepared(spark: SparkSession, data_dir: str) -> Preparation:
+    return prepared_houses(spark, data_dir, with_test=True)
+
+
+@pytest.fixture(scope="session")
+def gated_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return str(tmp_path_factory.mktemp("gated"))
+
+
+@pytest.fixture(scope="session")
+def gated_run(prepared: Preparation, gated_dir: str) -> EnsembleRun:
+    """A gated ensemble with a short boosting run, saved in ``gated_dir``."""
+    short = BoostingSettings(max_rounds=60, learning_rate=0.1, depth=4)
+    return evaluate_gated_ensemble(prepared.tables["train"], gated_dir, boosting=short, parameters=prepared.parameters)

@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from homeworth.functions.cells import MISSING_TOKENS
 from homeworth.queries.sql import statements
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def column(df: DataFrame, expression: str) -> list:
     return [row[0] for row in df.selectExpr(expression).collect()]
 
@@ -52,7 +45,9 @@ def run_sql(name: str, folder: str) -> duckdb.DuckDBPyRelation:
 
 
 def read_pandas(folder: str, name: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{folder}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
+    """A table with all its missing cells as NaN."""
+    frame = pd.read_parquet(f"{folder}/{name}.parquet")
+    return frame.mask(frame.isin([np.inf, -np.inf, *MISSING_TOKENS]))
 
 
 def _close(a: object, b: object) -> bool:
@@ -84,3 +79,9 @@ def assert_matches_sql(df: DataFrame, name: str, folder: str) -> None:
 
 def r_squared(truth: pd.Series, estimate: pd.Series) -> float:
     return 1 - ((truth - estimate) ** 2).mean() / truth.var(ddof=0)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return plan.getvalue()
