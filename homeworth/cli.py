@@ -68,6 +68,12 @@ def correlate(spark: SparkSession, out: str, table: str, **options) -> Report:
     return {"summary": analysis.write_correlation_report(read_table(spark, table), out, **options).summary_path}
 
 
+def chart(spark: SparkSession, out: str, table: str, **options) -> Report:
+    """Write the data of each column's scatter chart against the price."""
+    layers = analysis.write_chart_data(read_table(spark, table), out, **options)
+    return {name: layer.count() for name, layer in layers.items()}
+
+
 def project(spark: SparkSession, out: str, table: str, **options) -> Report:
     """Project a table onto three principal components."""
     return analysis.write_projection(read_table(spark, table), out, **options).report
@@ -106,6 +112,7 @@ _JOBS: dict[Callable[..., Report], Sequence[str]] = {
     prepare: ("train", "test", "code_book", "file_format"),
     apply: ("table", "parameters", "file_format"),
     correlate: ("table", "price_col", "method", "columns"),
+    chart: ("table", "price_col", "id_col", "columns"),
     project: ("table", "label_col", "id_col"),
     stacked: ("table", "predict", *_SPLIT_OPTIONS),
     gated: ("table", "prepared_by", *_SPLIT_OPTIONS, *_TREE_OPTIONS),

@@ -186,16 +186,14 @@ class PairEncoder(FlagEncoder):
         return [name for pair in self.pairs.values() for name in pair]
 
     def choose(self, texts: Mapping[str, str]) -> dict[str, str]:
-        return {
-            name: lookup(
-                token(texts[name]),
-                {flag.token: number for number, flag in enumerate(self.flags) if flag.source == prefix},
-                -1,
-            )
-            for prefix, pair in self.pairs.items()
-            for name in pair
-            if name in texts
-        }
+        chosen = {}
+        for prefix, pair in self.pairs.items():
+            numbers = {flag.token: number for number, flag in enumerate(self.flags) if flag.source == prefix}
+            for name in filter(texts.__contains__, pair):
+                # Most values are their own token, and are found without making one.
+                found = lookup(texts[name], numbers, None), lookup(token(texts[name]), numbers, -1)
+                chosen[name] = f"coalesce({', '.join(found)})"
+        return chosen
 
     def flag_values(self, columns: Collection[str]) -> dict[str, str]:
         whole = {prefix: ", ".join(map(quoted, pair)) for prefix, pair in self.pairs.items() if set(pair) <= {*columns}}

@@ -42,8 +42,9 @@ def finite(expression: str) -> str:
 
 
 def parse_number(expression: str) -> str:
-    """The finite number that a text spells, or null."""
-    return finite(f"CAST(CASE WHEN {expression} RLIKE r'{_NUMBER_PATTERN}' THEN {expression} END AS DOUBLE)")
+    """The finite number that a text spells, or null. All numbers sort before ':', which spares words the pattern."""
+    is_number = f"{expression} < ':' AND {expression} RLIKE r'{_NUMBER_PATTERN}'"
+    return finite(f"CAST(CASE WHEN {is_number} THEN {expression} END AS DOUBLE)")
 
 
 def spell_number(expression: str) -> str:

@@ -43,10 +43,11 @@ def running_totals(
         *(f"{_sum_before(weight, group_by, ['_range'])} AS {weight}_offset" for weight in weights),
         *(f"sum({weight}) OVER (PARTITION BY {_listed(group_by)}) AS {weight}_total" for weight in weights),
     )
-    within = ranged.selectExpr("*", *(f"{_sum_before(weight, in_range, order_by)} AS {weight}_in" for weight in weights))
-    return within.join(offsets.hint("shuffle_hash"), in_range).selectExpr(
+    sums_within = (f"{_sum_before(weight, in_range, order_by)} AS {weight}_within" for weight in weights)
+    within = ranged.selectExpr("*", *sums_within)
+    return within.join(offsets.hint("merge"), in_range).selectExpr(
         *map(quoted, entries.columns),
-        *(f"{weight}_offset + {weight}_in AS {weight}_before" for weight in weights),
+        *(f"{weight}_offset + {weight}_within AS {weight}_before" for weight in weights),
         *(f"{weight}_total" for weight in weights),
     )
 

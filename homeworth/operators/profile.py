@@ -66,7 +66,11 @@ def token_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         text_counts(df, columns)
         .where("value IS NOT NULL")
         .selectExpr(
-            "column_name", "value AS raw_value", "n", f"{token('value')} AS token", f"{file_token('value')} AS file_token"
+            "column_name",
+            "value AS raw_value",
+            "n",
+            f"{token('value')} AS token",
+            f"{file_token('value')} AS file_token",
         )
     )
     spellings = values.groupBy("column_name", "token").agg(F.count("*").alias("n_spellings"))

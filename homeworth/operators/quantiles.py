@@ -94,7 +94,9 @@ def _refine(long_form: LongForm, searches: Mapping[tuple[str, int], _Search]) ->
     }
 
 
-def exact_quantiles(long_form: LongForm, names: Sequence[str], parts: int, steps: Sequence[int]) -> dict[str, Quantiles]:
+def exact_quantiles(
+    long_form: LongForm, names: Sequence[str], parts: int, steps: Sequence[int]
+) -> dict[str, Quantiles]:
     """The linearly interpolated quantiles at ``step / parts`` of each name that has a value."""
     histograms = {names[position]: histogram for position, histogram in coarse_histograms(long_form(names)).items()}
     sizes = {name: int(histogram.counts.sum()) for name, histogram in histograms.items()}
@@ -109,7 +111,8 @@ def exact_quantiles(long_form: LongForm, names: Sequence[str], parts: int, steps
         searches |= _refine(long_form, unresolved)
 
     def interpolate(name: str, place: int, remainder: int) -> float:
-        below, above, fraction = searches[name, place].low, searches[name, place + bool(remainder)].low, remainder / parts
+        below, above = searches[name, place].low, searches[name, place + bool(remainder)].low
+        fraction = remainder / parts
         return below if below == above else below * (1 - fraction) + above * fraction
 
     return {name: Quantiles(sizes[name], tuple(interpolate(name, *at) for at in positions[name])) for name in sizes}
@@ -139,4 +142,5 @@ def median_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows (column_name, n_present, n_missing, median_value), one for each of ``columns``."""
     n_rows = df.count()
     rows = [(name, n, n_rows - n, median) for name, (n, median) in exact_medians(number_cells(df), columns).items()]
-    return local_table(df.sparkSession, "column_name string, n_present bigint, n_missing bigint, median_value double", rows)
+    schema = "column_name string, n_present bigint, n_missing bigint, median_value double"
+    return local_table(df.sparkSession, schema, rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -53,12 +53,16 @@ def feature_array(df: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(array_of(_feature_values(df, features)))
 
 
-def explode_cells(df: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+def explode_cells(df: DataFrame, values: Collection[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row (``keep``, position, value) per input row and SQL expression in ``values``.
 
-    The long form lets a single scan and a single aggregate serve any number of columns.
+    The long form lets a single scan and a single aggregate serve any number of columns. Packing the cells first keeps
+    the rest of the stage narrow enough for whole-stage code generation, and the outer form of the generator keeps
+    the optimizer from building the array a second time to test it for emptiness.
     """
-    return df.selectExpr(*map(quoted, keep), f"posexplode({array_of(values)}) AS (position, value)")
+    kept = [quoted(name) for name in keep]
+    packed = df.selectExpr(*kept, f"{array_of(values)} AS _cells")
+    return packed.selectExpr(*kept, f"{'posexplode_outer' if values else 'posexplode'}(_cells) AS (position, value)")
 
 
 def name_at_position(names: Iterable[str]) -> str:

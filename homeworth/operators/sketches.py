@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,46 +18,55 @@ from homeworth.functions.sql import array_of, literal
 from homeworth.functions.statistics import correlation_from_moments
 from homeworth.kernels.matrices import grid_rank_sums
 from homeworth.operators.profile import MAX_CODE_VALUES, looks_numeric
-from homeworth.operators.reshape import for_every_column, text_counts
+from homeworth.operators.reshape import for_every_column, name_at_position, text_counts
 from homeworth.sources.storage import checkpoint
 
-# A KLL sketch of this size misplaces a quantile by under 0.02% of the rows, at 99% confidence.
-_KLL_SIZE = 16384
-# A HyperLogLog sketch with 2^15 registers has a standard error of 0.6%.
-_HLL_BITS = 15
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the rows, at 99% confidence.
+_KLL_SIZE = 8192
+# A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
+_HLL_BITS = 14
 _MERGE_GROUPS = 512
 _RANK_GRID_POINTS = 2048
 
 
-def _aggregate_in_two_steps(df: DataFrame, fields: dict[str, tuple[Sequence[str], str]]) -> DataFrame:
-    """One row of arrays. Each field gives its partial aggregates and a template that merges one of them."""
-    partials = [f"{sql} AS {name}_{i}" for name, (parts, _) in fields.items() for i, sql in enumerate(parts)]
-    merged = [
-        f"{array_of(merge.format(f'{name}_{i}') for i in range(len(parts)))} AS {name}"
-        for name, (parts, merge) in fields.items()
-    ]
-    return df.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(*map(F.expr, partials)).selectExpr(*merged)
+class _Aggregate(NamedTuple):
+    """SQL templates for an aggregate over rows, and for merging its partial results."""
+
+    partial: str
+    merge: str
+
+
+_COUNT = _Aggregate("count({})", "coalesce(sum({}), 0)")
+_QUANTILE_SKETCH = _Aggregate(f"kll_sketch_agg_double({{}}, {_KLL_SIZE})", "kll_merge_agg_double({})")
+_DISTINCT_ESTIMATE = _Aggregate(f"hll_sketch_agg({{}}, {_HLL_BITS})", "hll_sketch_estimate(hll_union_agg({}))")
+
+
+def _aggregate_in_two_steps(df: DataFrame, **fields: tuple[_Aggregate, Sequence[str]]) -> DataFrame:
+    """One row with an array per field, holding the field's aggregate of each of its SQL expressions."""
+    inputs, partials, merged = [f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"], [], []
+    for field, (aggregate, values) in fields.items():
+        names = [f"{field}_{place}" for place in range(len(values))]
+        inputs += [f"{sql} AS {name}" for sql, name in zip(values, names)]
+        partials += [F.expr(f"{aggregate.partial.format(name)} AS {name}") for name in names]
+        merged.append(f"{array_of(map(aggregate.merge.format, names))} AS {field}")
+    return df.selectExpr(*inputs).groupBy("merge_group").agg(*partials).selectExpr(*merged)
 
 
 def _sketch_quantiles(df: DataFrame, values: Sequence[str], ranks: Sequence[float]) -> DataFrame:
-    """Rows (position, n_present, quantiles), one per SQL expression in ``values``."""
-    sketched = _aggregate_in_two_steps(
-        df,
-        {
-            "n_present": ([f"count({sql})" for sql in values], "coalesce(sum({}), 0)"),
-            "sketch": ([f"kll_sketch_agg_double({sql}, {_KLL_SIZE})" for sql in values], "kll_merge_agg_double({})"),
-        },
-    )
-    estimates = f"kll_sketch_get_quantile_double(entry.sketch, {array_of(map(literal, ranks))})"
-    return sketched.selectExpr("posexplode(arrays_zip(n_present, sketch)) AS (position, entry)").selectExpr(
-        "position", "entry.n_present", f"if(entry.n_present > 0, {estimates}, NULL) AS quantiles"
+    """Rows (position, n_present, quantiles), one per SQL expression in ``values``. A sketch counts exactly."""
+    estimates = f"kll_sketch_get_quantile_double(sketch, {array_of(map(literal, ranks))})"
+    return (
+        _aggregate_in_two_steps(df, sketches=(_QUANTILE_SKETCH, values))
+        .selectExpr("posexplode_outer(sketches) AS (position, sketch)")
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_present")
+        .selectExpr("position", "n_present", f"if(n_present > 0, {estimates}, NULL) AS quantiles")
     )
 
 
 def estimate_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows (column_name, n_present, median_estimate), well within a rank error of 0.1%. The count is exact."""
     return _sketch_quantiles(df, [cells.number(df, name) for name in columns], [0.5]).selectExpr(
-        f"{array_of(map(literal, columns))}[position] AS column_name", "n_present", "quantiles[0] AS median_estimate"
+        name_at_position(columns), "n_present", "quantiles[0] AS median_estimate"
     )
 
 
@@ -98,7 +108,7 @@ def estimate_spearman(df: DataFrame, columns: Sequence[str], target: str) -> Dat
     summary = (
         rows.selectExpr(f"{y} AS target", f"{array_of(xs)} AS cells")
         .mapInArrow(add_up, "position int, " + ", ".join(f"{name} double" for name in sums))
-        .groupBy(F.expr(f"{array_of(map(literal, columns))}[position] AS column_name"))
+        .groupBy(F.expr(name_at_position(columns)))
         .agg(*(F.sum(name).alias(name) for name in sums))
         .select("column_name", F.col("n").cast("bigint"), r.alias("r_estimate"))
     )
@@ -110,17 +120,13 @@ def estimate_cardinalities(df: DataFrame) -> DataFrame:
 
     numeric_like is exact: the few columns whose estimate is near the limit for a code are counted in a second scan.
     """
-    values = [cells.cleaned(df, name) for name in df.columns]
-    sketches = [f"hll_sketch_agg(if({sql} IS NULL, NULL, xxhash64({sql})), {_HLL_BITS})" for sql in values]
-    total = "coalesce(sum({}), 0)"
+    hashes = [f"nullif(xxhash64({cells.cleaned(df, name)}), xxhash64(NULL))" for name in df.columns]
     sketched = _aggregate_in_two_steps(
         df,
-        {
-            "n_rows": (["count(*)"], total),
-            "n_present": ([f"count({sql})" for sql in values], total),
-            "n_numbers": ([f"count({cells.number(df, name)})" for name in df.columns], total),
-            "estimate": (sketches, "hll_sketch_estimate(hll_union_agg({}))"),
-        },
+        n_rows=(_COUNT, ["1"]),
+        n_present=(_COUNT, hashes),
+        n_numbers=(_COUNT, [cells.number(df, name) for name in df.columns]),
+        estimate=(_DISTINCT_ESTIMATE, hashes),
     )
     estimates = checkpoint(
         sketched.selectExpr("*", f"{array_of(map(literal, df.columns))} AS column_name").selectExpr(

@@ -69,10 +69,12 @@ def blend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = complete_rows(_estimates(spark, data_dir), ESTIMATE_COLUMNS)
     weight_b = blending.fit_blend_weight(_calibration(estimates))
     stacker = LogRidgeStacker.fit(_calibration(estimates))
-    blended = blending.with_gated_blend(stacker.transform(estimates, "p_stacked"), weight_b, blending.gate_for("holdout"))
+    stacked = stacker.transform(estimates, "p_stacked")
+    blended = blending.with_gated_blend(stacked, weight_b, blending.gate_for("holdout"))
     blended = blended.withColumn("p_linear", linear_blend(F.col("p_a"), F.col("p_b"), weight_b))
     blends = {**BASE_MODELS, "linear": "p_linear", "gated": "p_blend"} | ({"stacked": "p_stacked"} if stacker.n else {})
-    return model_metrics(blended, blends, ["holdout"]).selectExpr("holdout", "model_name AS blend_name", *METRIC_COLUMNS)
+    metrics = model_metrics(blended, blends, ["holdout"])
+    return metrics.selectExpr("holdout", "model_name AS blend_name", *METRIC_COLUMNS)
 
 
 def residual_weights(spark: SparkSession, data_dir: str) -> DataFrame:

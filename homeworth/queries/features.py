@@ -158,7 +158,8 @@ def apply_saved_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "prepared-feed")
     parameters = FeatureParameters.fit(sold_houses(spark, data_dir), feature_config(spark, data_dir))
     parameters.save(spark, f"{folder}/parameters")
-    prepared = prepare_with_saved_parameters(feed_messages(spark, data_dir), f"{folder}/parameters", folder, ["message_id"])
+    messages = feed_messages(spark, data_dir)
+    prepared = prepare_with_saved_parameters(messages, f"{folder}/parameters", folder, keep=["message_id"])
     return compact_features(prepared.tables["features"], prepared.parameters, ["message_id", ID])
 
 

@@ -38,7 +38,8 @@ def _score_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each house's latest prepared features from the feed, and list it in compact form."""
     parameters = FeatureParameters.fit(sold_houses(spark, data_dir), feature_config(spark, data_dir))
-    features = FeatureUpsert(spark, new_work_folder(spark, "feature-upsert"), parameters).catch_up(_feed(spark, data_dir))
+    job = FeatureUpsert(spark, new_work_folder(spark, "feature-upsert"), parameters)
+    features = job.catch_up(_feed(spark, data_dir))
     return compact_features(features, parameters, ["id", "message_id"])
 
 

@@ -84,7 +84,8 @@ def _narrowest_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:
         f"CASE WHEN value RLIKE r'{_WHOLE_NUMBER}' THEN 0 WHEN {cells.parse_number('value')} IS NOT NULL THEN 1"
         f" WHEN {cells.present_text('value')} IS NOT NULL THEN 2 END"
     )
-    needed = explode_cells(raw, map(quoted, columns)).groupBy("position").agg(F.max(F.expr(breadth))).collect()
+    texts = explode_cells(raw, [quoted(name) for name in columns])
+    needed = texts.groupBy("position").agg(F.max(F.expr(breadth))).collect()
     return {columns[position]: _TYPES_BY_BREADTH[place] for position, place in needed if place is not None}
 
 

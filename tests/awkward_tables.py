@@ -15,10 +15,10 @@ from homeworth.features.config import standard_ranks
 
 _TYPES = {"bigint": "int64", "int": "int32", "double": "double", "string": "string", "timestamp_ntz": "timestamp[us]"}
 
-_ODD_TEXTS = [None, "", "NA", "None", "#N/A N/A", " NA", " ", "Missing", "OTHER", "??", "7", "1e2", "a\nb", " x y　"]
-_ODD_TEXTS += ["Crépi", "Crépi", "板張り", 'say "hi", twice', "_a__b_", "ß", "SS"]
+_ODD_TEXTS = [None, "", "NA", "None", "#N/A N/A", " NA", " ", "Missing", "OTHER", "??", "7", "1e2", "a\nb", "\u00a0x y\u3000"]
+_ODD_TEXTS += ["Crépi", "Cre\u0301pi", "板張り", 'say "hi", twice', "_a__b_", "ß", "SS"]
 _COMMON_TEXTS = ["R-1", "r-1", "R 1", "it's a \\ ${x} `y`"]
-_ODD_NUMBERS = [" 12 ", "+3", "2.1e1", "21.0", "21.5", ".5", "7.", "-0", "1,250", "1.5d", "inf", "1e999", "0x1F", "１２", "5\n"]
+_ODD_NUMBERS = [" 12 ", "5\n", *"+3 2.1e1 21.0 21.5 .5 7. -0 1,250 1.5d inf 1e999 0x1F １２".split()]
 
 
 def _house(rng: random.Random) -> dict:
@@ -29,7 +29,8 @@ def _house(rng: random.Random) -> dict:
     for name in schema.YEAR_COLUMNS:
         house[name] = rng.choice([None, 0, 1990, 2019, 2020, 2021, 2201])
     for name in ("lotfrontage", "lotarea", "masvnrarea"):
-        house[name] = rng.choice([None, nan, inf, -inf, 0.0, -0.0, -4.5, 12.5, rng.uniform(1, 900), rng.uniform(1, 900)])
+        area = rng.uniform(1, 900)
+        house[name] = rng.choice([None, nan, inf, -inf, 0.0, -0.0, -4.5, 12.5, area, area])
     return house | {
         "mssubclass": rng.choice([None, 11, 11, 21, 21, 21, -5, rng.randrange(200)]),
         "poolarea": None,
@@ -64,7 +65,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     lines = []
     for file_id, names in enumerate(layouts, start=1):
         header = ",".join(f'"{name}"' if file_id == 2 else name for name in names) + ('"' if file_id == 7 else "")
-        texts = [("﻿" if file_id == 3 else "") + header + "\r"]
+        texts = [("\ufeff" if file_id == 3 else "") + header + "\r"]
         for _ in range(0 if file_id == 9 else 30):
             sale = _house(rng) | {"id": rng.randrange(100, 140), "saleprice": _price(rng)}
             line = ",".join(_csv_cell(rng, _as_text(rng, name, sale.get(name))) for name in names)

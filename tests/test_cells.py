@@ -58,7 +58,8 @@ def test_any_value_survives_as_a_literal(spark):
 
 def test_alignment_fixes_order_and_gaps_and_is_idempotent(spark):
     odd_name = "1st.floor `sf`"
-    df = local_table(spark, f"id int, extra int, b string, {quoted(odd_name)} double", [(1, 5, "x", inf), (2, 5, " 3", 2.0)])
+    rows = [(1, 5, "x", inf), (2, 5, " 3", 2.0)]
+    df = local_table(spark, f"id int, extra int, b string, {quoted(odd_name)} double", rows)
     features = [odd_name, "absent", "b"]
     aligned = align_features(df, features, keep=["id"])
     assert aligned.columns == ["id", *features]

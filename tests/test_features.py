@@ -34,7 +34,7 @@ def test_flags_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path
 
 def test_a_share_of_exactly_98_percent_drops_a_column(spark):
     names = ["at_limit", "below", "gaps", "street"]
-    rows = [("x" if i < 98 else "y", "x" if i < 97 else "y", [None, "NA"][i % 2] if i < 98 else "y", "x") for i in range(100)]
+    rows = [(str(i < 98), str(i < 97), [None, "NA"][i % 2] if i < 98 else "y", "x") for i in range(100)]
     counts = text_counts(local_table(spark, ", ".join(f"{name} string" for name in names), rows), names)
     dropped = dict(dominant_values(counts, names).select("column_name", "dropped").collect())
     assert dropped == {"at_limit": True, "below": False, "gaps": True, "street": False}
@@ -78,7 +78,8 @@ def test_applying_parameters_is_a_projection_that_reads_only_what_it_needs(spark
 
 def test_csv_with_capitalized_headers_and_columns_of_its_own(spark, tmp_path):
     header = "Id,YrSold,YearBuilt,YearRemodAdd,GarageYrBlt,1stFlrSF,KitchenQual,Sheds"
-    (tmp_path / "train.csv").write_text(f"{header},SalePrice\n1,2010,2000,2005,NA,900,Gd,1,9\n2,2010,2012,2012,2008,NA,NA,4,7\n")
+    sales = "1,2010,2000,2005,NA,900,Gd,1,9\n2,2010,2012,2012,2008,NA,NA,4,7\n"
+    (tmp_path / "train.csv").write_text(f"{header},SalePrice\n{sales}")
     (tmp_path / "test.csv").write_text(f"{header}\n3,NA,2000,2000,2000,700,Ex,NA\n")
     run = prepare_tables(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv", f"{tmp_path}/out", file_format="csv")
     row = run.tables["test"].first()

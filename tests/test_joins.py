@@ -23,7 +23,8 @@ def test_a_small_lookup_is_broadcast(spark):
 def test_long_texts_count_toward_the_limit(spark):
     lookup = local_table(spark, "key string, name string", [("hot", "x" * 2000)])
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
-        assert "SortMergeJoin" in physical_plan(join_lookup(local_table(spark, "id int, key string", ROWS), lookup, ["key"]))
+        plan = physical_plan(join_lookup(local_table(spark, "id int, key string", ROWS), lookup, ["key"]))
+    assert "SortMergeJoin" in plan
 
 
 def test_beyond_the_limit_hot_keys_are_dealt_over_all_tasks(spark, as_if_large):

@@ -54,7 +54,9 @@ def test_a_stratum_too_large_for_two_passes_still_gives_its_lowest_draws(spark):
     assert found.first() == (85_715, True)
 
 
-@pytest.mark.parametrize(("values", "folds"), [([], []), ([5.0, None], ["test"]), ([5.0] * 3, ["calibration", "test", "train"])])
+@pytest.mark.parametrize(
+    ("values", "folds"), [([], []), ([5.0, None], ["test"]), ([5.0] * 3, ["calibration", "test", "train"])]
+)
 def test_tiny_tables(spark, values, folds):
     holdouts = shares_of_remainder({"test": 0.15, "calibration": 0.1})
     assert sorted(column(assign_folds(prices(spark, values), holdouts, "train"), "fold")) == folds
@@ -67,4 +69,5 @@ def test_shares_must_leave_something():
 
 def test_equal_edges_merge_and_a_single_bin_is_no_stratum(spark):
     assert column(with_strata(prices(spark, [1] * 6 + [2, 3, 4, 5]), bins=5), "stratum") == [0] * 6 + [1, 1, 2, 2]
-    assert_same_rows(with_strata(prices(spark, [7, 7])).collect(), [(key, 7.0, None, None, None, None) for key in (0, 1)])
+    unstratified = [(key, 7.0, None, None, None, None) for key in (0, 1)]
+    assert_same_rows(with_strata(prices(spark, [7, 7])).collect(), unstratified)
