@@ -17,7 +17,7 @@ from homeworth.plans.reports import Report
 from homeworth.plans.valuation import ValuationChain
 from homeworth.session import build_session
 from homeworth.sources.deliveries import read_lines
-from homeworth.sources.tables import read_table
+from homeworth.sources.tables import read_table, standard_name
 
 _OPTIONS = {
     "train": {"required": True, "help": "raw table of sold houses"},
@@ -31,8 +31,8 @@ _OPTIONS = {
     "code_book": {"help": "table of ordinal ranks, instead of the standard scales"},
     "file_format": {"choices": ("parquet", "csv")},
     "method": {"choices": METHODS},
-    "columns": {"nargs": "+", "help": "only these columns, instead of all"},
-    **{name: {} for name in ("id_col", "target_col", "price_col", "label_col")},
+    "columns": {"nargs": "+", "type": standard_name, "help": "only these columns, instead of all"},
+    **{name: {"type": standard_name} for name in ("id_col", "target_col", "price_col", "label_col")},
     **{name: {"type": float} for name in ("test_share", "calibration_share", "loss_power")},
     **{name: {"type": int} for name in ("seed", "fits", "max_depth", "min_leaf_rows")},
 }

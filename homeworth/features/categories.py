@@ -13,6 +13,7 @@ from homeworth.features.derived import veneer_changes
 from homeworth.functions import cells
 from homeworth.functions.sql import array_of, is_one_of, literal
 from homeworth.functions.tokens import token
+from homeworth.operators.joins import shuffled
 from homeworth.operators.ordering import running_totals
 from homeworth.operators.reshape import for_every_column, text_counts, with_expressions
 
@@ -74,7 +75,7 @@ def levels_without_flag(training_levels: DataFrame, counts: DataFrame) -> DataFr
     return (
         _level_counts(counts)
         .withColumnRenamed("n", "n_test")
-        .join(training_levels, ["column_name", "level_name"], "left")
+        .join(shuffled(training_levels), ["column_name", "level_name"], "left")
         .where("kept IS NOT TRUE")
         .selectExpr("column_name", "level_name", "coalesce(n, 0) AS n_train", "n_test")
         .withColumn("reason", F.when(F.col("n_train") == 0, "unseen").otherwise("rare"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from homeworth import schema
+from homeworth.functions import cells
 from homeworth.functions.sql import is_one_of
 from homeworth.operators.reshape import collect_at_most
 
@@ -66,6 +67,18 @@ def ranks_from_code_book(code_book: DataFrame, columns: Sequence[str] = schema.O
     return ranks
 
 
+@dataclass(frozen=True)
+class ColumnRoles:
+    """The columns of one training table, other than id and target. Each is either numeric or textual."""
+
+    all: list[str]
+    numeric: list[str]
+    textual: list[str]
+    nominal: list[str]
+    pairs: dict[str, tuple[str, str]]
+    paired: list[str]
+
+
 @dataclass(frozen=True)
 class FeatureConfig:
     """Columns named here but absent from the training table are skipped.
@@ -83,3 +96,18 @@ class FeatureConfig:
     always_keep: Sequence[str] = ALWAYS_KEEP
     dominant_share: float = DOMINANT_SHARE
     min_level_count: int = MIN_LEVEL_COUNT
+
+    def roles(self, train: DataFrame) -> ColumnRoles:
+        columns = [name for name in train.columns if name not in (self.id_col, self.target_col)]
+        pairs = {prefix: pair for prefix, pair in self.pairs.items() if set(pair) <= set(columns)}
+        paired = [name for pair in pairs.values() for name in pair]
+        stored_as_number = (name for name in columns if cells.is_numeric(train, name))
+        numbers = {*stored_as_number, *self.numeric_columns} - {*self.ordinal_ranks, *paired}
+        return ColumnRoles(
+            all=columns,
+            numeric=[name for name in columns if name in numbers],
+            textual=[name for name in columns if name not in numbers],
+            nominal=[name for name in columns if name in self.nominal_columns],
+            pairs=pairs,
+            paired=paired,
+        )

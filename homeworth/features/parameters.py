@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,17 @@ from homeworth.sources.storage import checkpoint
 # The kinds of rows in the parameter table that are learned from data. The others record the configuration.
 LEARNED_KINDS = ("label", "drop", "median", "level")
 
-_TABLE_SCHEMA = "kind string, column_name string, item string, fill_value double"
+_TABLE_SCHEMA = "kind string, column_name string, item string, fill_value double, position int"
+
+
+class _Entry(NamedTuple):
+    """One row of the parameter table."""
+
+    kind: str
+    column_name: str
+    item: str = ""
+    fill_value: float | None = None
+    position: int | None = None
 
 
 @dataclass(frozen=True)
@@ -45,38 +56,29 @@ class FeatureParameters:
     def fit(cls, train: DataFrame, config: FeatureConfig | None = None) -> FeatureParameters:
         """The numeric columns give the medians. One scan of the text columns, alongside, gives all the rest."""
         config = config or FeatureConfig()
-        columns = [name for name in train.columns if name not in (config.id_col, config.target_col)]
-        pairs = {prefix: pair for prefix, pair in config.pairs.items() if set(pair) <= set(columns)}
-        paired = [name for pair in pairs.values() for name in pair]
-        stored_as_number, _ = cells.split_by_type(train)
-        numbers = {*stored_as_number, *config.numeric_columns} - {*config.ordinal_ranks, *paired}
-        numeric = [name for name in columns if name in numbers]
-        textual = [name for name in columns if name not in numbers]
-        nominal = [name for name in columns if name in config.nominal_columns]
-
-        ages = age_columns(train)
+        roles, ages = config.roles(train), age_columns(train)
         medians, counts = run_together(
             train.sparkSession,
             [
-                lambda: fit_medians(with_expressions(train, ages), [*numeric, *AGE_COLUMNS]),
-                lambda: checkpoint(category_counts(train, textual)),
+                lambda: fit_medians(with_expressions(train, ages), [*roles.numeric, *AGE_COLUMNS]),
+                lambda: checkpoint(category_counts(train, roles.textual)),
             ],
         )
         # A code that is stored as a number is filled like any number before its levels are counted.
-        coded = [name for name in nominal if name in medians]
-        nominal_counts = counts.unionByName(text_counts(impute(train.select(coded), medians), coded))
-        unpaired = [name for name in textual if name not in paired]
+        coded = {name: medians[name] for name in roles.nominal if name in medians}
+        nominal_counts = counts.unionByName(text_counts(impute(train, coded), list(coded)))
+        unpaired = [name for name in roles.textual if name not in roles.paired]
         verdicts, pair_encoder, one_hot = run_together(
             train.sparkSession,
             [
                 lambda: dominant_values(counts, unpaired, config.dominant_share, config.always_keep).collect(),
-                lambda: PairEncoder.fit(counts, pairs),
-                lambda: OneHotEncoder.fit(nominal_counts, nominal, config.min_level_count),
+                lambda: PairEncoder.fit(counts, roles.pairs),
+                lambda: OneHotEncoder.fit(nominal_counts, roles.nominal, config.min_level_count),
             ],
         )
         dropped = sorted(row.column_name for row in verdicts if row.dropped)
-        derived = dict.fromkeys([*columns, *veneer_changes(train), *ages])
-        plain = [name for name in derived if name not in {*dropped, *paired, *nominal}]
+        derived = dict.fromkeys([*roles.all, *veneer_changes(train), *ages])
+        plain = [name for name in derived if name not in {*dropped, *roles.paired, *roles.nominal}]
         return cls(
             id_col=config.id_col,
             target_col=config.target_col,
@@ -151,45 +153,42 @@ class FeatureParameters:
         return "0" if name in self.ranks or name in INDICATORS else "string(NULL)"
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """Rows (kind, column_name, item, fill_value), one per parameter."""
-        rows = [
-            *(("label", prefix, label, None) for prefix, labels in self.pairs.labels.items() for label in labels),
-            *(("drop", name, "", None) for name in self.dropped),
-            *(("median", name, "", median) for name, median in self.medians.items()),
-            *(("level", name, level, None) for name, levels in self.one_hot.levels.items() for level in levels),
-            ("id", self.id_col, "", None),
-            ("target", self.target_col, "", None),
-            *(("position", name, "", place) for place, name in enumerate(self.plain_columns)),
-            *(("ordinal", name, "", None) for name in self.ranks),
-            *(("rank", name, code, rank) for name, ranks in self.ranks.items() for code, rank in ranks.items()),
-            *(("pair", prefix, name, None) for prefix, pair in self.pairs.pairs.items() for name in pair),
-            *(("unused_flag", name, "", None) for name in self.one_hot.unused),
-        ]
-        return local_table(spark, _TABLE_SCHEMA, rows)
+        """Rows (kind, column_name, item, fill_value, position), one per parameter."""
+        lists = {"label": self.pairs.labels, "level": self.one_hot.levels, "pair": self.pairs.pairs}
+        names = {"drop": self.dropped, "ordinal": self.ranks, "unused_flag": sorted(self.one_hot.unused)}
+        entries = [_Entry("id", self.id_col), _Entry("target", self.target_col)]
+        entries += [_Entry(kind, name) for kind in names for name in names[kind]]
+        entries += [_Entry(kind, name, item) for kind in lists for name in lists[kind] for item in lists[kind][name]]
+        entries += [_Entry("median", name, fill_value=median) for name, median in self.medians.items()]
+        entries += [_Entry("plain_column", name, position=place) for place, name in enumerate(self.plain_columns)]
+        for name, ranks in self.ranks.items():
+            entries += [_Entry("rank", name, code, position=rank) for code, rank in ranks.items()]
+        return local_table(spark, _TABLE_SCHEMA, entries)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureParameters:
-        kinds: dict[str, dict[str, dict[str, float | None]]] = defaultdict(dict)
-        for kind, name, item, value in sorted(table.collect(), key=lambda row: row[:3]):
-            kinds[kind].setdefault(name, {})[item] = value
-        (id_col,), (target_col,) = kinds["id"], kinds["target"]
+        entries: dict[str, list[_Entry]] = defaultdict(list)
+        for row in sorted(table.collect(), key=lambda row: (row.position or 0, row.column_name, row.item)):
+            entries[row.kind].append(_Entry(*row))
+
+        def names(kind: str) -> tuple[str, ...]:
+            return tuple(entry.column_name for entry in entries[kind])
+
+        def lists(kind: str, keys: Iterable[str]) -> dict[str, tuple[str, ...]]:
+            return {key: tuple(entry.item for entry in entries[kind] if entry.column_name == key) for key in set(keys)}
+
+        ranks: dict[str, dict[str, int]] = {name: {} for name in names("ordinal")}
+        for entry in entries["rank"]:
+            ranks[entry.column_name][entry.item] = entry.position
         return cls(
-            id_col=id_col,
-            target_col=target_col,
-            plain_columns=tuple(sorted(kinds["position"], key=lambda name: kinds["position"][name][""])),
-            dropped=tuple(kinds["drop"]),
-            medians={name: items[""] for name, items in kinds["median"].items()},
-            ranks={
-                name: {code: int(rank) for code, rank in kinds["rank"].get(name, {}).items()}
-                for name in kinds["ordinal"]
-            },
-            pairs=PairEncoder(
-                {prefix: tuple(pair) for prefix, pair in kinds["pair"].items()},
-                {prefix: tuple(kinds["label"].get(prefix, ())) for prefix in kinds["pair"]},
-            ),
-            one_hot=OneHotEncoder(
-                {name: tuple(levels) for name, levels in kinds["level"].items()}, frozenset(kinds["unused_flag"])
-            ),
+            id_col=names("id")[0],
+            target_col=names("target")[0],
+            plain_columns=names("plain_column"),
+            dropped=names("drop"),
+            medians={entry.column_name: entry.fill_value for entry in entries["median"]},
+            ranks=ranks,
+            pairs=PairEncoder(lists("pair", names("pair")), lists("label", names("pair"))),
+            one_hot=OneHotEncoder(lists("level", names("level")), frozenset(names("unused_flag"))),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:

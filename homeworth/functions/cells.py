@@ -63,12 +63,6 @@ def is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (NumericType, BooleanType))
 
 
-def split_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
-    """The names of the numeric columns and those of all the others."""
-    numeric = [name for name in df.columns if is_numeric(df, name)]
-    return numeric, [name for name in df.columns if name not in numeric]
-
-
 def number(df: DataFrame, name: str) -> str:
     """A column of any type as a finite double, null where the cell is missing or is no number."""
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):

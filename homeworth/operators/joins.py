@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table whose size depends on the data."""
+"""Joins to tables whose size depends on the data."""
 
 from __future__ import annotations
 
@@ -25,17 +25,30 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     The lookup table is measured. It is broadcast if it is within the limit, and joined with salted keys if not. As it
     is read twice, it should be a stored table or a checkpoint.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(lookup) <= limit:
+    if _fits_a_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(keys), "left")
     else:
         joined = _salted_join(rows, lookup, keys)
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *lookup.columns])))
 
 
-def _size_in_bytes(df: DataFrame) -> int:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark one side of a join without frequent keys for a broadcast or for a shuffle, by its measured size."""
+    return F.broadcast(df) if _fits_a_broadcast(df) else shuffled(df)
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Keep a table that grows with the data from being broadcast on Spark's guess of its size.
+
+    For a few columns of a wide Parquet table that guess is far too low.
+    """
+    return df.hint("merge")
+
+
+def _fits_a_broadcast(df: DataFrame) -> bool:
+    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     row_size = sum_of([f"(8L + coalesce({_payload_size(field)}, 0))" for field in df.schema])
-    return df.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return df.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= limit
 
 
 def _payload_size(field: StructField) -> str:
@@ -73,4 +86,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
 
     dealt = with_salt(rows, f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), _salts)")
     copied = with_salt(lookup, "explode(sequence(0L, _salts - 1))")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return dealt.join(shuffled(copied), [*keys, "_salt"], "left").drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions import cells
 from homeworth.functions.sql import quoted
-from homeworth.operators.joins import join_lookup
+from homeworth.operators.joins import join_lookup, shuffled
 from homeworth.operators.reshape import number_counts
 from homeworth.sources.storage import checkpoint
 
@@ -45,7 +45,7 @@ def running_totals(
     )
     sums_within = (f"{_sum_before(weight, in_range, order_by)} AS {weight}_within" for weight in weights)
     within = ranged.selectExpr("*", *sums_within)
-    return within.join(offsets.hint("merge"), in_range).selectExpr(
+    return within.join(shuffled(offsets), in_range).selectExpr(
         *map(quoted, entries.columns),
         *(f"{weight}_offset + {weight}_within AS {weight}_before" for weight in weights),
         *(f"{weight}_total" for weight in weights),

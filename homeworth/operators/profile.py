@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homeworth.functions import cells
 from homeworth.functions.tokens import file_token, token
 from homeworth.operators.joins import join_lookup
-from homeworth.operators.reshape import for_every_column, melt, text_counts, value_counts
+from homeworth.operators.reshape import explode_cells, for_every_column, name_at_position, text_counts, value_counts
 from homeworth.schema import ID
 from homeworth.sources.storage import checkpoint
 
@@ -49,13 +49,15 @@ def unlisted_codes(
     df: DataFrame, code_book: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (), id_col: str = ID
 ) -> DataFrame:
     """Rows (``group_by``, column_name, raw_value, n, first_id) for the values that the code book doesn't list."""
-    listed = code_book.select("column_name", F.col("code").alias("raw_value"))
+    listed = code_book.selectExpr("column_name", "code AS raw_value", "true AS listed")
     return (
-        melt(df, {name: cells.spelled(df, name) for name in columns}, [*group_by, id_col])
-        .groupBy(*group_by, "column_name", F.col("value").alias("raw_value"))
+        explode_cells(df, [cells.spelled(df, name) for name in columns], [*group_by, id_col])
+        .groupBy(*group_by, "position", "value")
         .agg(F.count("*").alias("n"), F.min(id_col).alias("first_id"))
-        .join(listed, ["column_name", "raw_value"], "left_anti")
-        .where(f"{cells.present_text('raw_value')} IS NOT NULL")
+        .selectExpr("*", name_at_position(columns), "value AS raw_value")
+        # An anti join would be moved ahead of the counting, where it meets every cell and all the frequent values.
+        .join(listed, ["column_name", "raw_value"], "left")
+        .where(f"coalesce(NOT listed, {cells.present_text('raw_value')} IS NOT NULL)")
         .select(*group_by, "column_name", "raw_value", "n", "first_id")
     )
 

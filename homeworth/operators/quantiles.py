@@ -24,6 +24,7 @@ LongForm = Callable[[Sequence[str]], DataFrame]
 
 _SIGNIFICANT_BITS = 11
 _BUCKETS_PER_REFINEMENT = 4096
+_HISTOGRAMS_PER_SCAN = 256
 
 
 class Histogram(NamedTuple):
@@ -129,7 +130,9 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], parts: int, steps: S
 
 def exact_medians(long_form: LongForm, names: Sequence[str]) -> dict[str, tuple[int, float | None]]:
     """For each name its number of values and their median, None if there are none."""
-    found = exact_quantiles(long_form, names, 2, [1]) if names else {}
+    found: dict[str, Quantiles] = {}
+    for start in range(0, len(names), _HISTOGRAMS_PER_SCAN):
+        found |= exact_quantiles(long_form, names[start : start + _HISTOGRAMS_PER_SCAN], 2, [1])
     return {name: (found[name].n_present, *found[name].values) if name in found else (0, None) for name in names}
 
 

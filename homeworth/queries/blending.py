@@ -9,6 +9,7 @@ from homeworth.functions import cells
 from homeworth.functions.estimates import linear_blend
 from homeworth.operators import blending
 from homeworth.operators.blending import BASE_MODELS, ESTIMATE_COLUMNS, LogRidgeStacker
+from homeworth.operators.joins import shuffled
 from homeworth.operators.metrics import METRIC_COLUMNS, model_metrics
 from homeworth.operators.reshape import complete_rows, with_expressions, with_numbers
 from homeworth.operators.splits import fit_strata
@@ -88,7 +89,7 @@ def pair_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = blending.usable_scores(load(spark, data_dir, "score_log")).distinct()
     paired = scores.groupBy(ID).agg(*blending.latest_estimates(), F.count("*").alias("n_scores"))
     prices = complete_rows(sold_houses(spark, data_dir).select(ID, PRICE), [PRICE])
-    return paired.join(prices, ID, "left").select(ID, F.col(PRICE).alias("y_true"), "p_a", "p_b", "n_scores")
+    return paired.join(shuffled(prices), ID, "left").select(ID, F.col(PRICE).alias("y_true"), "p_a", "p_b", "n_scores")
 
 
 def errors_by_price_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def errors_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
         figures += [F.sqrt(F.avg(error * error)).alias(f"rmse_{model}"), F.avg(F.abs(error)).alias(f"mae_{model}")]
     return (
         complete_rows(_estimates(spark, data_dir), ESTIMATE_COLUMNS)
-        .join(places, ID, "left")
+        .join(shuffled(places), ID, "left")
         .fillna(cells.MISSING_LEVEL, [NEIGHBORHOOD])
         .groupBy(NEIGHBORHOOD)
         .agg(*figures)

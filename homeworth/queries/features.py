@@ -137,7 +137,7 @@ def fit_feature_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save all preparation parameters, and list the learned ones as they were stored."""
     path = new_work_folder(spark, "parameters")
     FeatureParameters.fit(sold_houses(spark, data_dir)).save(spark, path)
-    return spark.read.parquet(path).where(F.col("kind").isin(*LEARNED_KINDS))
+    return spark.read.parquet(path).where(F.col("kind").isin(*LEARNED_KINDS)).drop("position")
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,24 +31,6 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def spread_small_file(df: DataFrame, path: str) -> DataFrame:
-    """Share the rows read from ``path`` among the cores if it is one file that is too small for Spark to split."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = storage.file_size(df.sparkSession, path) or 0
-    worthwhile_tasks = size // _LEAST_BYTES_PER_TASK
-    return df.repartition(min(cores, worthwhile_tasks)) if worthwhile_tasks > 1 and size < _SMALL_FILE_BYTES else df
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new folder, as CSV with headers if its name ends in .csv, else as Parquet; return the stored rows."""
-    reader = df.sparkSession.read.schema(df.schema)
-    if is_csv(path):
-        df.write.options(**_CSV_OPTIONS).csv(path)
-        return reader.options(**_CSV_OPTIONS, multiLine=True).csv(path)
-    df.write.parquet(path)
-    return reader.parquet(path)
-
-
 def standard_name(header: str) -> str:
     """The table's name for a known column in any case, such as 'SalePrice' or '1stFlrSF'; others are unchanged."""
     name = _SPELLED_OUT.get(header.lower(), header.lower())
@@ -56,29 +38,36 @@ def standard_name(header: str) -> str:
 
 
 def read_untyped(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A table as it is stored, CSV cells being text. This reads no more than a header or a footer."""
-    if not is_csv(path):
-        return spark.read.parquet(path)
-    raw = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
-    return raw.toDF(*map(standard_name, raw.columns))
+    """A table as it is stored, under its standard names, CSV cells being text. This reads only a header or footer."""
+    if is_csv(path):
+        raw = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
+    else:
+        raw = spark.read.parquet(path)
+    names = [standard_name(name) for name in raw.columns]
+    return raw if names == raw.columns else raw.toDF(*names)
 
 
-def read_table(spark: SparkSession, path: str, as_text: Collection[str] = (), multi_line: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, path: str, as_text: Collection[str] = ()) -> DataFrame:
     """Read a file or folder: as CSV if its name ends in .csv, else as Parquet.
 
     CSV files must share one header. Missing tokens become null, and a malformed line is an error. Columns other than
-    ``as_text`` are bigint or double if every cell that isn't missing is such a number, which takes one scan. Switch
-    ``multi_line`` off if no cell holds a line break; Spark can then split a large file among tasks.
+    ``as_text`` are bigint or double if every cell that isn't missing is such a number, which takes one scan.
     """
-    raw = read_untyped(spark, path, multi_line)
     if not is_csv(path):
-        return raw
+        return read_untyped(spark, path)
+    raw = read_untyped(spark, path, _has_cells_that_span_lines(spark, path))
     types = _narrowest_types(raw, [name for name in raw.columns if name not in as_text])
     return with_expressions(
         raw, {name: f"CAST({cells.text(raw, name)} AS {types.get(name, 'STRING')})" for name in raw.columns}
     )
 
 
+def _has_cells_that_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open. Only if none does can Spark split a large file among tasks."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _narrowest_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     breadth = (
         f"CASE WHEN value RLIKE r'{_WHOLE_NUMBER}' THEN 0 WHEN {cells.parse_number('value')} IS NOT NULL THEN 1"
@@ -89,6 +78,24 @@ def _narrowest_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {columns[position]: _TYPES_BY_BREADTH[place] for position, place in needed if place is not None}
 
 
+def spread_small_file(df: DataFrame, path: str) -> DataFrame:
+    """Share the rows read from ``path`` among the cores if it is one file that is too small for Spark to split."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = storage.file_size(df.sparkSession, path) or 0
+    worthwhile_tasks = size // _LEAST_BYTES_PER_TASK
+    return df.repartition(min(cores, worthwhile_tasks)) if worthwhile_tasks > 1 and size < _SMALL_FILE_BYTES else df
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new folder, as CSV with headers if its name ends in .csv, else as Parquet; return the stored rows."""
+    reader = df.sparkSession.read.schema(df.schema)
+    if is_csv(path):
+        df.write.options(**_CSV_OPTIONS).csv(path)
+        return reader.options(**_CSV_OPTIONS, multiLine=True).csv(path)
+    df.write.parquet(path)
+    return reader.parquet(path)
+
+
 def read_parquet_stream(
     spark: SparkSession, path: str, declared_schema: str, max_batch_bytes: int = 4 * 1024**3
 ) -> DataFrame:

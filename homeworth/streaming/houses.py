@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeworth.features.parameters import FeatureParameters
+from homeworth.operators.joins import broadcast_if_small
 from homeworth.operators.reshape import latest_per_key, text_counts
 from homeworth.plans.ensembles import Valuer
 from homeworth.schema import ID
@@ -99,7 +100,7 @@ class LevelDrift(StreamJob):
         return fresh.writeStream.foreachBatch(self._merge)
 
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
-        known = self.known_levels.select("column_name", "value", F.lit(True).alias("known"))
+        known = broadcast_if_small(self.known_levels.select("column_name", "value", F.lit(True).alias("known")))
         classified = (
             text_counts(messages, self.columns, ["event_day"])
             .join(known, ["column_name", "value"], "left")

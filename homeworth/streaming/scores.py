@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeworth.operators.blending import DEFAULT_GATE, EVEN_WEIGHT, latest_estimates, usable_scores, with_gated_blend
-from homeworth.operators.joins import join_lookup
+from homeworth.operators.joins import broadcast_if_small, join_lookup
 from homeworth.operators.metrics import METRIC_COLUMNS, error_moments, merge_error_moments, metrics_from_moments
 from homeworth.operators.reshape import latest_per_key
 from homeworth.schema import ID, PRICE
@@ -74,7 +74,8 @@ class DailyMetrics(StreamJob):
     def _merge(self, scores: DataFrame, batch_id: int) -> None:
         scores.persist()
         try:
-            prices = self.sales.select(ID, PRICE).join(scores.select(ID).distinct(), ID, "left_semi")
+            scored_houses = broadcast_if_small(scores.select(ID).distinct())
+            prices = self.sales.select(ID, PRICE).join(scored_houses, ID, "left_semi")
             priced = join_lookup(scores, checkpoint(prices), [ID])
             self._moments.merge(error_moments(priced, PRICE, "estimate", _METRIC_KEYS), batch_id)
         finally:

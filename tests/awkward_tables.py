@@ -15,8 +15,8 @@ from homeworth.features.config import standard_ranks
 
 _TYPES = {"bigint": "int64", "int": "int32", "double": "double", "string": "string", "timestamp_ntz": "timestamp[us]"}
 
-_ODD_TEXTS = [None, "", "NA", "None", "#N/A N/A", " NA", " ", "Missing", "OTHER", "??", "7", "1e2", "a\nb", "\u00a0x y\u3000"]
-_ODD_TEXTS += ["Crépi", "Cre\u0301pi", "板張り", 'say "hi", twice', "_a__b_", "ß", "SS"]
+_ODD_TEXTS = [None, "", "NA", "None", "#N/A N/A", " NA", " ", "Missing", "OTHER", "??", "7", "1e2", "a\nb"]
+_ODD_TEXTS += ["\u00a0x y\u3000", "Crépi", "Cre\u0301pi", "板張り", 'say "hi", twice', "_a__b_", "ß", "SS"]
 _COMMON_TEXTS = ["R-1", "r-1", "R 1", "it's a \\ ${x} `y`"]
 _ODD_NUMBERS = [" 12 ", "5\n", *"+3 2.1e1 21.0 21.5 .5 7. -0 1,250 1.5d inf 1e999 0x1F １２".split()]
 
