@@ -18,6 +18,8 @@ _START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage, which takes long for hundreds of columns.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
