@@ -1,6 +1,6 @@
 """Encodings with frozen parameters. Each is a projection, so it needs no shuffle and runs on streams too.
 
-Each comes as SQL by column, which preparation joins into one projection, and as a step of its own on a DataFrame.
+Each comes as SQL, which preparation joins into one projection, and as a step of its own on a DataFrame.
 """
 
 from __future__ import annotations
@@ -24,16 +24,15 @@ OTHER = "OTHER"
 UNRANKED = -1
 
 
-def filled_numbers(df: DataFrame, fill_values: Mapping[str, float | None]) -> dict[str, str]:
-    """SQL for each listed column that the table has, read as numbers and with its gaps filled."""
-    listed = (name for name in df.columns if name in fill_values)
-    return {name: f"coalesce({cells.number(df, name)}, {literal(fill_values[name])})" for name in listed}
+def fill(number: str, value: float | None) -> str:
+    return f"coalesce({number}, {literal(value)})"
 
 
 def impute(df: DataFrame, fill_values: Mapping[str, float | None], count_col: str | None = None) -> DataFrame:
-    """Apply ``filled_numbers`` and, if ``count_col`` is named, count the cells filled in each row."""
-    filled = filled_numbers(df, fill_values)
-    gaps = [f"int({cells.number(df, name)} IS NULL)" for name in filled if fill_values[name] is not None]
+    """Read each listed column that the table has as numbers and fill its gaps; ``count_col`` counts them per row."""
+    numbers = {name: cells.number(df, name) for name in df.columns if name in fill_values}
+    filled = {name: fill(sql, fill_values[name]) for name, sql in numbers.items()}
+    gaps = [f"int({sql} IS NULL)" for name, sql in numbers.items() if fill_values[name] is not None]
     return with_expressions(df, filled | ({count_col: f"int({sum_of(gaps)})"} if count_col else {}))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homeworth.features.categories import category_counts, dominant_values
 from homeworth.features.config import FeatureConfig, Ranks
 from homeworth.features.derived import AGE_COLUMNS, INDICATORS, age_columns, veneer_changes
-from homeworth.features.encoders import Flag, OneHotEncoder, PairEncoder, filled_numbers, impute, ordinal_ranks
+from homeworth.features.encoders import Flag, OneHotEncoder, PairEncoder, fill, impute, ordinal_ranks
 from homeworth.functions import cells
 from homeworth.functions.sql import quoted
 from homeworth.operators.quantiles import fit_medians
@@ -127,7 +127,8 @@ class FeatureParameters:
         0 if numeric or ordinal, null if text, and raises no flag.
         """
         present = set(df.columns)
-        encoded = self._encode(with_numbers(df, [name for name in (*self.medians, self.target_col) if name in present]))
+        typed = with_numbers(df, [name for name in self.medians if name in present and not cells.is_numeric(df, name)])
+        encoded = with_expressions(typed, self._encodings(typed))
         plain = {
             name: quoted(name) if name in encoded.columns else self._absent_value(name) for name in self.plain_columns
         }
@@ -136,16 +137,16 @@ class FeatureParameters:
         named = (f"{sql} AS {quoted(name)}" for name, sql in features.items())
         return encoded.selectExpr(*map(quoted, keep), *id_col, *named, *target_col)
 
-    def _encode(self, typed: DataFrame) -> DataFrame:
-        """Give the plain columns their final values, and the sources of flags the numbers of their flags."""
-        changes = veneer_changes(typed) | age_columns(typed)
-        derived = with_expressions(typed, changes)
-        filled = filled_numbers(derived, self.medians)
-        texts = {name: quoted(name) if name in changes else cells.text(derived, name) for name in typed.columns}
+    def _encodings(self, df: DataFrame) -> dict[str, str]:
+        """SQL for the final values of the target and the plain columns, and for the flag number of each category."""
+        derived = veneer_changes(df) | age_columns(df)
+        numbers = {name: cells.number(df, name) for name in df.columns} | derived
+        filled = {name: fill(sql, self.medians[name]) for name, sql in numbers.items() if name in self.medians}
+        texts = {name: cells.text(df, name) for name in df.columns} | derived
         texts |= {name: cells.spell_number(sql) for name, sql in filled.items()}
-        as_text = {name: texts[name] for name in self.plain_columns if name in texts}
-        numbers = filled | ordinal_ranks(derived, self.ranks) | self.pairs.choose(texts) | self.one_hot.choose(texts)
-        return with_expressions(derived, as_text | numbers)
+        target = {name: sql for name, sql in numbers.items() if name == self.target_col}
+        plain = {name: texts[name] for name in self.plain_columns if name in texts} | filled
+        return target | plain | ordinal_ranks(df, self.ranks) | self.pairs.choose(texts) | self.one_hot.choose(texts)
 
     def _absent_value(self, name: str) -> str:
         if name in self.medians:

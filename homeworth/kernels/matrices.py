@@ -13,20 +13,20 @@ def to_matrix(rows: pa.Array, width: int) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
 
 
-def standard_scores(rows: pa.Array, scales: np.ndarray) -> np.ndarray:
-    """Fill, centre and scale rows by a (fill, mean, deviation) per column. A column that doesn't vary becomes 0."""
-    fill, mean, deviation = scales.T
-    matrix = to_matrix(rows, len(scales))
-    return (np.where(np.isnan(matrix), fill, matrix) - mean) / np.where(deviation > 0, deviation, np.inf)
+def offsets_from(rows: pa.Array, centres: np.ndarray) -> np.ndarray:
+    """Each value minus its column's centre. A gap gives 0, as if it were filled with the centre."""
+    offsets = to_matrix(rows, len(centres)) - centres
+    offsets[np.isnan(offsets)] = 0
+    return offsets
 
 
-def cross_products(batches: Iterable[pa.RecordBatch], scales: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A partition's sums of products of every two columns' standard scores, one output row per matrix row."""
-    total = np.zeros((len(scales), len(scales)))
+def cross_products(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A partition's sums of products of ``offsets_from`` and a last column of ones, one output row per matrix row."""
+    total = np.zeros((len(centres) + 1, len(centres) + 1))
     for batch in batches:
-        scores = standard_scores(batch.column(0), scales)
-        total += scores.T @ scores
-    yield pa.record_batch({"i": pa.array(range(len(scales)), pa.int32()), "products": list(total)})
+        terms = np.column_stack([offsets_from(batch.column(0), centres), np.ones(len(batch))])
+        total += terms.T @ terms
+    yield pa.record_batch({"i": pa.array(range(len(total)), pa.int32()), "products": list(total)})
 
 
 def _grid_rank(values: np.ndarray, grid: np.ndarray) -> np.ndarray:

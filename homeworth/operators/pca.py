@@ -1,15 +1,14 @@
 """Standard scores, the correlation matrix and principal components.
 
-The rows are only ever summed. What comes back is one number per column or pair of columns.
+The rows are only ever summed. What comes back is one number per pair of columns.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,93 +18,89 @@ from pyspark.sql import functions as F
 from homeworth.functions import cells
 from homeworth.functions.sql import array_of, literal, quoted
 from homeworth.functions.statistics import NEGLIGIBLE, without_noise
-from homeworth.kernels.matrices import cross_products, standard_scores
+from homeworth.kernels.matrices import cross_products, offsets_from
 from homeworth.operators.quantiles import fit_medians
-from homeworth.operators.reshape import melt_numbers, with_expressions
+from homeworth.operators.reshape import local_table, with_expressions
 
 MAX_FEATURES = 4096
 
 
-class Scale(NamedTuple):
-    """One column's fill value, and its mean and population standard deviation once filled."""
+def _number_array(df: DataFrame, columns: Sequence[str]) -> Column:
+    return F.expr(array_of(cells.number(df, name) for name in columns)).cast("array<double>")
 
-    fill: float = 0.0
-    mean: float = 0.0
-    deviation: float = 0.0
+
+def _mean_products(df: DataFrame, columns: Sequence[str], medians: np.ndarray) -> np.ndarray:
+    """The mean products of the columns' offsets from their medians and, in the last row, the mean offsets."""
+    products = (
+        df.select(_number_array(df, columns).alias("numbers"))
+        .mapInArrow(partial(cross_products, centres=medians), "i int, products array<double>")
+        .select("i", F.posexplode("products").alias("j", "product"))
+        .groupBy("i", "j")
+        .agg(F.sum("product"))
+        .toArrow()
+    )
+    i, j, sums = (column.to_numpy() for column in products.columns)
+    matrix = np.zeros((len(columns) + 1, len(columns) + 1))
+    matrix[i, j] = sums
+    return matrix[:, :-1] / max(matrix[-1, -1], 1)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Standardizer:
-    """Fills gaps with the median and scales to mean 0 and variance 1. A column without numbers has no scale."""
+    """The medians of the columns that hold any number, in name order, and their moments once gaps are filled."""
 
-    n_rows: int
-    scales: dict[str, Scale]
+    features: tuple[str, ...]
+    medians: np.ndarray
+    means: np.ndarray
+    covariance: np.ndarray
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Standardizer:
-        """One scan gives every column's moments. Only columns with gaps need a median; the others keep their mean."""
-        statistics = (F.expr(f"{name}(value)") for name in ("count", "avg", "var_pop", "min", "max"))
-        summary = melt_numbers(df, columns).groupBy("column_name").agg(F.count("*"), *statistics).collect()
-        medians = fit_medians(df, sorted(name for name, rows, present, *_ in summary if 0 < present < rows))
-        n_rows, scales = 0, {}
-        for name, n_rows, present, mean, variance, lowest, highest in summary:
-            if present and lowest == highest:
-                scales[name] = Scale(lowest, lowest, 0.0)
-            elif present:
-                fill, gaps = medians.get(name, mean), 1 - present / n_rows
-                filled_variance = (1 - gaps) * (variance + gaps * (fill - mean) * (fill - mean))
-                scales[name] = Scale(fill, mean + gaps * (fill - mean), math.sqrt(filled_variance))
-        return cls(n_rows, scales)
-
-    def varies(self, name: str) -> bool:
-        return self.scales.get(name, Scale()).deviation > 0
-
-    def scale_matrix(self, columns: Sequence[str]) -> np.ndarray:
-        return np.array([self.scales.get(name, Scale()) for name in columns])
+        """Find the medians, then take all moments around them in one more scan.
+
+        A median is within one standard deviation of the mean, so these sums lose no precision, and those of a constant
+        column are exactly 0.
+        """
+        if len(columns) > MAX_FEATURES:
+            raise ValueError(f"a covariance matrix takes at most {MAX_FEATURES} columns, not {len(columns)}")
+        found = {name: median for name, median in fit_medians(df, sorted(columns)).items() if median is not None}
+        features, medians = tuple(found), np.array(list(found.values()))
+        moments = _mean_products(df, features, medians)
+        products, offsets = moments[:-1], moments[-1]
+        return cls(features, medians, medians + offsets, products - np.outer(offsets, offsets))
+
+    @property
+    def factors(self) -> np.ndarray:
+        """One over each feature's population standard deviation; 0 for a constant feature."""
+        deviations = np.sqrt(self.covariance.diagonal())
+        return 1 / np.where(deviations > 0, deviations, np.inf)
+
+    @property
+    def correlations(self) -> np.ndarray:
+        return np.clip(self.covariance * np.outer(self.factors, self.factors), -1, 1)
 
     def transform(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Replace ``columns`` by their standard scores: 0 if constant, null if the column had no numbers."""
-        scores = {name: "0D" if name in self.scales else "double(NULL)" for name in columns}
-        for name in filter(self.varies, columns):
-            fill, mean, deviation = map(literal, self.scales[name])
-            scores[name] = f"(coalesce({cells.number(df, name)}, {fill}) - {mean}) * (1 / {deviation})"
+        """Replace ``columns`` by their filled standard scores: 0 if constant, null if the column had no numbers."""
+        fitted = {
+            name: f"(coalesce({cells.number(df, name)}, {literal(median)}) - {literal(mean)}) * {literal(factor)}"
+            for name, median, mean, factor in zip(self.features, self.medians, self.means, self.factors)
+        }
+        scores = {name: fitted.get(name, "double(NULL)") for name in columns}
         denoised = {name: f"if(abs({quoted(name)}) < {literal(NEGLIGIBLE)}, 0D, {quoted(name)})" for name in columns}
         return with_expressions(with_expressions(df, scores), denoised)
 
 
-def _number_array(df: DataFrame, columns: Sequence[str]) -> Column:
-    return F.expr(array_of(cells.number(df, name) for name in columns))
-
-
-def _mean_products(df: DataFrame, standardizer: Standardizer, columns: Sequence[str]) -> DataFrame:
-    """Rows (i, j, r): the mean product of two columns' standard scores, summed per task and merged by a shuffle."""
-    if len(columns) > MAX_FEATURES:
-        raise ValueError(f"a correlation matrix takes at most {MAX_FEATURES} columns, not {len(columns)}")
-    return (
-        df.select(_number_array(df, columns).alias("numbers"))
-        .mapInArrow(partial(cross_products, scales=standardizer.scale_matrix(columns)), "i int, products array<double>")
-        .select("i", F.posexplode("products").alias("j", "product"))
-        .groupBy("i", "j")
-        .agg(F.try_divide(F.sum("product"), F.lit(standardizer.n_rows)).alias("r"))
-    )
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows (column_a, column_b, r) for every two median-filled columns; r is null if either doesn't vary."""
-    names = sorted(columns)
-    standardizer = Standardizer.fit(df, names)
-    listed = array_of(map(literal, names))
-    varies = array_of(str(standardizer.varies(name)) for name in names)
-    r = without_noise(F.expr("greatest(-1D, least(1D, r))"))
-    return (
-        _mean_products(df, standardizer, names)
-        .where("i < j")
-        .select(
-            F.expr(f"{listed}[i] AS column_a"),
-            F.expr(f"{listed}[j] AS column_b"),
-            F.when(F.expr(f"{varies}[i] AND {varies}[j]"), r).alias("r"),
-        )
-    )
+    standardizer = Standardizer.fit(df, columns)
+    matrix = standardizer.correlations
+    varying = {standardizer.features[place]: place for place in np.flatnonzero(standardizer.factors)}
+    rows = [
+        (a, b, matrix[varying[a], varying[b]] if a in varying and b in varying else None)
+        for a, b in combinations(sorted(columns), 2)
+    ]
+    table = local_table(df.sparkSession, "column_a string, column_b string, r double", rows)
+    return table.withColumn("r", without_noise(F.col("r")))
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,7 +111,6 @@ class PrincipalComponents:
     """
 
     standardizer: Standardizer
-    features: tuple[str, ...]
     axes: np.ndarray
     variance_shares: tuple[float, ...]
 
@@ -124,20 +118,16 @@ class PrincipalComponents:
     def fit(cls, df: DataFrame, columns: Sequence[str], components: int = 3) -> PrincipalComponents:
         """Columns without any number are left out. Each axis is signed so that its largest loading is positive."""
         standardizer = Standardizer.fit(df, columns)
-        features = tuple(sorted(standardizer.scales))
-        if len(features) < 2:
-            raise ValueError(f"principal components need at least two numeric features, not {len(features)}")
-        products = _mean_products(df, standardizer, features).toArrow()
-        matrix = np.zeros((len(features), len(features)))
-        matrix[products["i"].to_numpy(), products["j"].to_numpy()] = products["r"].to_numpy()
-
+        matrix = standardizer.correlations
+        if len(matrix) < 2:
+            raise ValueError(f"principal components need at least two numeric features, not {len(matrix)}")
         variances, vectors = np.linalg.eigh(matrix)
-        axes, shares = np.zeros((components, len(features))), [0.0] * components
+        axes, shares = np.zeros((components, len(matrix))), [0.0] * components
         for place, variance, axis in zip(range(components), variances[::-1], vectors.T[::-1]):
             leading = np.argmax(np.abs(axis) >= np.abs(axis).max() - NEGLIGIBLE)
             axes[place] = axis * np.sign(axis[leading])
             shares[place] = float(variance / matrix.trace()) if variance > NEGLIGIBLE else 0.0
-        return cls(standardizer, features, np.where(np.abs(axes) < NEGLIGIBLE, 0.0, axes), tuple(shares))
+        return cls(standardizer, np.where(np.abs(axes) < NEGLIGIBLE, 0.0, axes), tuple(shares))
 
     @property
     def score_columns(self) -> list[str]:
@@ -145,25 +135,24 @@ class PrincipalComponents:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add pc1, pc2, ...: each row's projections on the axes."""
-        scales = self.standardizer.scale_matrix(self.features)
-        existing_axes = self.axes.T * (np.array(self.variance_shares) > 0)
+        fitted = self.standardizer
+        weights = (self.axes * fitted.factors).T * (np.array(self.variance_shares) > 0)
+        medians, mean_offsets = fitted.medians, fitted.means - fitted.medians
 
         @F.arrow_udf("array<double>")
         def project(rows: pa.Array) -> pa.Array:
-            scores = standard_scores(rows, scales) @ existing_axes
+            scores = offsets_from(rows, medians) @ weights - mean_offsets @ weights
             return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1]).cast(pa.list_(pa.float64()))
 
-        projected = df.withColumn("_scores", project(_number_array(df, self.features)))
+        projected = df.withColumn("_scores", project(_number_array(df, fitted.features)))
         columns = {name: f"_scores[{place}]" for place, name in enumerate(self.score_columns)}
         return with_expressions(projected, columns, drop=["_scores"])
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """Rows (component, column_name, loading, variance_share)."""
-        components, width = self.axes.shape
-        table = {
-            "component": np.repeat(np.arange(1, components + 1, dtype=np.int32), width),
-            "column_name": list(self.features) * components,
-            "loading": self.axes.ravel(),
-            "variance_share": np.repeat(self.variance_shares, width),
-        }
-        return spark.createDataFrame(pa.table(table))
+        rows = [
+            (number, name, loading, share)
+            for number, (axis, share) in enumerate(zip(self.axes, self.variance_shares), start=1)
+            for name, loading in zip(self.standardizer.features, axis)
+        ]
+        return local_table(spark, "component int, column_name string, loading double, variance_share double", rows)

@@ -18,6 +18,7 @@ def test_every_statement_belongs_to_a_query():
     assert QUERIES.keys() == statements().keys()
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", QUERIES)
 def test_ordinary_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
