@@ -101,7 +101,7 @@ class FeatureConfig:
         columns = [name for name in train.columns if name not in (self.id_col, self.target_col)]
         pairs = {prefix: pair for prefix, pair in self.pairs.items() if set(pair) <= set(columns)}
         paired = [name for pair in pairs.values() for name in pair]
-        stored_as_number = (name for name in columns if cells.is_numeric(train, name))
+        stored_as_number, _ = cells.split_by_type(train, columns)
         numbers = {*stored_as_number, *self.numeric_columns} - {*self.ordinal_ranks, *paired}
         return ColumnRoles(
             all=columns,

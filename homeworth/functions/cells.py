@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType, NumericType
 
@@ -63,6 +65,11 @@ def is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (NumericType, BooleanType))
 
 
+def split_by_type(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Those of ``columns`` that are stored as numbers, and the others."""
+    return [name for name in columns if is_numeric(df, name)], [name for name in columns if not is_numeric(df, name)]
+
+
 def number(df: DataFrame, name: str) -> str:
     """A column of any type as a finite double, null where the cell is missing or is no number."""
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):

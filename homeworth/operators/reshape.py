@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from homeworth.functions import cells
 from homeworth.functions.sql import array_of, is_one_of, literal, quoted
+from homeworth.session import run_together
 
 
 def with_expressions(df: DataFrame, expressions: Mapping[str, str], drop: Sequence[str] = ()) -> DataFrame:
@@ -77,9 +78,21 @@ def melt(df: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) ->
 
 def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``melt`` of columns read as numbers. Text is parsed in the long form, by one expression for all its columns."""
-    numbers = melt(df, {name: cells.number(df, name) for name in columns if cells.is_numeric(df, name)}, keep)
-    texts = {name: cells.spelled(df, name) for name in columns if not cells.is_numeric(df, name)}
-    return numbers.unionByName(with_numbers(melt(df, texts, keep), ["value"])) if texts else numbers
+    numeric, textual = cells.split_by_type(df, columns)
+    numbers = melt(df, {name: cells.number(df, name) for name in numeric}, keep)
+    if not textual:
+        return numbers
+    parsed = with_numbers(melt(df, {name: cells.spelled(df, name) for name in textual}, keep), ["value"])
+    return numbers.unionByName(parsed) if numeric else parsed
+
+
+def count_numbers(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, int]]:
+    """The number of rows, and for each column the number of cells that hold a number."""
+    numeric, textual = cells.split_by_type(df, columns)
+    stored = df.selectExpr("count(*)", *(f"count({cells.cleaned(df, name)})" for name in numeric))
+    parsed = melt_numbers(df, textual).where("value IS NOT NULL").groupBy("column_name").count()
+    (n_rows, *counts), in_text = run_together(df.sparkSession, [stored.first, parsed.collect if textual else list])
+    return n_rows, dict.fromkeys(columns, 0) | dict(zip(numeric, counts)) | dict(in_text)
 
 
 def value_counts(df: DataFrame, values: Mapping[str, str], group_by: Sequence[str] = ()) -> DataFrame:
