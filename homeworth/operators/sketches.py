@@ -6,8 +6,7 @@ Sketches are merged in two steps, so that no single task has to merge one from e
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,45 +17,29 @@ from homeworth.functions.sql import array_of, literal
 from homeworth.functions.statistics import correlation_from_moments
 from homeworth.kernels.matrices import grid_rank_sums
 from homeworth.operators.profile import MAX_CODE_VALUES, looks_numeric
-from homeworth.operators.reshape import for_every_column, name_at_position, text_counts
+from homeworth.operators.reshape import for_every_column, melt, name_at_position, text_counts
 from homeworth.sources.storage import checkpoint
 
 # A KLL sketch of this size misplaces a quantile by under 0.04% of the rows, at 99% confidence.
 _KLL_SIZE = 8192
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
 _HLL_BITS = 14
-_MERGE_GROUPS = 512
+_MERGE_GROUP = "spark_partition_id() % 512 AS merge_group"
+# Spark sorts a task's rows once it holds sketches for 128 groups.
+_SKETCHED_COLUMNS_PER_SCAN = 120
 _RANK_GRID_POINTS = 2048
 
 
-class _Aggregate(NamedTuple):
-    """SQL templates for an aggregate over rows, and for merging its partial results."""
-
-    partial: str
-    merge: str
-
-
-_COUNT = _Aggregate("count({})", "coalesce(sum({}), 0)")
-_QUANTILE_SKETCH = _Aggregate(f"kll_sketch_agg_double({{}}, {_KLL_SIZE})", "kll_merge_agg_double({})")
-_DISTINCT_ESTIMATE = _Aggregate(f"hll_sketch_agg({{}}, {_HLL_BITS})", "hll_sketch_estimate(hll_union_agg({}))")
-
-
-def _aggregate_in_two_steps(df: DataFrame, **fields: tuple[_Aggregate, Sequence[str]]) -> DataFrame:
-    """One row with an array per field, holding the field's aggregate of each of its SQL expressions."""
-    inputs, partials, merged = [f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"], [], []
-    for field, (aggregate, values) in fields.items():
-        names = [f"{field}_{place}" for place in range(len(values))]
-        inputs += [f"{sql} AS {name}" for sql, name in zip(values, names)]
-        partials += [F.expr(f"{aggregate.partial.format(name)} AS {name}") for name in names]
-        merged.append(f"{array_of(map(aggregate.merge.format, names))} AS {field}")
-    return df.selectExpr(*inputs).groupBy("merge_group").agg(*partials).selectExpr(*merged)
-
-
 def _sketch_quantiles(df: DataFrame, values: Sequence[str], ranks: Sequence[float]) -> DataFrame:
     """Rows (position, n_present, quantiles), one per SQL expression in ``values``. A sketch counts exactly."""
+    names = [f"value_{place}" for place in range(len(values))]
+    merged = array_of(f"kll_merge_agg_double({name})" for name in names)
     estimates = f"kll_sketch_get_quantile_double(sketch, {array_of(map(literal, ranks))})"
     return (
-        _aggregate_in_two_steps(df, sketches=(_QUANTILE_SKETCH, values))
+        df.selectExpr(_MERGE_GROUP, *(f"{sql} AS {name}" for sql, name in zip(values, names)))
+        .groupBy("merge_group")
+        .agg(*(F.expr(f"kll_sketch_agg_double({name}, {_KLL_SIZE}) AS {name}") for name in names))
+        .selectExpr(f"{merged} AS sketches")
         .selectExpr("posexplode_outer(sketches) AS (position, sketch)")
         .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_present")
         .selectExpr("position", "n_present", f"if(n_present > 0, {estimates}, NULL) AS quantiles")
@@ -115,24 +98,45 @@ def estimate_spearman(df: DataFrame, columns: Sequence[str], target: str) -> Dat
     return for_every_column(summary, columns, ["n"])
 
 
+def _partial_distinct_sketches(df: DataFrame, columns: Sequence[str], numeric: bool) -> DataFrame:
+    """Counts and a sketch of the distinct values per merge group and column, for columns of one kind."""
+    if numeric:
+        hashes = {name: f"nullif(xxhash64({cells.cleaned(df, name)}), xxhash64(NULL))" for name in columns}
+        values, present, number = melt(df, hashes), "value", "value"
+    else:
+        values = melt(df, {name: cells.spelled(df, name) for name in columns})
+        present, number = cells.present_text("value"), cells.parse_number("value")
+    return (
+        values.selectExpr(_MERGE_GROUP, "column_name", f"{present} AS present", f"{number} AS number")
+        .selectExpr("*", "if(present IS NULL, NULL, xxhash64(present)) AS hash")
+        .groupBy("merge_group", "column_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("hash").alias("n_present"),
+            F.count("number").alias("n_numbers"),
+            F.hll_sketch_agg("hash", _HLL_BITS).alias("sketch"),
+        )
+    )
+
+
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
     """Rows (column_name, n_present, distinct_estimate, numeric_like) for all columns.
 
     numeric_like is exact: the few columns whose estimate is near the limit for a code are counted in a second scan.
     """
-    hashes = [f"nullif(xxhash64({cells.cleaned(df, name)}), xxhash64(NULL))" for name in df.columns]
-    sketched = _aggregate_in_two_steps(
-        df,
-        n_rows=(_COUNT, ["1"]),
-        n_present=(_COUNT, hashes),
-        n_numbers=(_COUNT, [cells.number(df, name) for name in df.columns]),
-        estimate=(_DISTINCT_ESTIMATE, hashes),
-    )
-    estimates = checkpoint(
-        sketched.selectExpr("*", f"{array_of(map(literal, df.columns))} AS column_name").selectExpr(
-            "n_rows[0] AS n_rows", "inline(arrays_zip(column_name, n_present, n_numbers, estimate))"
-        )
+    partials = [
+        _partial_distinct_sketches(df, columns[start : start + _SKETCHED_COLUMNS_PER_SCAN], numeric)
+        for columns, numeric in zip(cells.split_by_type(df, df.columns), (True, False))
+        for start in range(0, len(columns), _SKETCHED_COLUMNS_PER_SCAN)
+    ]
+    counters = ("n_rows", "n_present", "n_numbers")
+    merged = (
+        reduce(DataFrame.unionByName, partials)
+        .groupBy("column_name")
+        .agg(*(F.sum(name).alias(name) for name in counters), F.hll_union_agg("sketch").alias("sketch"))
+        .select("column_name", *counters, F.hll_sketch_estimate("sketch").alias("estimate"))
     )
+    estimates = checkpoint(for_every_column(merged, df.columns, [*counters, "estimate"]))
     doubtful = estimates.where(f"n_numbers > 0 AND estimate <= {2 * MAX_CODE_VALUES}").collect()
     counted = text_counts(df, [row.column_name for row in doubtful])
     exact = counted.groupBy("column_name").agg(F.count("value").alias("n_distinct"))
