@@ -29,6 +29,17 @@ def cross_products(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> It
     yield pa.record_batch({"i": pa.array(range(len(total)), pa.int32()), "products": list(total)})
 
 
+def flag_sums(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For rows (y, 0/1 flags): per flag its number of ones and the sum of y over them, and the sum of all y squared."""
+    sums, squares = np.zeros((2, width)), 0.0
+    for batch in batches:
+        y = batch.column(0).to_numpy()
+        sums += np.array([np.ones(len(y)), y]) @ to_matrix(batch.column(1), width)
+        squares += y @ y
+    columns = [np.arange(width, dtype=np.int32), *sums, np.full(width, squares)]
+    yield pa.record_batch(columns, ["position", "ones", "y_sum", "yy_sum"])
+
+
 def _grid_rank(values: np.ndarray, grid: np.ndarray) -> np.ndarray:
     """The number of grid points below each value minus the number above it."""
     points, repeats = np.unique(grid, return_counts=True)

@@ -1,55 +1,50 @@
 """Exact ranks without ever sorting a whole column in one task.
 
 Ranking starts from value counts, so ties have collapsed already. The distinct values are cut into ranges, one per
-task. A window inside a range, plus the total of the ranges before it, gives a value's place in the whole.
+task. A running sum inside a range, plus the total of the ranges before it, gives a value's place in the whole.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from homeworth.functions import cells
 from homeworth.functions.sql import quoted
-from homeworth.operators.joins import join_lookup, shuffled
+from homeworth.kernels.ranges import add_running_sums, edge_sums
+from homeworth.operators.joins import join_lookup
 from homeworth.operators.reshape import number_counts
 from homeworth.sources.storage import checkpoint
 
 
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(map(quoted, names))
-
-
-def _sum_before(weight: str, partition_by: Sequence[str], order_by: Sequence[str]) -> str:
-    window = f"PARTITION BY {_listed(partition_by)} ORDER BY {_listed(order_by)} ROWS UNBOUNDED PRECEDING"
-    return f"(sum({weight}) OVER ({window}) - {weight})"
-
-
 def running_totals(
     entries: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weights: Sequence[str] = ("n",)
 ) -> DataFrame:
     """Add ``<weight>_before``, the sum over the group's earlier entries, and ``<weight>_total`` for each weight.
 
-    There must be at least one grouping column, without nulls, and ``order_by`` must be unique within a group. Range
-    bounds are sampled anew for every execution, so the checkpoint is what keeps entries and offsets consistent.
+    There must be at least one grouping column, without nulls. Weights are bigint or double and not null; entries that
+    tie in ``order_by`` come in any order. The entries are shuffled once, and two rows of sums per range are collected.
+    Range bounds are sampled anew for every execution, so the checkpoint is what keeps entries and offsets consistent.
     """
-    ranged = checkpoint(entries.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()))
-    in_range = [*group_by, "_range"]
-    sums = ranged.groupBy(*in_range).agg(*(F.expr(f"sum({weight}) AS {weight}") for weight in weights))
-    offsets = sums.selectExpr(
-        *map(quoted, in_range),
-        *(f"{_sum_before(weight, group_by, ['_range'])} AS {weight}_offset" for weight in weights),
-        *(f"sum({weight}) OVER (PARTITION BY {_listed(group_by)}) AS {weight}_total" for weight in weights),
-    )
-    sums_within = (f"{_sum_before(weight, in_range, order_by)} AS {weight}_within" for weight in weights)
-    within = ranged.selectExpr("*", *sums_within)
-    return within.join(shuffled(offsets), in_range).selectExpr(
-        *map(quoted, entries.columns),
-        *(f"{weight}_offset + {weight}_within AS {weight}_before" for weight in weights),
-        *(f"{weight}_total" for weight in weights),
-    )
+    groups, keys = [quoted(name) for name in group_by], [quoted(name) for name in (*group_by, *order_by)]
+    in_order = entries.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged = checkpoint(in_order.withColumn("_range", F.spark_partition_id()))
+    narrow = ranged.select("_range", *groups, *weights)
+    sums = narrow.mapInArrow(partial(edge_sums, group_by=group_by, weights=weights), narrow.schema).collect()
+    totals, edges = defaultdict(Counter), defaultdict(list)
+    for row in sorted(sums, key=lambda row: row["_range"]):
+        total = totals[tuple(row[name] for name in group_by)]
+        edges[row["_range"]].append((total.copy(), total))
+        total.update({name: row[name] for name in weights})
+
+    added = [StructField(f"{w}_{part}", entries.schema[w].dataType) for w in weights for part in ("before", "total")]
+    running = partial(add_running_sums, group_by=group_by, weights=weights, edges=edges)
+    return ranged.mapInArrow(running, StructType([*ranged.schema, *added])).drop("_range")
 
 
 def with_average_ranks(df: DataFrame, rank_names: dict[str, str]) -> DataFrame:
