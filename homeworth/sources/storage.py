@@ -47,6 +47,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The bytes in each folder directly inside ``parent``, by name; none if it doesn't exist."""
+    file_system, location = _locate(spark, parent)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    folders = (entry.getPath() for entry in entries if entry.isDirectory())
+    return {folder.getName(): file_system.getContentSummary(folder).getLength() for folder in folders}
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file; fails if it exists."""
     file_system, location = _locate(spark, path)

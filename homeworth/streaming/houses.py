@@ -29,9 +29,11 @@ class FeatureUpsert(StreamJob):
     """Keep each house's prepared features at its latest version, and set messages without an id aside.
 
     The stored row carries its version, so a late or repeated message loses the merge. The stream needs no state.
+    Messages are set aside whole by a query of their own, so that the other reads only the columns that it prepares.
     """
 
     parameters: FeatureParameters
+    n_buckets: int = UpsertTable.n_buckets
 
     def result(self) -> DataFrame:
         return self._features.read()
@@ -41,19 +43,25 @@ class FeatureUpsert(StreamJob):
 
     @property
     def _features(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.table_path, [ID], _latest_version)
+        return UpsertTable(self.spark, self.table_path, [ID], _latest_version, self.n_buckets)
 
     @property
     def _quarantine(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/quarantine", ["message_id"], lambda copies: copies.distinct())
+        return UpsertTable(self.spark, f"{self.folder}/quarantine", ["message_id"], DataFrame.distinct, n_buckets=1)
+
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        without_id = stream.where(F.col(ID).isNull()).writeStream.foreachBatch(self._set_aside)
+        return super()._writers(stream) | {"quarantine-progress": without_id}
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._merge)
+        houses = self.parameters.needed_part(stream, keep=_VERSION).where(F.col(ID).isNotNull())
+        return houses.writeStream.foreachBatch(self._merge)
+
+    def _set_aside(self, messages: DataFrame, batch_id: int) -> None:
+        self._quarantine.merge(messages.distinct(), batch_id)
 
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
-        self._quarantine.merge(messages.where(F.col(ID).isNull()).distinct(), batch_id)
-        latest = _latest_version(messages.where(F.col(ID).isNotNull()))
-        self._features.merge(self.parameters.transform(latest, keep=_VERSION), batch_id)
+        self._features.merge(self.parameters.transform(_latest_version(messages), keep=_VERSION), batch_id)
 
 
 @dataclass(frozen=True)
@@ -92,7 +100,7 @@ class LevelDrift(StreamJob):
 
     @property
     def _counts(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.table_path, _DRIFT_KEYS, _add_counts)
+        return UpsertTable(self.spark, self.table_path, _DRIFT_KEYS, _add_counts, n_buckets=1)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         event_day = F.to_date(F.coalesce("updated_at", "received_at")).alias("event_day")

@@ -25,17 +25,30 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
 
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's queries, by the name of the folder that holds each one's progress."""
+        return {"progress": self._writer(stream)}
+
     @property
     def table_path(self) -> str:
         return f"{self.folder}/table"
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every ``interval``, such as '1 minute'; without one, stop once all present input is done."""
         apply_defaults(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        return [
+            writer.option("checkpointLocation", f"{self.folder}/{name}").trigger(**trigger).start()
+            for name, writer in self._writers(stream).items()
+        ]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all present input and return the result."""
-        self.start(stream).awaitTermination()
+        queries = self.start(stream)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()

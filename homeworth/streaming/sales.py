@@ -29,7 +29,7 @@ class RunningCorrelation(StreamJob):
     @property
     def _fits(self) -> UpsertTable:
         most_sales = partial(latest_per_key, keys=["column_name"], order_by=["n"])
-        return UpsertTable(self.spark, self.table_path, ["column_name"], most_sales)
+        return UpsertTable(self.spark, self.table_path, ["column_name"], most_sales, n_buckets=1)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         fits = linear_fits(complete_pairs(stream, self.columns, self.price_col))

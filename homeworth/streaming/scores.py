@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,13 +29,15 @@ class LiveBlend(StreamJob):
 
     weight_b: float = EVEN_WEIGHT
     gate: float = DEFAULT_GATE
+    n_buckets: int = UpsertTable.n_buckets
 
     def result(self) -> DataFrame:
         return self._blends.read().select(ID, "p_a", "p_b", "rel_diff", "gated", "p_blend")
 
     @property
     def _blends(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.table_path, [ID], partial(latest_per_key, keys=[ID], order_by=["batch_id"]))
+        latest = partial(latest_per_key, keys=[ID], order_by=["batch_id"])
+        return UpsertTable(self.spark, self.table_path, [ID], latest, self.n_buckets)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         paired = usable_scores(stream).groupBy(ID).agg(*latest_estimates()).dropna(subset=["p_a", "p_b"])
@@ -53,10 +55,13 @@ _METRIC_KEYS = ("score_day", "model_name")
 class DailyMetrics(StreamJob):
     """Track each model's errors per day against ``sales``, which has each id once with the price paid.
 
-    State remembers the score ids. Each batch stores only its error moments, which merge exactly.
+    State remembers the score ids. Each batch stores only its error moments, which merge exactly. The prices are
+    copied once, at the first start, into hash buckets of about ``sales_per_bucket``; a batch reads only the buckets of
+    its own ids.
     """
 
     sales: DataFrame
+    sales_per_bucket: int = 1_000_000
 
     def result(self) -> DataFrame:
         metrics = metrics_from_moments(self._moments.read(), _METRIC_KEYS)
@@ -65,9 +70,16 @@ class DailyMetrics(StreamJob):
     @property
     def _moments(self) -> UpsertTable:
         combine = partial(merge_error_moments, group_by=_METRIC_KEYS)
-        return UpsertTable(self.spark, self.table_path, _METRIC_KEYS, combine)
+        return UpsertTable(self.spark, self.table_path, _METRIC_KEYS, combine, n_buckets=1)
+
+    @property
+    def _prices(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/prices", [ID], DataFrame.distinct)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if not self._prices.exists():
+            n_buckets = self.sales.count() // self.sales_per_bucket + 1
+            replace(self._prices, n_buckets=n_buckets).merge(self.sales.select(ID, PRICE))
         fresh = stream.dropDuplicates(["score_id"]).withColumn("score_day", F.to_date("scored_at"))
         return fresh.writeStream.foreachBatch(self._merge)
 
@@ -75,7 +87,7 @@ class DailyMetrics(StreamJob):
         scores.persist()
         try:
             scored_houses = broadcast_if_small(scores.select(ID).distinct())
-            prices = self.sales.select(ID, PRICE).join(scored_houses, ID, "left_semi")
+            prices = self._prices.read_buckets_of(scores).join(scored_houses, ID, "left_semi")
             priced = join_lookup(scores, checkpoint(prices), [ID])
             self._moments.merge(error_moments(priced, PRICE, "estimate", _METRIC_KEYS), batch_id)
         finally:
