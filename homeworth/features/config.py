@@ -14,6 +14,7 @@ from homeworth.operators.reshape import collect_at_most
 
 DOMINANT_SHARE = 0.98
 MIN_LEVEL_COUNT = 8
+OTHER = "OTHER"
 
 # Nearly constant, but the few unpaved streets do tell on the price.
 ALWAYS_KEEP = ("street",)
@@ -57,11 +58,14 @@ def standard_ranks() -> Ranks:
     return {name: {code: rank for rank, code in enumerate(scale.split())} for name, scale in _SCALES.items()}
 
 
-def ranks_from_code_book(code_book: DataFrame, columns: Sequence[str] = schema.ORDINAL_COLUMNS) -> Ranks:
+def ranks_from_code_book(
+    code_book: DataFrame, columns: Sequence[str] = schema.ORDINAL_COLUMNS, max_fitted_values: int = MAX_FITTED_VALUES
+) -> Ranks:
     """The rank of each code of ``columns``, from a table (column_name, code, code_rank)."""
     ranked = code_book.where(f"code_rank IS NOT NULL AND {is_one_of('column_name', columns)}")
     ranks: dict[str, dict[str, int]] = {name: {} for name in columns}
-    rows = collect_at_most(ranked.select("column_name", "code_rank", "code"), MAX_FITTED_VALUES, "ranked codes")
+    codes = ranked.select("column_name", "code_rank", "code")
+    rows = collect_at_most(codes, max_fitted_values, "ranked codes; raise max_fitted_values")
     for name, rank, code in sorted(rows):
         ranks[name][code] = rank
     return ranks
@@ -85,6 +89,10 @@ class FeatureConfig:
 
     A column that isn't named is a measure if it is stored as a number. Otherwise it stays text, unless one value
     fills ``dominant_share`` of it.
+
+    Levels with fewer than ``min_level_count`` training rows share a catch-all flag named after ``other_label``. Unless
+    ``keep_unused_other``, that flag is left out where no house of the tables prepared together has it. More than
+    ``max_fitted_values`` kept levels, or labels of pairs, are an error and are never cut.
     """
 
     id_col: str = schema.ID
@@ -96,6 +104,9 @@ class FeatureConfig:
     always_keep: Sequence[str] = ALWAYS_KEEP
     dominant_share: float = DOMINANT_SHARE
     min_level_count: int = MIN_LEVEL_COUNT
+    other_label: str = OTHER
+    keep_unused_other: bool = True
+    max_fitted_values: int = MAX_FITTED_VALUES
 
     def roles(self, train: DataFrame) -> ColumnRoles:
         columns = [name for name in train.columns if name not in (self.id_col, self.target_col)]

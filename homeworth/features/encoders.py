@@ -8,19 +8,18 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from homeworth.features.categories import seen_levels
-from homeworth.features.config import MAX_FITTED_VALUES, MIN_LEVEL_COUNT, Ranks
+from homeworth.features.config import MAX_FITTED_VALUES, MIN_LEVEL_COUNT, OTHER, Ranks
 from homeworth.functions import cells
 from homeworth.functions.sql import array_of, is_one_of, literal, lookup, quoted, sum_of
 from homeworth.functions.tokens import name_token, token
 from homeworth.operators.reshape import collect_at_most, with_expressions
 
-OTHER = "OTHER"
 UNRANKED = -1
 
 
@@ -102,40 +101,54 @@ class FlagEncoder(ABC):
 
 @dataclass(frozen=True)
 class OneHotEncoder(FlagEncoder):
-    """One flag per kept level and a catch-all OTHER. Levels with the same token share their flag.
+    """One flag per kept level, and a catch-all named after the token ``other``. Equal tokens share their flag.
 
-    OTHER always gets a column, so that the schema doesn't depend on the table being encoded. ``unused`` names the
-    flags that no training row has.
+    ``unused`` names the flags that no training row has. The columns in ``without_other`` have no catch-all, so a level
+    that they don't know raises no flag. The schema never depends on the table being encoded.
     """
 
     levels: Mapping[str, tuple[str, ...]]
     unused: frozenset[str] = frozenset()
+    other: str = OTHER
+    without_other: frozenset[str] = frozenset()
 
     @classmethod
-    def fit(cls, counts: DataFrame, columns: Sequence[str], min_count: int = MIN_LEVEL_COUNT) -> OneHotEncoder:
+    def fit(
+        cls,
+        counts: DataFrame,
+        columns: Sequence[str],
+        min_count: int = MIN_LEVEL_COUNT,
+        other_label: str = OTHER,
+        max_fitted_values: int = MAX_FITTED_VALUES,
+    ) -> OneHotEncoder:
         """Fit on ``text_counts``. The rare levels, however many, come back as one row per column."""
         seen = seen_levels(counts.where(is_one_of("column_name", columns)), min_count)
         outcomes = seen.selectExpr("column_name", "if(kept, level_name, NULL)").distinct()
-        rows = collect_at_most(outcomes, MAX_FITTED_VALUES, "frequent levels; raise the minimum level count")
+        rows = collect_at_most(outcomes, max_fitted_values, "kept levels; raise min_level_count or max_fitted_values")
         kept = sorted((name, level) for name, level in rows if level is not None)
         levels = {
             column: tuple(level for name, level in kept if name == column) or (cells.MISSING_LEVEL,)
             for column in columns
         }
-        used = {(name, OTHER if level is None else name_token(level)) for name, level in rows}
-        return cls(levels, frozenset(flag.name for flag in cls(levels).flags if (flag.source, flag.token) not in used))
+        encoder = cls(levels, other=name_token(other_label))
+        used = {(name, encoder.other if level is None else name_token(level)) for name, level in rows}
+        return replace(encoder, unused=frozenset(f.name for f in encoder.flags if (f.source, f.token) not in used))
 
     def without(self, columns: Collection[str]) -> OneHotEncoder:
         levels = {name: levels for name, levels in self.levels.items() if name not in columns}
-        return OneHotEncoder(levels, self.unused - {flag.name for flag in self.flags if flag.source in columns})
+        return replace(self, levels=levels, unused=self.unused - {f.name for f in self.flags if f.source in columns})
+
+    @property
+    def unused_other_flags(self) -> list[Flag]:
+        return [flag for flag in self.flags if flag.token == self.other and flag.name in self.unused]
 
     @cached_property
     def flags(self) -> list[Flag]:
-        return [
-            flag
-            for name, levels in sorted(self.levels.items())
-            for flag in _make_flags(name, f"{name}__", [*map(name_token, levels), OTHER])
-        ]
+        flags = []
+        for name, levels in sorted(self.levels.items()):
+            catch_all = [] if name in self.without_other else [self.other]
+            flags += _make_flags(name, f"{name}__", [*map(name_token, levels), *catch_all])
+        return flags
 
     def choose(self, texts: Mapping[str, str]) -> dict[str, str]:
         numbers = {(flag.source, flag.token): number for number, flag in enumerate(self.flags)}
@@ -143,7 +156,7 @@ class OneHotEncoder(FlagEncoder):
             name: lookup(
                 f"coalesce({texts[name]}, '{cells.MISSING_LEVEL}')",
                 {level: numbers[name, name_token(level)] for level in levels},
-                numbers[name, OTHER],
+                numbers.get((name, self.other), -1),
             )
             for name, levels in self.levels.items()
             if name in texts
@@ -164,13 +177,15 @@ class PairEncoder(FlagEncoder):
     labels: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def fit(cls, counts: DataFrame, pairs: Mapping[str, Sequence[str]]) -> PairEncoder:
+    def fit(
+        cls, counts: DataFrame, pairs: Mapping[str, Sequence[str]], max_fitted_values: int = MAX_FITTED_VALUES
+    ) -> PairEncoder:
         """Fit on ``text_counts``: the labels are the tokens of all non-missing cells, however rare."""
         prefixes = {name: prefix for prefix, pair in pairs.items() for name in pair}
         tokens = counts.where(f"value IS NOT NULL AND {is_one_of('column_name', prefixes)}").selectExpr(
             f"{lookup('column_name', prefixes, '')} AS prefix", f"{token('value')} AS token"
         )
-        rows = sorted(collect_at_most(tokens.distinct(), MAX_FITTED_VALUES, "labels in the paired columns"))
+        rows = sorted(collect_at_most(tokens.distinct(), max_fitted_values, "labels of pairs; raise max_fitted_values"))
         return cls(
             {prefix: tuple(sorted(pair)) for prefix, pair in pairs.items()},
             {prefix: tuple(row.token for row in rows if row.prefix == prefix) for prefix in pairs},

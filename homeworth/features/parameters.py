@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.features.categories import category_counts, dominant_values
-from homeworth.features.config import FeatureConfig, Ranks
+from homeworth.features.config import OTHER, FeatureConfig, Ranks
 from homeworth.features.derived import AGE_COLUMNS, INDICATORS, age_columns, veneer_changes
 from homeworth.features.encoders import Flag, OneHotEncoder, PairEncoder, fill, impute, ordinal_ranks
 from homeworth.functions import cells
@@ -72,8 +72,10 @@ class FeatureParameters:
             train.sparkSession,
             [
                 lambda: dominant_values(counts, unpaired, config.dominant_share, config.always_keep).collect(),
-                lambda: PairEncoder.fit(counts, roles.pairs),
-                lambda: OneHotEncoder.fit(nominal_counts, roles.nominal, config.min_level_count),
+                lambda: PairEncoder.fit(counts, roles.pairs, config.max_fitted_values),
+                lambda: OneHotEncoder.fit(
+                    nominal_counts, roles.nominal, config.min_level_count, config.other_label, config.max_fitted_values
+                ),
             ],
         )
         dropped = sorted(row.column_name for row in verdicts if row.dropped)
@@ -90,6 +92,15 @@ class FeatureParameters:
             one_hot=one_hot.without(dropped),
         )
 
+    def without_unused_other(self, tables: Iterable[DataFrame] = ()) -> FeatureParameters:
+        """Leave out the catch-all flags that neither a training house nor a house of the raw ``tables`` has."""
+        unused = self.one_hot.unused_other_flags
+        for table in tables:
+            raised = self.transform(table).selectExpr("count(*)", *(f"max({quoted(f.column)})" for f in unused)).first()
+            unused = [flag for flag, is_raised in zip(unused, raised[1:]) if not is_raised]
+        sources = self.one_hot.without_other | {flag.source for flag in unused}
+        return replace(self, one_hot=replace(self.one_hot, without_other=sources))
+
     @property
     def flags(self) -> list[Flag]:
         return [*self.pairs.flags, *self.one_hot.flags]
@@ -120,6 +131,10 @@ class FeatureParameters:
         expected, given = set(self.source_columns), set(df.columns) - {self.id_col, self.target_col, *keep}
         return {"absent_columns": sorted(expected - given), "extra_columns": sorted(given - expected)}
 
+    def needed_part(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``df`` without the columns that preparation ignores. Spark cannot prune them from a de-duplication."""
+        return df.drop(*self.column_mismatch(df, keep)["extra_columns"])
+
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Prepare a table or stream: ``keep``, the id, ``feature_columns`` and the target, as far as it has those.
 
@@ -157,6 +172,7 @@ class FeatureParameters:
         """Rows (kind, column_name, item, fill_value, position), one per parameter."""
         lists = {"label": self.pairs.labels, "level": self.one_hot.levels, "pair": self.pairs.pairs}
         names = {"drop": self.dropped, "ordinal": self.ranks, "unused_flag": sorted(self.one_hot.unused)}
+        names |= {"other_label": [self.one_hot.other], "without_other": sorted(self.one_hot.without_other)}
         entries = [_Entry("id", self.id_col), _Entry("target", self.target_col)]
         entries += [_Entry(kind, name) for kind in names for name in names[kind]]
         entries += [_Entry(kind, name, item) for kind in lists for name in lists[kind] for item in lists[kind][name]]
@@ -189,7 +205,12 @@ class FeatureParameters:
             medians={entry.column_name: entry.fill_value for entry in entries["median"]},
             ranks=ranks,
             pairs=PairEncoder(lists("pair", names("pair")), lists("label", names("pair"))),
-            one_hot=OneHotEncoder(lists("level", names("level")), frozenset(names("unused_flag"))),
+            one_hot=OneHotEncoder(
+                levels=lists("level", names("level")),
+                unused=frozenset(names("unused_flag")),
+                other=next(iter(names("other_label")), OTHER),
+                without_other=frozenset(names("without_other")),
+            ),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:

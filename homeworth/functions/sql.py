@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 Scalar = str | int | float | None
 
 _PLAIN_TEXT = re.compile(r"[\w ./#<>&()+-]*", re.ASCII)
+_KEYS_PER_MAP = 16
 
 
 def quoted(name: str) -> str:
@@ -41,11 +43,19 @@ def is_one_of(expression: str, values: Iterable[Scalar]) -> str:
 
 
 def lookup(expression: str, mapping: Mapping[Scalar, Scalar], default: Scalar) -> str:
-    """The value that ``mapping`` gives for ``expression``, or ``default`` for null and unlisted keys."""
+    """The value that ``mapping`` gives for ``expression``, or ``default`` for null and unlisted keys.
+
+    Spark searches a map key by key, so many texts are spread over short maps by their checksums.
+    """
     if not mapping:
         return literal(default)
-    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in mapping.items())
-    return f"coalesce(try_element_at(map({entries}), {expression}), {literal(default)})"
+    n_maps = math.ceil(len(mapping) / _KEYS_PER_MAP) if all(isinstance(key, str) for key in mapping) else 1
+    entries = [[] for _ in range(n_maps)]
+    for key, value in mapping.items():
+        entries[zlib.crc32(str(key).encode()) % n_maps].append(f"{literal(key)}, {literal(value)}")
+    maps = [f"map({', '.join(own)})" for own in entries]
+    searched = maps[0] if n_maps == 1 else f"{array_of(maps)}[int(crc32(binary({expression})) % {n_maps})]"
+    return f"coalesce(try_element_at({searched}, {expression}), {literal(default)})"
 
 
 def sum_of(terms: Sequence[str]) -> str:

@@ -55,14 +55,14 @@ class Standardizer:
     covariance: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Standardizer:
+    def fit(cls, df: DataFrame, columns: Sequence[str], max_features: int = MAX_FEATURES) -> Standardizer:
         """Find the medians, then take all moments around them in one more scan.
 
         A median is within one standard deviation of the mean, so these sums lose no precision, and those of a constant
-        column are exactly 0.
+        column are exactly 0. Every task holds a number per pair of columns, so over ``max_features`` are an error.
         """
-        if len(columns) > MAX_FEATURES:
-            raise ValueError(f"a covariance matrix takes at most {MAX_FEATURES} columns, not {len(columns)}")
+        if len(columns) > max_features:
+            raise ValueError(f"there are {len(columns)} columns; raise max_features from {max_features}")
         found = {name: median for name, median in fit_medians(df, sorted(columns)).items() if median is not None}
         features, medians = tuple(found), np.array(list(found.values()))
         moments = _mean_products(df, features, medians)
@@ -115,9 +115,11 @@ class PrincipalComponents:
     variance_shares: tuple[float, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], components: int = 3) -> PrincipalComponents:
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], components: int = 3, max_features: int = MAX_FEATURES
+    ) -> PrincipalComponents:
         """Columns without any number are left out. Each axis is signed so that its largest loading is positive."""
-        standardizer = Standardizer.fit(df, columns)
+        standardizer = Standardizer.fit(df, columns, max_features)
         matrix = standardizer.correlations
         if len(matrix) < 2:
             raise ValueError(f"principal components need at least two numeric features, not {len(matrix)}")

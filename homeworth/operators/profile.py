@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from homeworth.functions import cells
 from homeworth.functions.tokens import file_token, token
-from homeworth.operators.joins import join_lookup
+from homeworth.operators.joins import broadcast_if_small, join_lookup
 from homeworth.operators.reshape import explode_cells, for_every_column, name_at_position, text_counts, value_counts
 from homeworth.schema import ID
 from homeworth.sources.storage import checkpoint
@@ -45,11 +47,36 @@ def coercion_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """Rows (column_name, n_rows, n_missing, n_distinct, min_value, max_value, mean_value), all exact.
+
+    Whole numbers, other numbers and texts are each counted in their own type. Texts have no minimum, maximum or mean.
+    """
+    numeric, textual = cells.split_by_type(df, df.columns)
+    whole = [name for name in numeric if isinstance(df.schema[name].dataType, IntegralType)]
+
+    def summarise(columns: Sequence[str], number: str) -> DataFrame:
+        counts = value_counts(df, {name: cells.cleaned(df, name) for name in columns})
+        return counts.groupBy("column_name").agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(n) FILTER (WHERE value IS NULL) AS n_missing"),
+            F.expr("count(value) AS n_distinct"),
+            F.expr(f"min({number}) AS min_value"),
+            F.expr(f"max({number}) AS max_value"),
+            F.expr(f"sum({number} * n) / sum(n) FILTER (WHERE value IS NOT NULL) AS mean_value"),
+        )
+
+    fractional = [name for name in numeric if name not in whole]
+    kinds = ((whole, "double(value)"), (fractional, "value"), (textual, "double(NULL)"))
+    summary = reduce(DataFrame.unionByName, (summarise(columns, number) for columns, number in kinds if columns))
+    return for_every_column(summary, df.columns, ["n_rows", "n_missing", "n_distinct"])
+
+
 def unlisted_codes(
     df: DataFrame, code_book: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (), id_col: str = ID
 ) -> DataFrame:
     """Rows (``group_by``, column_name, raw_value, n, first_id) for the values that the code book doesn't list."""
-    listed = code_book.selectExpr("column_name", "code AS raw_value", "true AS listed")
+    listed = broadcast_if_small(code_book.selectExpr("column_name", "code AS raw_value", "true AS listed"))
     return (
         explode_cells(df, [cells.spelled(df, name) for name in columns], [*group_by, id_col])
         .groupBy(*group_by, "position", "value")

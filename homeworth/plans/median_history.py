@@ -17,20 +17,21 @@ from homeworth.sources.tables import write_table
 
 _COUNTS_SCHEMA = "column_name string, value double, n bigint"
 _VERSIONS_SCHEMA = "through_year int, column_name string, n_present bigint, median_value double"
-_MAX_YEARS = 10_000
 
 
 @dataclass(frozen=True)
 class MedianHistory:
     """A folder of steps. Each holds the versions that it added and the value counts of all sales so far.
 
-    Medians cannot be merged, but value counts can, and they are far smaller than the sales.
+    Medians cannot be merged, but value counts can, and they are far smaller than the sales. One step takes at most
+    ``max_years`` different years; more are an error.
     """
 
     spark: SparkSession
     path: str
     columns: Sequence[str] = NUMERIC_COLUMNS
     year_col: str = "yrsold"
+    max_years: int = 10_000
 
     def start(self, sales: DataFrame) -> None:
         """Take in the sales without a year, which belong to every version. Starting again changes nothing."""
@@ -52,7 +53,7 @@ class MedianHistory:
             raise ValueError(f"the history in {self.path} has not been started")
         known = storage.read_json(self.spark, f"{steps[-1]}/years.json")
         dated = sales.withColumn("_year", F.col(self.year_col).cast("int")).where("_year IS NOT NULL")
-        offered = collect_at_most(dated.select("_year").distinct(), _MAX_YEARS, "different years")
+        offered = collect_at_most(dated.select("_year").distinct(), self.max_years, "different years; raise max_years")
         years = sorted({year for (year,) in offered}.difference(known))
         if years and known and years[0] < known[-1]:
             raise ValueError(f"the year {years[0]} comes too late: there already is a version for {known[-1]}")
