@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.features.config import FeatureConfig, ranks_from_code_book
 from homeworth.features.parameters import FeatureParameters
+from homeworth.models.boosting import DEEP, MEDIUM, WEIGHTED, BoostingSettings
 from homeworth.models.lp_tree import TreeSettings
 from homeworth.operators.correlation import METHODS
-from homeworth.plans import analysis, ensembles, ingestion, preparation
+from homeworth.plans import analysis, ensembles, ingestion, preparation, retraining
 from homeworth.plans.reports import Report
 from homeworth.plans.valuation import ValuationChain
+from homeworth.schema import NUMERIC_COLUMNS
 from homeworth.session import build_session
 from homeworth.sources.deliveries import read_lines
-from homeworth.sources.tables import read_table, standard_name
+from homeworth.sources.tables import own_headers, read_table, standard_name
+
+_SPLIT_OPTIONS = ("id_col", "target_col", "test_share", "calibration_share", "seed")
+_TREE_OPTIONS = ("loss_power", "fits", "max_depth", "min_leaf_rows")
+_BOOSTING_OPTIONS = ("max_rounds", "max_thresholds", "lanes", "feature_share")
+_FEATURE_OPTIONS = ("id_col", "target_col", "min_level_count", "other_label", "keep_unused_other", "max_fitted_values")
 
 _OPTIONS = {
     "train": {"required": True, "help": "raw table of sold houses"},
@@ -28,96 +37,139 @@ _OPTIONS = {
     "parameters": {"required": True, "help": "the parameters folder that the prepare job wrote"},
     "prepared_by": {"help": "the parameters folder behind the table, to be saved with the model"},
     "predict": {"help": "prepared table to value; no test fold is then held out"},
+    "pred_out": {"help": "new path for the prediction file"},
     "code_book": {"help": "table of ordinal ranks, instead of the standard scales"},
+    "other_label": {"help": "name of the flag that rare and unseen levels share"},
+    "keep_unused_other": {"action": argparse.BooleanOptionalAction, "help": "write that flag even if no house has it"},
     "file_format": {"choices": ("parquet", "csv")},
     "method": {"choices": METHODS},
     "columns": {"nargs": "+", "type": standard_name, "help": "only these columns, instead of all"},
     **{name: {"type": standard_name} for name in ("id_col", "target_col", "price_col", "label_col")},
-    **{name: {"type": float} for name in ("test_share", "calibration_share", "loss_power")},
-    **{name: {"type": int} for name in ("seed", "fits", "max_depth", "min_leaf_rows")},
+    **{name: {"type": float} for name in ("test_share", "calibration_share", "loss_power", "feature_share")},
+    **{name: {"type": int} for name in ("seed", "fits", "max_depth", "min_leaf_rows", "min_level_count", "lanes")},
+    **{name: {"type": int} for name in ("max_rounds", "max_thresholds", "max_fitted_values", "max_features")},
 }
-_SPLIT_OPTIONS = ("id_col", "target_col", "test_share", "calibration_share", "seed")
-_TREE_OPTIONS = ("loss_power", "fits", "max_depth", "min_leaf_rows")
 
 
-def _config(spark: SparkSession, code_book: str | None) -> FeatureConfig:
-    if code_book is None:
-        return FeatureConfig()
-    return FeatureConfig(ordinal_ranks=ranks_from_code_book(read_table(spark, code_book, as_text=["code"])))
+@dataclass(frozen=True)
+class Inputs:
+    """The session, and how it reads this job's tables."""
+
+    spark: SparkSession
+    multi_line: bool
+
+    def table(self, path: str, as_text: Collection[str] = ()) -> DataFrame:
+        return read_table(self.spark, path, as_text, multi_line=self.multi_line)
+
+    def houses(self, path: str, numeric_columns: Collection[str] = ()) -> DataFrame:
+        return preparation.read_houses(self.spark, path, numeric_columns, self.multi_line)
+
+    def prediction_file(self, path: str | None, spelled_like: str) -> ensembles.PredictionFile:
+        return ensembles.PredictionFile(path, own_headers(self.spark, spelled_like))
 
 
-def ingest(spark: SparkSession, out: str, files: str) -> Report:
+def _take(options: dict, names: Sequence[str]) -> dict:
+    return {name: options.pop(name) for name in names if name in options}
+
+
+def _take_config(inputs: Inputs, options: dict) -> FeatureConfig:
+    config = FeatureConfig(**_take(options, _FEATURE_OPTIONS))
+    if "code_book" not in options:
+        return config
+    code_book = inputs.table(options.pop("code_book"), as_text=["code"])
+    return replace(config, ordinal_ranks=ranks_from_code_book(code_book, max_fitted_values=config.max_fitted_values))
+
+
+def _take_boosting(options: dict, **models: BoostingSettings) -> dict[str, BoostingSettings]:
+    changes = _take(options, _BOOSTING_OPTIONS)
+    return {name: replace(settings, **changes) for name, settings in models.items()}
+
+
+def ingest(inputs: Inputs, out: str, files: str) -> Report:
     """Load delivered CSV files into a typed table, setting bad files and lines aside."""
-    loaded = ingestion.ingest_deliveries(read_lines(spark, files), out)
+    loaded = ingestion.ingest_deliveries(read_lines(inputs.spark, files), out)
     return {"accepted": loaded.accepted.count(), "quarantined": loaded.quarantined.count()}
 
 
-def prepare(spark: SparkSession, out: str, train: str, test: str, code_book: str | None = None, **options) -> Report:
+def prepare(inputs: Inputs, out: str, train: str, test: str, **options) -> Report:
     """Fit the preparation parameters and write two aligned feature tables."""
-    return preparation.prepare_tables(spark, train, test, out, _config(spark, code_book), **options).report
+    options |= {"config": _take_config(inputs, options), "multi_line": inputs.multi_line}
+    return preparation.prepare_tables(inputs.spark, train, test, out, **options).report
 
 
-def apply(spark: SparkSession, out: str, table: str, parameters: str, **options) -> Report:
+def apply(inputs: Inputs, out: str, table: str, parameters: str, **options) -> Report:
     """Prepare further houses with saved parameters."""
-    houses = preparation.read_houses(spark, table)
-    return preparation.prepare_with_saved_parameters(houses, parameters, out, **options).report
+    return preparation.prepare_with_saved_parameters(inputs.houses(table), parameters, out, **options).report
 
 
-def correlate(spark: SparkSession, out: str, table: str, **options) -> Report:
+def correlate(inputs: Inputs, out: str, table: str, **options) -> Report:
     """Rank a table's columns by their correlation with the price."""
-    return {"summary": analysis.write_correlation_report(read_table(spark, table), out, **options).summary_path}
+    return {"summary": analysis.write_correlation_report(inputs.table(table), out, **options).summary_path}
 
 
-def chart(spark: SparkSession, out: str, table: str, **options) -> Report:
+def chart(inputs: Inputs, out: str, table: str, **options) -> Report:
     """Write the data of each column's scatter chart against the price."""
-    layers = analysis.write_chart_data(read_table(spark, table), out, **options)
+    layers = analysis.write_chart_data(inputs.table(table), out, **options)
     return {name: layer.count() for name, layer in layers.items()}
 
 
-def project(spark: SparkSession, out: str, table: str, **options) -> Report:
+def project(inputs: Inputs, out: str, table: str, **options) -> Report:
     """Project a table onto three principal components."""
-    return analysis.write_projection(read_table(spark, table), out, **options).report
+    return analysis.write_projection(inputs.table(table), out, **options).report
 
 
-def stacked(spark: SparkSession, out: str, table: str, predict: str | None = None, **options) -> Report:
+def stacked(inputs: Inputs, out: str, table: str, predict: str | None = None, **options) -> Report:
     """Train two boosted models and their stacker; measure them, or value another table."""
+    options |= _take_boosting(options, weighted=WEIGHTED, plain=DEEP)
     if predict is None:
-        return ensembles.evaluate_stacked_ensemble(read_table(spark, table), out, **options).report
+        if "pred_out" in options:
+            raise ValueError("--pred-out needs --predict")
+        return ensembles.evaluate_stacked_ensemble(inputs.table(table), out, **options).report
     if "test_share" in options:
         raise ValueError("--test-share does not go with --predict, which holds out no test fold")
-    tables = read_table(spark, table), read_table(spark, predict)
-    return ensembles.predict_with_stacked_ensemble(*tables, out, **options).report
+    options["file"] = inputs.prediction_file(options.pop("pred_out", None), table)
+    return ensembles.predict_with_stacked_ensemble(inputs.table(table), inputs.table(predict), out, **options).report
 
 
-def gated(spark: SparkSession, out: str, table: str, prepared_by: str | None = None, **options) -> Report:
+def gated(inputs: Inputs, out: str, table: str, prepared_by: str | None = None, **options) -> Report:
     """Train, measure and save the gated blend of a tree and a boosted model."""
-    tree = TreeSettings(**{name: options.pop(name) for name in _TREE_OPTIONS if name in options})
-    parameters = FeatureParameters.load(spark, prepared_by) if prepared_by else None
-    run = ensembles.evaluate_gated_ensemble(read_table(spark, table), out, tree=tree, parameters=parameters, **options)
-    return run.report
+    options |= {"tree": TreeSettings(**_take(options, _TREE_OPTIONS))} | _take_boosting(options, boosting=MEDIUM)
+    parameters = FeatureParameters.load(inputs.spark, prepared_by) if prepared_by else None
+    return ensembles.evaluate_gated_ensemble(inputs.table(table), out, parameters=parameters, **options).report
 
 
-def score(spark: SparkSession, out: str, table: str, model: str) -> Report:
+def score(inputs: Inputs, out: str, table: str, model: str, pred_out: str | None = None) -> Report:
     """Value raw houses with a saved gated ensemble."""
-    return {"valued": ensembles.score_with_saved_ensemble(preparation.read_houses(spark, table), model, out).count()}
+    file = inputs.prediction_file(pred_out, table)
+    return {"valued": ensembles.score_with_saved_ensemble(inputs.houses(table), model, out, file).count()}
+
+
+def retrain(inputs: Inputs, out: str, train: str, files: str, model: str, **options) -> Report:
+    """Merge delivered sales, train a new gated ensemble and compare it with a saved one."""
+    tables = inputs.houses(train, NUMERIC_COLUMNS), read_lines(inputs.spark, files)
+    boosting = _take_boosting(options, boosting=MEDIUM)
+    return retraining.retrain(*tables, model, out, _take_config(inputs, options), **boosting).report
 
 
-def chain(spark: SparkSession, out: str, train: str, test: str, code_book: str | None = None) -> Report:
+def chain(inputs: Inputs, out: str, train: str, test: str, pred_out: str | None = None, **options) -> Report:
     """Go from raw tables to predictions; run it again with the same --out to resume."""
-    return ValuationChain(spark, train, test, out, _config(spark, code_book)).run()
+    config, models = _take_config(inputs, options), _take_boosting(options, weighted=WEIGHTED, plain=DEEP)
+    stages = ValuationChain(inputs.spark, train, test, out, config, multi_line=inputs.multi_line, **models)
+    return stages.deliver(inputs.prediction_file(pred_out, train)) if pred_out else stages.run()
 
 
 _JOBS: dict[Callable[..., Report], Sequence[str]] = {
     ingest: ("files",),
-    prepare: ("train", "test", "code_book", "file_format"),
+    prepare: ("train", "test", "code_book", "file_format", *_FEATURE_OPTIONS),
     apply: ("table", "parameters", "file_format"),
     correlate: ("table", "price_col", "method", "columns"),
     chart: ("table", "price_col", "id_col", "columns"),
-    project: ("table", "label_col", "id_col"),
-    stacked: ("table", "predict", *_SPLIT_OPTIONS),
-    gated: ("table", "prepared_by", *_SPLIT_OPTIONS, *_TREE_OPTIONS),
-    score: ("table", "model"),
-    chain: ("train", "test", "code_book"),
+    project: ("table", "label_col", "id_col", "max_features"),
+    stacked: ("table", "predict", "pred_out", *_SPLIT_OPTIONS, *_BOOSTING_OPTIONS),
+    gated: ("table", "prepared_by", *_SPLIT_OPTIONS, *_TREE_OPTIONS, *_BOOSTING_OPTIONS),
+    score: ("table", "model", "pred_out"),
+    retrain: ("train", "files", "model", "code_book", "min_level_count", "max_fitted_values", *_BOOSTING_OPTIONS),
+    chain: ("train", "test", "code_book", "pred_out", *_FEATURE_OPTIONS, *_BOOSTING_OPTIONS),
 }
 
 
@@ -131,12 +183,16 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("--out", required=True, help="new folder for the outputs")
+        command.add_argument("--multi-line", action="store_true", help="CSV cells may hold line breaks")
         for name in names:
             command.add_argument("--" + name.replace("_", "-"), **_OPTIONS[name])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print its report as JSON."""
+    """Run one job, log its progress and print its report as JSON."""
     options = vars(build_parser().parse_args(argv))
-    print(json.dumps(options.pop("job")(build_session(), **options), indent=2, ensure_ascii=False))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("homeworth.models").setLevel(logging.INFO)
+    job, inputs = options.pop("job"), Inputs(build_session(), options.pop("multi_line", False))
+    print(json.dumps(job(inputs, **options), indent=2, ensure_ascii=False))

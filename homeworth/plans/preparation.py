@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,8 +13,7 @@ from homeworth.features.parameters import FeatureParameters
 from homeworth.plans.reports import Report, publish_report
 from homeworth.schema import HOUSE_COLUMNS, YEAR_COLUMNS, require_columns
 from homeworth.session import run_together
-from homeworth.sources.storage import checkpoint
-from homeworth.sources.tables import is_csv, read_table, spread_small_file, write_table
+from homeworth.sources.tables import read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -26,11 +25,13 @@ class Preparation:
     report: Report
 
 
-def read_houses(spark: SparkSession, path: str) -> DataFrame:
-    """Read and check a raw table. CSV is parsed once and kept, since fitting scans the table more than once."""
-    houses = read_table(spark, path, as_text=HOUSE_COLUMNS)
+def read_houses(
+    spark: SparkSession, path: str, numeric_columns: Collection[str] = (), multi_line: bool = False
+) -> DataFrame:
+    """Read and check a raw table. In CSV, house columns are text unless they are among ``numeric_columns``."""
+    houses = read_table(spark, path, HOUSE_COLUMNS, numeric_columns, multi_line)
     require_columns(houses, YEAR_COLUMNS, f"preparing {path}")
-    return checkpoint(houses) if is_csv(path) else houses
+    return houses
 
 
 def prepare_tables(
@@ -40,36 +41,60 @@ def prepare_tables(
     output: str,
     config: FeatureConfig | None = None,
     file_format: str = "parquet",
+    multi_line: bool = False,
+) -> Preparation:
+    """``prepare_houses`` on stored tables. Set ``multi_line`` for CSV files with line breaks inside cells."""
+    config = config or FeatureConfig()
+    coded = {*config.ordinal_ranks, *(name for pair in config.pairs.values() for name in pair)}
+    read = partial(read_houses, spark, numeric_columns={*config.numeric_columns} - coded, multi_line=multi_line)
+    train, test = run_together(spark, [lambda: read(train_path), lambda: read(test_path) if test_path else None])
+    return prepare_houses(train, test, output, config, file_format)
+
+
+def prepare_houses(
+    train: DataFrame, test: DataFrame | None, output: str, config: FeatureConfig, file_format: str = "parquet"
 ) -> Preparation:
     """Fit on the training table and write ``parameters``, ``train.<format>``, ``test.<format>`` and a report.
 
     Both tables get the same feature columns in the same order, with the id first. Only train has the target, last.
     """
-    config = config or FeatureConfig()
-    train = read_houses(spark, train_path)
-    raw = {"train": spread_small_file(train, train_path)}
-    if test_path:
-        raw["test"] = spread_small_file(read_houses(spark, test_path).drop(config.target_col), test_path)
+    others = {} if test is None else {"test": test.drop(config.target_col)}
     parameters = FeatureParameters.fit(train, config)
-    parameters.save(spark, f"{output}/parameters")
-    return _write_prepared(parameters, raw, output, file_format)
+    if not config.keep_unused_other:
+        parameters = parameters.without_unused_other(others.values())
+    parameters.save(train.sparkSession, f"{output}/parameters")
+    return _write_prepared(parameters, {"train": train, **others}, output, file_format)
 
 
 def prepare_with_saved_parameters(
-    houses: DataFrame, parameters_path: str, output: str, keep: Sequence[str] = (), file_format: str = "parquet"
+    houses: DataFrame,
+    parameters_path: str,
+    output: str,
+    keep: Sequence[str] = (),
+    file_format: str = "parquet",
+    drop_copies: bool = False,
 ) -> Preparation:
-    """Write ``features.<format>`` for later houses, in the training table's layout, without reading a training row."""
+    """Write ``features.<format>`` for later houses, in the training table's layout, without reading a training row.
+
+    With ``drop_copies``, rows that are equal in ``keep`` and in all columns that preparation reads are written once.
+    """
     parameters = FeatureParameters.load(houses.sparkSession, parameters_path)
-    return _write_prepared(parameters, {"features": houses}, output, file_format, keep)
+    return _write_prepared(parameters, {"features": houses}, output, file_format, keep, drop_copies)
 
 
 def _write_prepared(
-    parameters: FeatureParameters, raw: Mapping[str, DataFrame], output: str, file_format: str, keep: Sequence[str] = ()
+    parameters: FeatureParameters,
+    raw: Mapping[str, DataFrame],
+    output: str,
+    file_format: str,
+    keep: Sequence[str] = (),
+    drop_copies: bool = False,
 ) -> Preparation:
     spark = next(iter(raw.values())).sparkSession
 
     def write(name: str) -> tuple[DataFrame, Report]:
-        stored = write_table(parameters.transform(raw[name], keep), f"{output}/{name}.{file_format}")
+        houses = parameters.needed_part(raw[name], keep).distinct() if drop_copies else raw[name]
+        stored = write_table(parameters.transform(houses, keep), f"{output}/{name}.{file_format}")
         shape = {"rows": stored.count(), "columns": len(stored.columns)}
         return stored, shape | parameters.column_mismatch(raw[name], keep)
 

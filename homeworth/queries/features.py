@@ -11,15 +11,16 @@ from homeworth.features.encoders import OneHotEncoder, PairEncoder, encode_ordin
 from homeworth.features.parameters import LEARNED_KINDS, FeatureParameters
 from homeworth.features.summaries import compact_features, flag_usage
 from homeworth.functions import cells
+from homeworth.functions.sql import lookup
+from homeworth.operators.profile import column_profile
 from homeworth.operators.quantiles import fit_medians, median_summary
-from homeworth.operators.reshape import align_features, text_counts, with_numbers
+from homeworth.operators.reshape import align_features, collect_at_most, text_counts, with_numbers
 from homeworth.operators.target_encoding import smoothed_means, with_out_of_fold_means
 from homeworth.plans.median_history import MedianHistory
 from homeworth.plans.preparation import prepare_with_saved_parameters
 from homeworth.queries.inputs import (
     all_houses,
     feature_config,
-    feed_messages,
     load,
     prepared_houses,
     sold_houses,
@@ -92,13 +93,12 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_median_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a version of the medians per year of sales: the earlier years as a backlog, then the latest on top."""
-    sales = sold_houses(spark, data_dir)
-    latest = F.lit(sales.agg(F.max("yrsold")).first()[0])
-    history = MedianHistory(spark, new_work_folder(spark, "medians"))
+    """Store a version of the medians as each year of sales is added to those before it."""
+    sales, history = sold_houses(spark, data_dir), MedianHistory(spark, new_work_folder(spark, "medians"))
     history.start(sales)
-    history.add_years(sales.where(F.col("yrsold") < latest))
-    history.add_years(sales.where(F.col("yrsold") == latest))
+    years = collect_at_most(sales.select("yrsold").dropna().distinct(), history.max_years, "different years")
+    for (year,) in sorted(years):
+        history.add_years(sales.where(F.col("yrsold") == year))
     return history.read()
 
 
@@ -147,6 +147,14 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_features(houses, prepared.parameters, ["dataset", ID], [PRICE])
 
 
+def prepared_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both prepared tables with a catch-all 'Rare' only where it occurs, and profile every written column."""
+    prepared = prepared_houses(spark, data_dir, with_test=True, other_label="Rare", keep_unused_other=False)
+    profile = stack_datasets(*map(column_profile, prepared.tables.values()))
+    own_name = f"coalesce({lookup('column_name', prepared.parameters.flag_names, None)}, column_name) AS column_name"
+    return profile.selectExpr("dataset", own_name, *profile.drop("dataset", "column_name").columns)
+
+
 def prepared_flag_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each flag in both prepared tables, to show the columns that only alignment gives to one of them."""
     parameters = FeatureParameters.fit(sold_houses(spark, data_dir))
@@ -158,8 +166,8 @@ def apply_saved_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "prepared-feed")
     parameters = FeatureParameters.fit(sold_houses(spark, data_dir), feature_config(spark, data_dir))
     parameters.save(spark, f"{folder}/parameters")
-    messages = feed_messages(spark, data_dir)
-    prepared = prepare_with_saved_parameters(messages, f"{folder}/parameters", folder, keep=["message_id"])
+    feed = load(spark, data_dir, "home_feed")
+    prepared = prepare_with_saved_parameters(feed, f"{folder}/parameters", folder, ["message_id"], drop_copies=True)
     return compact_features(prepared.tables["features"], prepared.parameters, ["message_id", ID])
 
 

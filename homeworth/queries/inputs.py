@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from homeworth.plans.preparation import Preparation, prepare_tables
 from homeworth.schema import HOUSE_COLUMNS, ID, PRICE, require_columns
 from homeworth.session import apply_defaults
 from homeworth.sources.storage import new_work_folder
-from homeworth.sources.tables import read_table, spread_small_file
+from homeworth.sources.tables import read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,11 +24,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(apply_defaults(spark), table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that much work per row is going to be done on."""
-    return spread_small_file(load(spark, data_dir, name), table_path(data_dir, name))
-
-
 def sold_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "homes_train")
 
@@ -53,19 +49,19 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "home_csv_lines")
+    return load(spark, data_dir, "home_csv_lines")
 
 
 def feature_config(spark: SparkSession, data_dir: str) -> FeatureConfig:
     return FeatureConfig(ordinal_ranks=ranks_from_code_book(load(spark, data_dir, "code_book")))
 
 
-def prepared_houses(spark: SparkSession, data_dir: str, with_test: bool = False) -> Preparation:
-    """Run the preparation job on the sold houses and, if asked, on those to be valued."""
+def prepared_houses(spark: SparkSession, data_dir: str, with_test: bool = False, **settings) -> Preparation:
+    """Prepare the sold houses and, if asked, those to be valued. ``settings`` are fields of ``FeatureConfig``."""
     return prepare_tables(
         spark,
         table_path(data_dir, "homes_train"),
         table_path(data_dir, "homes_test") if with_test else None,
         new_work_folder(spark, "prepared"),
-        feature_config(spark, data_dir),
+        replace(feature_config(spark, data_dir), **settings),
     )

@@ -23,9 +23,6 @@ _KNOWN_COLUMNS = {schema.ID, schema.PRICE, *schema.HOUSE_COLUMNS}
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]{1,18} *\z"
 _TYPES_BY_BREADTH = ("BIGINT", "DOUBLE", "STRING")
 
-_SMALL_FILE_BYTES = 12 * 1024**2
-_LEAST_BYTES_PER_TASK = 400 * 1024
-
 
 def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
@@ -37,35 +34,48 @@ def standard_name(header: str) -> str:
     return name if name in _KNOWN_COLUMNS else header
 
 
-def read_untyped(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def _read_as_stored(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    if not is_csv(path):
+        return spark.read.parquet(path)
+    return spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
+
+
+def own_headers(spark: SparkSession, path: str) -> dict[str, str]:
+    """How a table spells each of its columns, by their standard names. This reads only a header or footer."""
+    return {standard_name(header): header for header in _read_as_stored(spark, path, multi_line=False).columns}
+
+
+def read_untyped(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A table as it is stored, under its standard names, CSV cells being text. This reads only a header or footer."""
-    if is_csv(path):
-        raw = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
-    else:
-        raw = spark.read.parquet(path)
+    raw = _read_as_stored(spark, path, multi_line)
     names = [standard_name(name) for name in raw.columns]
     return raw if names == raw.columns else raw.toDF(*names)
 
 
-def read_table(spark: SparkSession, path: str, as_text: Collection[str] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    as_text: Collection[str] = (),
+    as_numbers: Collection[str] = (),
+    multi_line: bool = False,
+) -> DataFrame:
     """Read a file or folder: as CSV if its name ends in .csv, else as Parquet.
 
-    CSV files must share one header. Missing tokens become null, and a malformed line is an error. Columns other than
-    ``as_text`` are bigint or double if every cell that isn't missing is such a number, which takes one scan.
+    CSV files must share one header. They are parsed once, into Parquet in the shared folder, so later scans read only
+    the columns that they need. Missing tokens become null, and a malformed line is an error that quotes it. Columns in
+    ``as_numbers`` are doubles, and others in ``as_text`` stay text. The rest are bigint or double if every cell that
+    isn't missing is such a number.
+
+    Set ``multi_line`` if quoted cells may hold line breaks. Each file is then read by a single task.
     """
+    raw = read_untyped(spark, path, multi_line)
     if not is_csv(path):
-        return read_untyped(spark, path)
-    raw = read_untyped(spark, path, _has_cells_that_span_lines(spark, path))
-    types = _narrowest_types(raw, [name for name in raw.columns if name not in as_text])
-    return with_expressions(
-        raw, {name: f"CAST({cells.text(raw, name)} AS {types.get(name, 'STRING')})" for name in raw.columns}
-    )
-
-
-def _has_cells_that_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open. Only if none does can Spark split a large file among tasks."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+        return raw
+    readers = {name: cells.number if name in as_numbers else cells.text for name in raw.columns}
+    typed = with_expressions(raw, {name: read(raw, name) for name, read in readers.items()})
+    parsed = write_table(typed, storage.new_work_folder(spark, "parsed"))
+    types = _narrowest_types(parsed, [name for name in raw.columns if name not in {*as_text, *as_numbers}])
+    return with_expressions(parsed, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()})
 
 
 def _narrowest_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -78,19 +88,16 @@ def _narrowest_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {columns[position]: _TYPES_BY_BREADTH[place] for position, place in needed if place is not None}
 
 
-def spread_small_file(df: DataFrame, path: str) -> DataFrame:
-    """Share the rows read from ``path`` among the cores if it is one file that is too small for Spark to split."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = storage.file_size(df.sparkSession, path) or 0
-    worthwhile_tasks = size // _LEAST_BYTES_PER_TASK
-    return df.repartition(min(cores, worthwhile_tasks)) if worthwhile_tasks > 1 and size < _SMALL_FILE_BYTES else df
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files, each with the header, whatever its name."""
+    df.write.options(**_CSV_OPTIONS).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new folder, as CSV with headers if its name ends in .csv, else as Parquet; return the stored rows."""
     reader = df.sparkSession.read.schema(df.schema)
     if is_csv(path):
-        df.write.options(**_CSV_OPTIONS).csv(path)
+        write_csv(df, path)
         return reader.options(**_CSV_OPTIONS, multiLine=True).csv(path)
     df.write.parquet(path)
     return reader.parquet(path)
