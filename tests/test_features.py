@@ -2,6 +2,7 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from homeworth.features.categories import dominant_values
@@ -9,11 +10,17 @@ from homeworth.features.config import FeatureConfig, ranks_from_code_book, stand
 from homeworth.features.derived import add_age_features
 from homeworth.features.encoders import OneHotEncoder
 from homeworth.features.parameters import FeatureParameters
+from homeworth.functions.sql import lookup
 from homeworth.operators.reshape import collect_at_most, local_table, text_counts
-from homeworth.plans.preparation import prepare_tables
+from homeworth.plans import preparation
+from homeworth.plans.analysis import write_projection
+from homeworth.plans.median_history import MedianHistory
+from homeworth.plans.preparation import prepare_houses, prepare_tables
+from homeworth.queries import features
 from homeworth.queries.inputs import load, sold_houses
 from homeworth.schema import NOMINAL_COLUMNS, PAIR_COLUMNS, YEAR_COLUMNS
-from tests.helpers import assert_same_rows, physical_plan
+from homeworth.sources.tables import write_table
+from tests.helpers import assert_same_rows, column, physical_plan
 
 
 def test_a_level_needs_eight_rows_but_missing_needs_one(spark):
@@ -76,6 +83,71 @@ def test_applying_parameters_is_a_projection_that_reads_only_what_it_needs(spark
     }
 
 
+def test_preparing_the_feed_never_reads_the_remarks_but_reports_them(spark, awkward_dir, monkeypatch):
+    plans, reports = [], []
+
+    def write_and_record(df, path):
+        plans.append(physical_plan(df))
+        return write_table(df, path)
+
+    monkeypatch.setattr(preparation, "write_table", write_and_record)
+    monkeypatch.setattr(preparation, "publish_report", lambda spark, output, report: reports.append(report))
+    features.apply_saved_parameters(spark, awkward_dir)
+    assert [("grlivarea" in plan, "remarks" in plan) for plan in plans] == [(True, False)]
+    assert {"remarks", "energyscore"} <= set(reports[0]["tables"]["features"]["extra_columns"])
+
+
+def test_a_catch_all_flag_can_be_renamed_and_kept_only_where_it_occurs(spark, tmp_path):
+    def houses(n, alley):
+        years = (f"2000 AS {name}" for name in YEAR_COLUMNS)
+        levels = ("string(id % 2) AS heating", "if(id < 8, 'Rare', 'OTHER') AS foundation", f"{alley} AS alley")
+        return spark.range(n).selectExpr("id", *years, *levels)
+
+    config = FeatureConfig(other_label="Rare", keep_unused_other=False)
+    run = prepare_houses(houses(16, "string(id % 2)"), houses(1, "'new'"), str(tmp_path), config)
+    flags = {name: value for name, value in run.tables["test"].first().asDict().items() if "__" in name}
+    assert flags == dict.fromkeys(["alley__0", "alley__1", "foundation__OTHER", "heating__1"], 0) | dict.fromkeys(
+        ["alley__Rare", "foundation__Rare", "heating__0"], 1
+    )
+    assert run.tables["train"].columns == run.tables["test"].columns
+    assert FeatureParameters.load(spark, f"{tmp_path}/parameters") == run.parameters
+
+
+def test_the_column_profile_describes_the_written_tables(spark, awkward_dir, monkeypatch):
+    runs, prepare = [], features.prepared_houses
+    monkeypatch.setattr(features, "prepared_houses", lambda *args, **kw: runs.append(prepare(*args, **kw)) or runs[0])
+    profile = features.prepared_column_profile(spark, awkward_dir).collect()
+
+    def describe(values):
+        spread = [None] * 3
+        if pd.api.types.is_numeric_dtype(values) and values.notna().any():
+            spread = [float(values.min()), float(values.max()), float(values.mean())]
+        return values.name.partition("~")[0], len(values), int(values.isna().sum()), values.nunique(), *spread
+
+    frames = {dataset: table.toPandas() for dataset, table in runs[0].tables.items()}
+    assert_same_rows(profile, [(name, *describe(frame[own])) for name, frame in frames.items() for own in frame])
+    catch_alls = [row for row in profile if row.column_name.endswith("__Rare")]
+    assert {row.column_name for row in catch_alls} == {row.column_name for row in catch_alls if row.max_value} != set()
+
+
+def test_a_long_list_of_levels_is_looked_up_through_short_maps(spark):
+    levels = {f"niveau é{number}": number for number in range(500)}
+    cells = local_table(spark, "cell string", [(text,) for text in [*levels, "unlisted", None]])
+    assert column(cells, lookup("cell", levels, -1)) == [*range(500), -1, -1]
+
+
+def test_each_limit_is_a_setting_that_its_error_names(spark, awkward_dir, tmp_path):
+    sales = sold_houses(spark, awkward_dir)
+    with pytest.raises(ValueError, match="max_fitted_values"):
+        prepare_houses(sales, None, f"{tmp_path}/prepared", FeatureConfig(max_fitted_values=5))
+    with pytest.raises(ValueError, match="max_features"):
+        write_projection(sales, f"{tmp_path}/projection", max_features=78)
+    history = MedianHistory(spark, f"{tmp_path}/medians", ["lotarea"], max_years=2)
+    history.start(sales)
+    with pytest.raises(ValueError, match="max_years"):
+        history.add_years(sales)
+
+
 def test_csv_with_capitalized_headers_and_columns_of_its_own(spark, tmp_path):
     header = "Id,YrSold,YearBuilt,YearRemodAdd,GarageYrBlt,1stFlrSF,KitchenQual,Sheds"
     sales = "1,2010,2000,2005,NA,900,Gd,1,9\n2,2010,2012,2012,2008,NA,NA,4,7\n"

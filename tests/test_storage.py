@@ -14,9 +14,9 @@ from homeworth.plans.ingestion import SalesTable, ingest_deliveries
 from homeworth.plans.median_history import MedianHistory
 from homeworth.queries.inputs import load, sold_houses
 from homeworth.sources import deliveries, storage
-from homeworth.sources.tables import read_table, write_table
+from homeworth.sources.tables import read_table, read_untyped, write_table
 from homeworth.sources.upsert_table import UpsertTable
-from tests.helpers import assert_same_rows, run_sql, settings
+from tests.helpers import assert_same_rows, physical_plan, run_sql, settings
 
 
 def test_work_goes_to_the_configured_folder(spark):
@@ -34,21 +34,40 @@ def test_csv_keeps_odd_text_and_is_never_overwritten(spark, tmp_path):
     rows = [(2**59 + 1, 0.1, ' "a", b\\\n c '), (-4, None, "7"), (None, 1e300, None)]
     df = local_table(spark, "key bigint, share double, note string", rows)
     write_table(df, f"{tmp_path}/table.csv")
-    stored = read_table(spark, f"{tmp_path}/table.csv")
+    stored = read_table(spark, f"{tmp_path}/table.csv", multi_line=True)
     assert stored.dtypes == df.dtypes
     assert_same_rows(stored.collect(), rows)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_table(df, f"{tmp_path}/table.csv")
 
 
-def test_each_version_counts_once_across_stops_repeats_and_snapshots(spark, tmp_path, monkeypatch):
+def test_a_stray_quote_keeps_a_file_split_and_it_is_parsed_only_once(spark, tmp_path):
+    path = tmp_path / "parts.csv"
+    path.write_text("key,area,part\n" + "".join(f'{key},{key}.5,6" pipe\n' for key in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+        n_splits = read_untyped(spark, str(path)).select(F.spark_partition_id()).distinct().count()
+        table = read_table(spark, str(path), as_numbers=["area"])
+    assert n_splits == len(table.inputFiles()) == path.stat().st_size // 4000 + 1
+    assert sorted(table.collect()) == [(key, key + 0.5, '6" pipe') for key in range(2000)]
+    plan = physical_plan(table.select("area"))
+    assert "Scan parquet" in plan and "ReadSchema: struct<area:double>" in plan
+
+
+def test_a_line_break_inside_a_cell_is_reported_unless_asked_for(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('key,note\n1,"first\nsecond"\n')
+    with pytest.raises(Exception, match="second"):
+        read_table(spark, f"{tmp_path}/notes.csv")
+    assert read_table(spark, f"{tmp_path}/notes.csv", multi_line=True).collect() == [(1, "first\nsecond")]
+
+
+def test_each_version_counts_once_across_stops_repeats_and_compactions(spark, tmp_path, monkeypatch):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     def changes(version):
         return local_table(spark, "key string, n bigint", [("all", 1), (f"only {version}", 1)])
 
-    table = UpsertTable(spark, str(tmp_path), ["key"], add_up, max_change_sets=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], add_up, n_buckets=2)
     for version in range(5):
         with monkeypatch.context() as stopped:
             stopped.setattr(storage, "mark_finished", lambda *_: None)
@@ -56,7 +75,18 @@ def test_each_version_counts_once_across_stops_repeats_and_snapshots(spark, tmp_
         table.merge(changes(version), version)
         table.merge(changes(version), version)
         assert dict(table.read().collect()) == {"all": version + 1} | {f"only {v}": 1 for v in range(version + 1)}
-    assert {int(Path(folder).name[:12]) for folder in table.superseded_folders()} == {0, 1, 2}
+    in_use = {Path(file.removeprefix("file://")).parent for file in table.read().inputFiles()}
+    finished = {layer for marker in tmp_path.glob("*/*/_FINISHED") for layer in marker.parent.glob("*/bucket_no=*")}
+    assert set(map(Path, table.superseded_folders())) == finished - in_use != set()
+    with pytest.raises(FileNotFoundError, match="version 6"):
+        table.merge(changes(7), 7)
+
+
+def test_looking_up_a_key_reads_one_bucket(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], lambda rows: rows.distinct(), n_buckets=16)
+    table.merge(spark.range(1600))
+    found = table.read_buckets_of(spark.sql("SELECT 77 AS id"))
+    assert len(found.inputFiles()) == 1 and (77,) in found.collect() and found.count() < 200
 
 
 def test_deliveries_merge_to_the_same_table_in_any_order_and_twice(spark, awkward_dir, tmp_path):
