@@ -50,7 +50,7 @@ def odd_rows() -> list[tuple]:
         (None, twin, "lo", "news"),
         (None, prose(rng, 25), "ka", None),
         (None, None, None, None),
-        (-10, "KA ki É \x00 😀\nku", "ka", "news"),
+        (-10, "KA\u00a0ki É \x00 😀\nku", "ka", "news"),
     ]
 
 

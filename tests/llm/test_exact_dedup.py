@@ -26,13 +26,13 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize(("first", "growth"), [(1, 1), (2, 2)])
 def test_texts_that_end_at_a_digit_or_are_prefixes_of_others(spark, first, growth):
     rng = random.Random(0)
-    rows = [(number, "".join(rng.choices("aab \n", k=rng.randint(0, 4))) + rng.choice(["", "é"])) for number in range(300)]
+    rows = [(n, "".join(rng.choices("aab \n", k=rng.randint(0, 4))) + rng.choice(["", "é"])) for n in range(300)]
     found = verdicts(documents(spark, rows), first_digit_bytes=first, digit_growth=growth)
     assert found == by_comparing_whole_texts(rows)
 
 
 def test_length_is_in_code_points_and_only_ascii_white_space_is_ignored(spark):
-    docs = documents(spark, [(4, "😀 é"), (3, "😀é"), (5, "😀\té"), (1, "😀 é")])
+    docs = documents(spark, [(4, "😀 é"), (3, "😀é"), (5, "😀\té"), (1, "😀\u00a0é")])
     assert verdicts(docs) == Counter([(4, 4, 3, True), (3, 4, 3, False), (5, 4, 3, False), (1, 1, 1, True)])
 
 

@@ -13,7 +13,7 @@ from tests.llm.samples import ascii_lower, documents, odd_rows, prose, words_of
 
 
 class SequentialTree:
-    """Context-tree weighting as it is usually written: bit by bit, each node keeping the log of Pe over its children."""
+    """Context-tree weighting as usually written: bit by bit, each node keeping the log of Pe over its children."""
 
     def __init__(self, depth):
         self.depth, self.counts, self.log_ratio = depth, defaultdict(lambda: [0, 0]), defaultdict(float)

@@ -77,7 +77,7 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 @pytest.mark.parametrize(("file", "word_by_word"), [(queries.PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_out_of_the_sequences(spark, file, word_by_word):
-    awkward = ["it's ~ x~ ΣΑΣ İ e ́ a b   <|endoftext|> 1,5", "a " * 63, "a " * 64]
+    awkward = ["it's ~ x~ ΣΑΣ İ e \u0301 a\u2003b \u00a0 <|endoftext|> 1,5", "a " * 63, "a " * 64]
     rows = [*odd_rows(), *enumerate(awkward, 20)]
     pieces = token_pieces(documents(spark, rows), tokenizer_file(file), 64, word_by_word=word_by_word)
     packed = pack_pieces(pieces, 64, pieces_per_partition=1000)
