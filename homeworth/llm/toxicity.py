@@ -43,7 +43,9 @@ TOXICITY_SAMPLE = SampleBounds(max_documents=12_000, max_bytes=64 * 1024**2)
 _STEM_LENGTHS = range(4, 9)
 _STEPS = 400
 _LEARNING_RATE = 0.2
-_CUE_PENALTY = 0.5
+_CUE_PENALTY = 0.3
+_HIDDEN_SHARE = 0.5
+_FIRST_HIDDEN_HAZARD = 0.05
 _BIAS_PRIOR = -7.0
 _FIELDS = "score double, n_sentences long, offending array<struct<start: bigint, score: double, sentence: string>>"
 
@@ -136,7 +138,7 @@ def fit_toxicity(
 
     fields = "n_sentences long, pairs array<struct<sentence: bigint, cue: bigint>>"
     bags = corpus.with_text_results(examples, reduce_to_cues, fields).drop("text").toArrow().sort_by("example")
-    weights, bias = _fit_noisy_or(bags.filter(pc.field("n_sentences") > 0), len(cues))
+    weights, bias = _fit_noisy_or(bags.filter(pc.field("n_sentences") > 0), len(cues), bounds.seed)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
 
 
@@ -166,11 +168,13 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
     return telling.limit(max_cues).toArrow()["cue"].combine_chunks().cast(pa.string())
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, n_cues: int, seed: int) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the bags' labels, less a penalty on the sum of the weights.
 
     A sentence's hazard is -log(1 - p), so that a bag's is the sum of its sentences'. The penalty sets in gradually:
-    at first no sentence stands out, and a full penalty would keep every weight at zero.
+    at first no sentence stands out, and a full penalty would keep every weight at zero. Each step hides a random half
+    of the sentences with cues, or else the most frequent insults would explain away the rarer ones beside them. Every
+    bag gets a fitted hazard for what is hidden, so that harmless words are not blamed for it.
     """
     pairs = bags["pairs"].combine_chunks()
     sentence, cue = (pairs.flatten().field(name).to_numpy() for name in ("sentence", "cue"))
@@ -181,16 +185,19 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     importance = stands_for / stands_for.min(initial=np.inf)
 
     weights, bias, descent = np.zeros(n_cues), _BIAS_PRIOR, Adam(_LEARNING_RATE)
+    hidden_hazard, rng = _FIRST_HIDDEN_HAZARD, np.random.default_rng(seed)
     for step in range(_STEPS):
-        hazards = np.logaddexp(0, bias + np.bincount(instance, weights[cue], len(marked)))
+        is_shown = rng.random(len(marked)) >= _HIDDEN_SHARE
+        hazards = is_shown * np.logaddexp(0, bias + np.bincount(instance, weights[cue], len(marked)))
         plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag_of, hazards, len(bags)) + n_plain * plain_hazard
+        totals = np.bincount(bag_of, hazards, len(bags)) + n_plain * plain_hazard + hidden_hazard
         by_total = importance * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_log_odds = -by_total[bag_of] * np.expm1(-hazards)
         by_bias = by_log_odds.sum() - (by_total * n_plain).sum() * np.expm1(-plain_hazard) + bias - _BIAS_PRIOR
         by_weight = np.bincount(cue, by_log_odds[instance], n_cues) + _CUE_PENALTY * min(1.0, 4 * step / _STEPS)
-        change = descent.step(np.append(by_weight, by_bias))
-        weights, bias = np.maximum(weights + change[:-1], 0), bias + float(change[-1])
+        change = descent.step(np.append([by_bias, by_total.sum() * hidden_hazard], by_weight))
+        bias, hidden_hazard = bias + float(change[0]), hidden_hazard * np.exp(change[1])
+        weights = np.maximum(weights + change[2:], 0)
     return weights, bias
 
 
