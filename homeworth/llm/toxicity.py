@@ -41,6 +41,8 @@ from homeworth.sources.storage import checkpoint
 TOXICITY_SAMPLE = SampleBounds(max_documents=12_000, max_bytes=64 * 1024**2)
 
 _STEM_LENGTHS = range(4, 9)
+# Common words go with the label too, through a text's language or length, but not by this much.
+_LEAST_LIFT = 3
 _STEPS = 400
 _LEARNING_RATE = 0.2
 _CUE_PENALTY = 0.3
@@ -154,7 +156,7 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The cues of two or more toxic examples that raise the likelihood of the labels most."""
+    """Of the cues that are far more frequent in toxic examples, and in two at least, those that tell the most."""
     n_all, n_all_toxic = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     counted = examples.select("label", "text").mapInArrow(_count_cues, "cue string, n long, n_toxic long")
     counts = counted.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
@@ -164,7 +166,8 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
         return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (toxic, total - toxic))
 
     fit = log_likelihood(n_toxic, n) + log_likelihood(n_all_toxic - n_toxic, n_all - n)
-    telling = counts.where((n_toxic >= 2) & (n_toxic * n_all > n * n_all_toxic)).orderBy(fit.desc(), "cue")
+    is_lifted = n_toxic * (n_all - n_all_toxic) > _LEAST_LIFT * (n - n_toxic) * n_all_toxic
+    telling = counts.where((n_toxic >= 2) & is_lifted).orderBy(fit.desc(), "cue")
     return telling.limit(max_cues).toArrow()["cue"].combine_chunks().cast(pa.string())
 
 
