@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            "spark.python.unix.domain.socket.enabled": "true",
             # On tables this small, the optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
@@ -68,5 +69,5 @@ def gated_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def gated_run(prepared: Preparation, gated_dir: str) -> EnsembleRun:
     """A gated ensemble with a short boosting run, saved in ``gated_dir``."""
-    short = BoostingSettings(max_rounds=60, learning_rate=0.1, depth=4)
+    short = BoostingSettings(max_rounds=60, learning_rate=0.1, depth=4, lanes=4)
     return evaluate_gated_ensemble(prepared.tables["train"], gated_dir, boosting=short, parameters=prepared.parameters)
