@@ -54,7 +54,7 @@ def lookup(expression: str, mapping: Mapping[Scalar, Scalar], default: Scalar) -
     for key, value in mapping.items():
         entries[zlib.crc32(str(key).encode()) % n_maps].append(f"{literal(key)}, {literal(value)}")
     maps = [f"map({', '.join(own)})" for own in entries]
-    searched = maps[0] if n_maps == 1 else f"{array_of(maps)}[int(crc32(binary({expression})) % {n_maps})]"
+    searched = maps[0] if n_maps == 1 else f"get({array_of(maps)}, int(crc32(binary({expression})) % {n_maps}))"
     return f"coalesce(try_element_at({searched}, {expression}), {literal(default)})"
 
 

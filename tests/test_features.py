@@ -20,7 +20,7 @@ from homeworth.queries import features
 from homeworth.queries.inputs import load, sold_houses
 from homeworth.schema import NOMINAL_COLUMNS, PAIR_COLUMNS, YEAR_COLUMNS
 from homeworth.sources.tables import write_table
-from tests.helpers import assert_same_rows, column, physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def test_a_level_needs_eight_rows_but_missing_needs_one(spark):
@@ -133,7 +133,9 @@ def test_the_column_profile_describes_the_written_tables(spark, awkward_dir, mon
 def test_a_long_list_of_levels_is_looked_up_through_short_maps(spark):
     levels = {f"niveau é{number}": number for number in range(500)}
     cells = local_table(spark, "cell string", [(text,) for text in [*levels, "unlisted", None]])
-    assert column(cells, lookup("cell", levels, -1)) == [*range(500), -1, -1]
+    # Behind a shuffle, the lookup runs as generated code and is not folded while the query is planned.
+    found = cells.repartition(2).selectExpr("cell", lookup("cell", levels, -1))
+    assert dict(found.collect()) == levels | {"unlisted": -1, None: -1}
 
 
 def test_each_limit_is_a_setting_that_its_error_names(spark, awkward_dir, tmp_path):
