@@ -32,6 +32,7 @@ _UNIT_BYTES = 8
 _EXHAUSTIVE_CODE_LANGUAGES = 5
 _CODE_TRIALS = 100
 _SNIPPET_WORDS = 6
+_SNIPPET_WORD_LETTERS = 32
 _VALIDATION_EVERY = 8
 _VALIDATION_SNIPPETS = 20_000
 _STEPS = 250
@@ -156,8 +157,12 @@ def fit_language_code(docs: DataFrame, bounds: SampleBounds = LANGUAGE_SAMPLE) -
 
 
 def _snippets(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Consecutive runs of words that cover the texts, and the text that each is from."""
-    words = split_words(lower_case_letters(texts))
+    """Consecutive runs of words that cover the texts, and the text that each is from.
+
+    Very long words are cut too, so that a script without spaces still gives short snippets.
+    """
+    long_word = f"[^ ]{{{_SNIPPET_WORD_LETTERS}}}"
+    words = split_words(pc.replace_substring_regex(lower_case_letters(texts), long_word, r"\0 "))
     cuts = [np.arange(start, stop, _SNIPPET_WORDS) for start, stop in zip(words.starts, words.starts[1:])]
     starts = np.concatenate([*cuts, words.starts[-1:]]).astype(np.int32)
     runs = pa.ListArray.from_arrays(starts, words.distinct.cast(pa.string()).take(words.codes))

@@ -63,6 +63,14 @@ def test_odd_rows(spark, code):
             assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
 
 
+def test_a_language_is_learned_from_one_very_long_text_without_spaces(spark):
+    rng = random.Random(0)
+    unspaced = "".join(rng.choices("山川田中本日月火", k=300_000))
+    code = fit_language_code(documents(spark, [(1, unspaced, "ja"), (2, prose(rng, 200), "ka")]))
+    found = identify_languages(documents(spark, [(1, "日本山中"), (2, "kaki tuna")]), code)
+    assert dict(found.select("doc_id", "lang_pred").collect()) == {1: "ja", 2: "ka"}
+
+
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0, False)), ("ka", ("ka", 1, False))])
 def test_fewer_than_two_languages(spark, lang, expected):
     docs = documents(spark, [(1, "ka ki", lang)])
