@@ -19,7 +19,7 @@ from homeworth.llm.neighbours import PartitionIndex
 from homeworth.llm.packing import pack_pieces
 from homeworth.llm.simhash import find_near_duplicates
 from homeworth.llm.token_counts import count_tokens, pieces_from_rank_file
-from homeworth.llm.tokenizing import token_pieces
+from homeworth.llm.tokenizing import lower_case_and_detach_marks, token_pieces
 from homeworth.llm.toxicity import fit_toxicity, score_toxicity
 
 SHINGLE_WORDS = 3
@@ -78,7 +78,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` goes in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, corpus.tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, word_by_word=True)
+    tokenizer = corpus.tokenizer_file(PACKING_TOKENIZER)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, word_by_word=True, respell=lower_case_and_detach_marks)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +19,21 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 128
 _SEPARATOR = "~"
+# Latin-1 letters, which stay letters under any normalisation, and the marks that close a clause.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+
+Respelling = Callable[[pa.Array], pa.Array]
+
+
+def lower_case_and_detach_marks(words: pa.Array) -> pa.Array:
+    """Write "Word," as "word ,": the same ids for a tokenizer that lower-cases and parts letters from punctuation.
+
+    Words that hold anything else are left alone, since their case could matter, as it does in a special token.
+    """
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    letters, marks = pc.ascii_rtrim(words, _MARKS), pc.replace_substring_regex(words, f"[^{_MARKS}]+", "")
+    space = pa.scalar(" ", words.type)
+    return pc.if_else(is_plain, pc.binary_join_element_wise(pc.utf8_lower(letters), marks, space), words)
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
@@ -44,9 +63,16 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(starts_of(np.concatenate(all_lengths)).astype(np.int32), np.concatenate(all_ids))
 
 
-def _encode_word_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_respelled(tokenizer: Tokenizer, respell: Respelling, words: pa.Array) -> pa.ListArray:
+    """Each word's ids, put together from those of the parts that it is respelled as."""
+    parts = split_words(respell(words))
+    by_part = _encode_words(tokenizer, parts.distinct).take(parts.codes)
+    return pa.ListArray.from_arrays(by_part.offsets.take(parts.starts), by_part.values)
+
+
+def _encode_word_by_word(ids_of: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
-    by_word = _encode_words(tokenizer, words.distinct)
+    by_word = ids_of(words.distinct)
     return by_word.take(words.codes).values.to_numpy(), words.sums(by_word.value_lengths().to_numpy())
 
 
@@ -63,7 +89,12 @@ def _cut(ids: np.ndarray, starts: np.ndarray, max_length: int) -> pa.ListArray:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 0, word_by_word: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    max_length: int = 2048,
+    end_id: int = 0,
+    word_by_word: bool = False,
+    respell: Respelling | None = None,
 ) -> DataFrame:
     """Rows (doc_id, piece, start, length, ids), ``ids`` holding little-endian unsigned 32-bit integers.
 
@@ -72,15 +103,17 @@ def token_pieces(
     tokenized on its own, whatever its id; other columns are ignored, and an empty table gives no rows.
 
     Set ``word_by_word`` for a tokenizer that drops white space and never looks across it. A word is then tokenized
-    once per batch, which gives the same ids several times faster.
+    once per batch, which gives the same ids several times faster. ``respell`` saves more by writing different words
+    alike, and must leave their ids unchanged.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_word_by_word if word_by_word else _encode_texts
+    ids_of = partial(_encode_respelled, tokenizer, respell) if respell else partial(_encode_words, tokenizer)
+    encode = partial(_encode_word_by_word, ids_of) if word_by_word else partial(_encode_texts, tokenizer)
 
     def pieces_of(texts: pa.Array) -> pa.Array:
-        ids, lengths = encode(tokenizer, texts)
+        ids, lengths = encode(texts)
         return _cut(np.insert(ids, np.cumsum(lengths), end_id), starts_of(lengths + 1), max_length)
 
     piece_type = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"

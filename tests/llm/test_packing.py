@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from zlib import crc32
 
@@ -12,7 +13,7 @@ from homeworth.llm import queries
 from homeworth.llm.bin_packing import best_fit_decreasing, lower_bound
 from homeworth.llm.corpus import tokenizer_file
 from homeworth.llm.packing import assemble_sequences, pack_pieces
-from homeworth.llm.tokenizing import ID_TYPE, token_pieces
+from homeworth.llm.tokenizing import ID_TYPE, lower_case_and_detach_marks, token_pieces
 from tests.llm.samples import documents, odd_rows, stored_rows
 
 
@@ -88,6 +89,28 @@ def test_odd_rows_come_back_out_of_the_sequences(spark, file, word_by_word):
     assert Counter(read_back) == Counter(by_tokenizing_whole_texts(rows, file, 64))
 
 
+def test_only_plain_words_are_respelled():
+    words = pa.array(["Word,", "ÉTÉ?!", "It's.", "İ.", "<|ENDOFTEXT|>", "A.B.", "..."])
+    assert lower_case_and_detach_marks(words).to_pylist() == ["word ,", "été ?!", *words[2:].to_pylist()]
+
+
+def test_respelling_changes_no_id(spark):
+    # Made-up noise: random runs of letters, marks and special tokens.
+    rng = random.Random(0)
+    bits = [*"aZsÉßÿİΣ×'.,;:!?~1 \n\u0301\u0958\u00a0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    noise = ["".join(rng.choices(bits, k=rng.randint(0, 7))) for _ in range(5000)]
+    every_letter = [f"{letter}. A{letter}b?! {letter}" for letter in map(chr, range(0x250))]
+    rows = [*odd_rows(), *enumerate(noise + every_letter, 20)]
+    expected = by_tokenizing_whole_texts(rows, queries.PACKING_TOKENIZER, queries.SEQUENCE_TOKENS)
+    found = queries.packing_layout(documents(spark, rows)).collect()
+    assert Counter(row[:5] for row in found) == Counter((*piece[:4], crc32(piece[4])) for piece in expected)
+
+
+def test_texts_without_any_word(spark):
+    found = queries.packing_layout(documents(spark, [(1, None), (2, ""), (3, " ")]))
+    assert sorted(found.select("doc_id", "length").collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_stored_documents(spark, data_dir):
     packed = queries.packed_sequences(spark, data_dir).toPandas()
     pieces = by_tokenizing_whole_texts(stored_rows(data_dir), queries.PACKING_TOKENIZER, 2048)
