@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
 from homeworth.llm.groups import with_group_totals
+from homeworth.llm.repeats import Folding
 from homeworth.sources.storage import checkpoint
 
 _WIDEST_DIGIT = 2**30
@@ -43,13 +44,15 @@ def find_exact_duplicates(
     """
     if min(first_digit_bytes, digit_growth) < 1:
         raise ValueError("first_digit_bytes and digit_growth must be at least 1")
-    open_rows = docs.select(
-        F.struct((-F.length(corpus.text())).alias("shortness"), corpus.row_key()).alias("claim"),
+    tie_break = F.hash(F.struct(*carry).cast("string")).alias("tie_break")
+    rows = docs.select(
+        F.struct((-F.length(corpus.text())).alias("shortness"), corpus.row_key(), tie_break).alias("claim"),
         F.struct(*carry).alias("carried"),
         F.lit(0).alias("bucket"),
         F.coalesce(normalise(corpus.text()).cast("binary"), F.lit(b"")).alias("unread"),
     )
-    closed, width = [], first_digit_bytes
+    folding = Folding(docs)
+    open_rows, closed, width = folding.fold(rows), [], first_digit_bytes
     while not closed or not open_rows.isEmpty():
         level = checkpoint(_split_buckets(open_rows, width))
         closed.append(level.where("unread IS NULL"))
@@ -57,12 +60,13 @@ def find_exact_duplicates(
         width = min(width * digit_growth, _WIDEST_DIGIT)
 
     first_repeat = F.row_number().over(Window.partitionBy("claim").orderBy(F.col("carried").cast("string"))) == 1
-    return reduce(DataFrame.union, closed).select(
+    settled = reduce(DataFrame.union, closed).withColumn("leads", (F.col("claim") == F.col("bucket")) & first_repeat)
+    return folding.unfold(settled).select(
         "claim.row_key",
         "claim.row_key.doc_id",
         F.col("bucket.row_key.doc_id").alias("keep_id"),
         "group_size",
-        ((F.col("claim") == F.col("bucket")) & first_repeat).alias("kept"),
+        (F.col("leads") & (F.col("repeat_no") == 0)).alias("kept"),
         "carried.*",
     )
 
@@ -72,13 +76,15 @@ def _split_buckets(rows: DataFrame, width: int) -> DataFrame:
     digits = rows.select(
         "claim",
         "carried",
+        "repeats",
         F.col("bucket").alias("parent"),
         F.substring("unread", 1, width).alias("digit"),
         F.substr("unread", F.lit(width + 1)).alias("unread"),
     )
-    split = with_group_totals(digits, ["digit", "parent"], "claim", bucket=F.min("claim"), group_size=F.count("*"))
+    split = with_group_totals(digits, ["digit", "parent"], "claim", bucket=F.min("claim"), group_size=F.sum("repeats"))
     stays_open = (F.col("group_size") > 1) & (F.length("digit") == width)
-    return split.select("claim", "carried", "bucket", "group_size", F.when(stays_open, F.col("unread")).alias("unread"))
+    unread = F.when(stays_open, F.col("unread")).alias("unread")
+    return split.select("claim", "carried", "repeats", "bucket", "group_size", unread)
 
 
 def drop_exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column] = without_white_space) -> DataFrame:

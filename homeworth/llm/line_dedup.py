@@ -26,6 +26,7 @@ from xxhash import xxh3_128_digest
 from homeworth.llm import corpus
 from homeworth.llm.arrays import as_lists, as_structs, byte_strings, owners_of, ranks_within
 from homeworth.llm.perfect_hash import PerfectHash
+from homeworth.llm.repeats import Folding
 from homeworth.operators.joins import join_lookup, shuffled
 from homeworth.sources.storage import checkpoint
 
@@ -172,6 +173,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int, prob
     document = ["holder", "checksum"]
     rows = rows.select("*", _holder(), corpus.row_key()["checksum"].alias("checksum"))
     probes = rows.select(*document, _hashed_lines(index.min_length)).drop("is_first")
+    probes = Folding(rows).fold(probes).drop("repeats")
     probes = checkpoint(probes.withColumn("shard", F.pmod("address", F.lit(index.n_shards))))
     loads = checkpoint(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("n_copies")))
     own_copy = F.pmod(F.xxhash64(*document, "line_no"), "n_copies")

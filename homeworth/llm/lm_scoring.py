@@ -22,12 +22,16 @@ from homeworth.llm import corpus
 from homeworth.llm.arrays import byte_strings, flat_bytes, segment_sums, split_words, text_chunks
 from homeworth.llm.block_lookup import LookUp, LookupSizes, map_with_lookup
 from homeworth.llm.context_tree import MAX_DEPTH, SHARED_LEVELS, byte_log_probabilities
+from homeworth.llm.repeats import Folding
 from homeworth.sources.storage import checkpoint
 
 _SIGN_BIT = np.int64(-(2**63))
 _END_TOKEN = np.array([-1])
 _END_BYTE = "\n"
-_SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, n_bytes long"
+_SUMS = (
+    "doc_id long, held_out boolean, repeats long,"
+    " n_tokens long, n_known long, log_counts double, score double, n_bytes long"
+)
 
 
 class _Reading:
@@ -71,6 +75,7 @@ def _score(chunk: pa.RecordBatch, look_up: LookUp, depth: int) -> pa.RecordBatch
         {
             "doc_id": chunk["doc_id"],
             "held_out": chunk["held_out"],
+            "repeats": chunk["repeats"],
             "n_tokens": np.diff(words.starts) + 1,
             "n_known": words.sums((word_counts > 0).astype(np.int64)) + (end_count > 0),
             "log_counts": words.sums(np.log10(word_counts + 1)) + np.log10(end_count + 1),
@@ -102,9 +107,9 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, sizes: Lo
     grams = byte_log_probabilities(counts.where("key >= 0").toDF("gram", "n"), depth, sizes.shard_rows)
     table = tokens.selectExpr("key", "double(n) AS value").union(checkpoint(grams))
 
-    finish = partial(_score, depth=depth)
-    sums = map_with_lookup(texts, table, lambda chunk: _Reading(chunk, depth).keys(), finish, _SUMS, sizes)
-    return sums.select(
+    folding, finish = Folding(docs), partial(_score, depth=depth)
+    sums = map_with_lookup(folding.fold(texts), table, lambda own: _Reading(own, depth).keys(), finish, _SUMS, sizes)
+    return folding.unfold(sums).select(
         "doc_id",
         "held_out",
         "n_tokens",

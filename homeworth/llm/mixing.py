@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
+from homeworth.llm.repeats import arrival
 from homeworth.operators.ordering import running_totals
 from homeworth.sources.storage import checkpoint
 
@@ -90,7 +91,7 @@ def mix_sources(
     """
     spark, block_size = docs.sparkSession, settings.block_size
     size = F.greatest((F.length(corpus.text()) if size is None else size).cast("long"), F.lit(1))
-    sized = checkpoint(docs.select(corpus.row_key(), F.col("source").cast("string"), size.alias("size")))
+    sized = checkpoint(docs.select(corpus.row_key(), F.col("source").cast("string"), size.alias("size"), arrival()))
     totals = _source_sizes(sized, settings.max_sources)
     if callable(weights):
         weights = weights({source: -(-total // block_size) for source, total in totals.items()})
@@ -99,10 +100,11 @@ def mix_sources(
 
     columns = {"name": list(quotas), "source_no": range(len(quotas)), "quota": list(quotas.values())}
     numbered = pa.table(columns, pa.schema({"name": pa.string(), "source_no": pa.int64(), "quota": pa.int64()}))
+    draw = F.xxhash64(F.lit(settings.seed), "row_key").alias("draw")
     drawn = sized.join(F.broadcast(spark.createDataFrame(numbered)), F.col("source").eqNullSafe(F.col("name"))).select(
-        "row_key", "source", "source_no", "quota", "size", F.xxhash64(F.lit(settings.seed), "row_key").alias("draw")
+        "row_key", "source", "source_no", "quota", "size", "arrival", draw
     )
-    laid_out = running_totals(drawn, ["source_no"], ["draw", "row_key"], ["size"])
+    laid_out = running_totals(drawn, ["source_no"], ["draw", "row_key", "size", "arrival"], ["size"])
     spans = _cut_into_blocks(laid_out, F.col("quota") * -(-n_slots // period), settings)
 
     turns = F.broadcast(spark.createDataFrame(earliest_deadline_first(list(quotas.values()))))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.llm.arrays import as_lists, as_structs, owners_of, ranks_within, starts_of
+from homeworth.llm.repeats import arrival
 from homeworth.llm.routing import Router, fit_router
 from homeworth.sources.storage import checkpoint
 
@@ -66,7 +67,7 @@ def _draw(rows: DataFrame, n: int, seed: int) -> pa.Table:
 
 @dataclass(frozen=True, eq=False)
 class PartitionIndex:
-    """Rows (vec_id, embedding, partition), the router that placed them, and the size of each partition."""
+    """Rows (vec_id, embedding, partition, arrival), the router that placed them, and the size of each partition."""
 
     rows: DataFrame
     router: Router
@@ -86,7 +87,7 @@ class PartitionIndex:
         def partition_of(embeddings: pa.Array) -> pa.Array:
             return pa.array(router.log_odds(_matrix(embeddings, width)).argmax(axis=1))
 
-        rows = checkpoint(usable.withColumn("partition", partition_of("embedding")))
+        rows = checkpoint(usable.select("*", partition_of("embedding").alias("partition"), arrival()))
         sizes = dict(rows.groupBy("partition").count().collect())
         return cls(rows, router, np.array([sizes.get(part, 0) for part in range(n_parts)]), settings)
 
@@ -137,7 +138,7 @@ class PartitionIndex:
             "explode(array_distinct(flatten(transform(route, p -> sequence(p.first_slice, p.last_slice))))) AS slice",
         )
         start, size = (F.lit(values)[F.col("partition").cast("int")] for values in (starts, sizes))
-        place = start + F.pmod(F.xxhash64("vec_id", "embedding"), size)
+        place = start + F.pmod(F.xxhash64("arrival"), size)
         indexed = self.rows.withColumn("slice", F.floor(place / slice_rows))
         indexed = indexed.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
         cells = asking.groupBy("slice", "block").cogroup(indexed.groupBy("slice", "block"))

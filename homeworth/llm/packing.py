@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.llm.bin_packing import best_fit_decreasing, lower_bound, offsets_in_bins, repack_unfilled
+from homeworth.llm.repeats import arrival, is_crowded
 from homeworth.operators.joins import shuffled
 from homeworth.sources.storage import checkpoint
 
@@ -40,17 +41,20 @@ def pack_pieces(
     The certificate is the ``partition`` that holds the sequence, its ``n_sequences`` and its ``lower_bound``. Exchanges
     stop once one saves nothing, and never add a sequence. Every row gets a place of its own, repeated rows and null
     ids included; pieces of equal length are taken by id. A length that is null or not between 1 and ``capacity`` is an
-    error. Other columns pass through, and an empty table gives no rows.
+    error. Other columns pass through, and an empty table gives no rows. The sequences don't depend on how the rows are
+    stored, unless so many pieces agree in id, number and length that they must be dealt out by their position.
     """
     keys = ["length", "doc_id", "piece"]
-    stored = checkpoint(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), "doc_id", "piece"))
+    length = F.col("length").cast("long")
+    stored = checkpoint(pieces.select(F.struct("*").alias("row"), length, "doc_id", "piece", arrival()))
     n_pieces, n_fitting = stored.select(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length between 1 and the capacity of {capacity}")
 
     n_partitions = max(1, math.ceil(n_pieces / pieces_per_partition))
-    dealt = stored.withColumn("home", F.pmod(F.xxhash64(*keys), F.lit(n_partitions)))
-    in_home = Window.partitionBy("home").orderBy(*keys)
+    draw = F.xxhash64("arrival") if is_crowded(stored, *keys) else F.xxhash64(*keys)
+    dealt = stored.withColumn("home", F.pmod(draw, F.lit(n_partitions)))
+    in_home = Window.partitionBy("home").orderBy(*keys, "arrival")
     ticketed = dealt.withColumn("ticket", F.shiftleft("home", _LOCAL_BITS) + F.row_number().over(in_home))
 
     def pack(rows: pa.Table) -> pa.Table:

@@ -25,6 +25,7 @@ from homeworth.llm import corpus
 from homeworth.llm.arrays import byte_strings, owners_of, starts_of
 from homeworth.llm.components import smallest_reachable
 from homeworth.llm.groups import SaltedGroups, with_group_totals
+from homeworth.llm.repeats import arrival
 from homeworth.operators.joins import shuffled
 from homeworth.sources.storage import checkpoint
 
@@ -141,9 +142,9 @@ def find_near_duplicates(
     null ones too, have the fingerprint 0 and link like any other. Repeated rows each get a row, other columns are
     ignored, and an empty table gives no rows. ``max_bucket`` changes the plan, never the result.
     """
-    rows = checkpoint(docs.select(corpus.row_key(), fingerprint(shingle_words)))
+    rows = checkpoint(docs.select(corpus.row_key(), fingerprint(shingle_words), arrival()))
     roots = smallest_reachable(link_fingerprints(rows, max_distance, max_bucket)).toDF("fingerprint", "root")
-    copies = SaltedGroups(rows, ["fingerprint"], "row_key")
+    copies = SaltedGroups(rows, ["fingerprint"], "arrival")
     distinct = copies.summarise(first=F.min("row_key"), n=F.count("*")).join(shuffled(roots), "fingerprint", "left")
     rooted = checkpoint(distinct.withColumn("root", F.coalesce("root", "fingerprint")))
     led = with_group_totals(rooted, ["root"], "fingerprint", leader=F.min("first"), component_size=F.sum("n"))
