@@ -5,7 +5,7 @@ A ragged array is a flat array of values and ``starts``, the n + 1 offsets of it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2 * 1024**2
 # Where a distinct word is dear, larger chunks pay: each word is worked on once per chunk.
 LARGE_CHUNK_BYTES = 48 * 1024**2
+MEMO_BYTES = 48 * 1024**2
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -108,3 +109,25 @@ def _split_chunk(texts: pa.Array) -> Words:
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     encoded = parts.values.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], starts_of(is_word)[parts.offsets.to_numpy()])
+
+
+class WordMemo:
+    """A dear function of distinct words that remembers its results from one batch of a task to the next.
+
+    It learns until it holds ``max_bytes``. The frequent words are among the first that it meets, so none is evicted.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._words = pa.array([], pa.large_string())
+        self._results = compute(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.large_string())
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        new_words = words.filter(places < 0)
+        results = pa.concat_arrays([self._results, self._compute(new_words)])
+        found = results.take(np.where(places < 0, len(self._words) + np.cumsum(places < 0) - 1, places))
+        if self._words.nbytes + new_words.nbytes + results.nbytes <= self._max_bytes:
+            self._words, self._results = pa.concat_arrays([self._words, new_words]), results
+        return found

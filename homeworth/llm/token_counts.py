@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from homeworth.llm import corpus
-from homeworth.llm.arrays import LARGE_CHUNK_BYTES, as_structs, byte_strings, split_words
+from homeworth.llm.arrays import LARGE_CHUNK_BYTES, WordMemo, as_structs, byte_strings, split_words
 
 _ROOT = 0
 _STUCK = -1
@@ -90,10 +90,11 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     through, and an empty table gives no rows.
     """
     automaton = LongestMatchAutomaton(pieces)
+    pieces_in = WordMemo(lambda words: pa.array(np.fromiter(map(automaton.count, byte_strings(words)), np.int64)))
 
     def count(texts: pa.Array) -> pa.StructArray:
         words = split_words(texts)
-        n_pieces = np.fromiter(map(automaton.count, byte_strings(words.distinct)), np.int64)
+        n_pieces = pieces_in(words.distinct).to_numpy()
         unknown = (n_pieces == 0).astype(np.int64)
         return as_structs(
             n_words=np.diff(words.starts), n_tokens=words.sums(n_pieces + unknown), n_unknown=words.sums(unknown)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homeworth.llm import corpus
-from homeworth.llm.arrays import LARGE_CHUNK_BYTES, as_lists, as_structs, owners_of, split_words, starts_of
+from homeworth.llm.arrays import LARGE_CHUNK_BYTES, WordMemo, as_lists, as_structs, owners_of, split_words, starts_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -23,6 +23,7 @@ _SEPARATOR = "~"
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
 
 Respelling = Callable[[pa.Array], pa.Array]
+_WordEncoder = Callable[[pa.Array], pa.ListArray]
 
 
 def lower_case_and_detach_marks(words: pa.Array) -> pa.Array:
@@ -63,14 +64,14 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(starts_of(np.concatenate(all_lengths)).astype(np.int32), np.concatenate(all_ids))
 
 
-def _encode_respelled(tokenizer: Tokenizer, respell: Respelling, words: pa.Array) -> pa.ListArray:
+def _encode_respelled(ids_of: _WordEncoder, respell: Respelling, words: pa.Array) -> pa.ListArray:
     """Each word's ids, put together from those of the parts that it is respelled as."""
     parts = split_words(respell(words))
-    by_part = _encode_words(tokenizer, parts.distinct).take(parts.codes)
+    by_part = ids_of(parts.distinct).take(parts.codes)
     return pa.ListArray.from_arrays(by_part.offsets.take(parts.starts), by_part.values)
 
 
-def _encode_word_by_word(ids_of: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_word_by_word(ids_of: _WordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     by_word = ids_of(words.distinct)
     return by_word.take(words.codes).values.to_numpy(), words.sums(by_word.value_lengths().to_numpy())
@@ -103,13 +104,14 @@ def token_pieces(
     tokenized on its own, whatever its id; other columns are ignored, and an empty table gives no rows.
 
     Set ``word_by_word`` for a tokenizer that drops white space and never looks across it. A word is then tokenized
-    once per batch, which gives the same ids several times faster. ``respell`` saves more by writing different words
-    alike, and must leave their ids unchanged.
+    about once per task, which gives the same ids several times faster. ``respell`` saves more by writing different
+    words alike, and must leave their ids unchanged.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    ids_of = partial(_encode_respelled, tokenizer, respell) if respell else partial(_encode_words, tokenizer)
+    memo = WordMemo(partial(_encode_words, tokenizer))
+    ids_of = partial(_encode_respelled, memo, respell) if respell else memo
     encode = partial(_encode_word_by_word, ids_of) if word_by_word else partial(_encode_texts, tokenizer)
 
     def pieces_of(texts: pa.Array) -> pa.Array:

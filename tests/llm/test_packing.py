@@ -14,6 +14,7 @@ from homeworth.llm.bin_packing import best_fit_decreasing, lower_bound
 from homeworth.llm.corpus import tokenizer_file
 from homeworth.llm.packing import assemble_sequences, pack_pieces
 from homeworth.llm.tokenizing import ID_TYPE, lower_case_and_detach_marks, token_pieces
+from tests.helpers import settings as spark_settings
 from tests.llm.samples import documents, odd_rows, stored_rows
 
 
@@ -94,7 +95,7 @@ def test_only_plain_words_are_respelled():
     assert lower_case_and_detach_marks(words).to_pylist() == ["word ,", "été ?!", *words[2:].to_pylist()]
 
 
-def test_respelling_changes_no_id(spark):
+def test_respelling_and_remembering_words_changes_no_id(spark):
     # Made-up noise: random runs of letters, marks and special tokens.
     rng = random.Random(0)
     bits = [*"aZsÉßÿİΣ×'.,;:!?~1 \n\u0301\u0958\u00a0", "<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -102,7 +103,8 @@ def test_respelling_changes_no_id(spark):
     every_letter = [f"{letter}. A{letter}b?! {letter}" for letter in map(chr, range(0x250))]
     rows = [*odd_rows(), *enumerate(noise + every_letter, 20)]
     expected = by_tokenizing_whole_texts(rows, queries.PACKING_TOKENIZER, queries.SEQUENCE_TOKENS)
-    found = queries.packing_layout(documents(spark, rows)).collect()
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        found = queries.packing_layout(documents(spark, rows)).collect()
     assert Counter(row[:5] for row in found) == Counter((*piece[:4], crc32(piece[4])) for piece in expected)
 
 

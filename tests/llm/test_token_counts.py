@@ -1,12 +1,13 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from homeworth.llm import queries
-from homeworth.llm.arrays import CHUNK_BYTES, split_words
+from homeworth.llm.arrays import CHUNK_BYTES, WordMemo, split_words
 from homeworth.llm.corpus import tokenizer_file
 from homeworth.llm.token_counts import (
     LongestMatchAutomaton,
@@ -65,3 +66,19 @@ def test_stored_documents_need_no_shuffle(spark, data_dir):
     pieces = pieces_from_rank_file(tokenizer_file(queries.COUNTING_VOCABULARY))
     assert counts_in(counted) == by_building_pieces(stored_rows(data_dir), pieces)
     assert "Exchange" not in physical_plan(counted) and physical_plan(counted).count("in_chunks(") == 1
+
+
+@pytest.mark.parametrize(
+    ("max_bytes", "computed"), [(1000, "a bb ccc d"), (50, "a bb ccc ccc d"), (0, "a bb ccc a ccc d bb")]
+)
+def test_a_memo_computes_only_the_words_that_it_had_no_room_for(max_bytes, computed):
+    asked = []
+
+    def lengths(words):
+        asked.extend(words.to_pylist())
+        return pa.array(map(len, words.to_pylist()), pa.int64())
+
+    memo = WordMemo(lengths, max_bytes)
+    for batch in (["a", "bb"], [], ["ccc", "a"], ["ccc", "d", "bb"]):
+        assert memo(pa.array(batch, pa.string())).to_pylist() == [len(word) for word in batch]
+    assert asked == computed.split()
