@@ -2,10 +2,14 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all of ``docs``. All but the last return rows of ``docs`` with
 every column unchanged, extra ones included, and every stage turns an empty table into an empty one.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.llm import queries
@@ -13,6 +17,7 @@ from homeworth.llm.exact_dedup import drop_exact_duplicates
 from homeworth.llm.language_id import drop_unidentified, fit_language_code
 from homeworth.llm.mixing import mixed_documents
 from homeworth.llm.simhash import drop_near_duplicates
+from homeworth.session import build_session
 from homeworth.sources import storage
 
 
@@ -62,3 +67,23 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         folder = storage.run_once(spark, f"{out_dir}/{name}", lambda to: stage(spark, docs, sf_dir).write.parquet(to))
         docs = spark.read.parquet(folder)
     return docs
+
+
+def rows_by_stage(spark: SparkSession, out_dir: str) -> dict[str, int]:
+    """How many rows each finished stage under ``out_dir`` has handed on."""
+    folders = {name: storage.finished_attempt(spark, f"{out_dir}/{name}") for name, _ in STAGES}
+    return {name: spark.read.parquet(folder).count() for name, folder in folders.items() if folder}
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus, and print the rows after each stage.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="folder for the stages' tables; give it again to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.data, options.out)
+    for name, n_rows in rows_by_stage(spark, options.out).items():
+        print(f"{name}: {n_rows}")
+
+
+if __name__ == "__main__":
+    main()
