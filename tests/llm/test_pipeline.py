@@ -36,7 +36,7 @@ def test_mixing_and_packing_an_odd_table(spark):
     assert Counter(row.doc_id for row in first_pieces) == Counter(row[0] for row in odd_rows())
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_a_second_run_resumes(spark, tmp_path, monkeypatch):
+def test_each_stage_removes_what_was_planted_for_it_and_a_second_run_resumes(spark, tmp_path, monkeypatch, capsys):
     rng = random.Random(0)
     languages, sources = ["ka", "lo", "zh"] * 40, ["large"] * 90 + ["a", "b", "c"] * 10
     clean = [(n, prose(rng, 1500, lang), lang, source) for n, (lang, source) in enumerate(zip(languages, sources))]
@@ -56,6 +56,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_second_run_resumes(spa
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGES])
     assert corpus_pipeline.run(spark, folder, out).collect() == packed
+    corpus_pipeline.main([folder, out])
+    sizes = map(len, (identified, unique, distinct, mixed, packed))
+    assert capsys.readouterr().out.splitlines() == [f"{name}: {size}" for name, size in zip(STAGES, sizes)]
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
