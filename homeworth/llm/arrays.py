@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 * 1024**2
-# Where a distinct word is dear, larger chunks pay: each word is worked on once per chunk.
-LARGE_CHUNK_BYTES = 48 * 1024**2
+# Larger chunks pay where words go through a WordMemo, which is searched once per chunk.
+LARGE_CHUNK_BYTES = 12 * 1024**2
 MEMO_BYTES = 48 * 1024**2
 
 
