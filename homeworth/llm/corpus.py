@@ -48,7 +48,11 @@ def of_text(
 
     @F.arrow_udf(result_type)
     def in_chunks(*columns: pa.Array) -> pa.Array:
-        results = [compute(*(column[span] for column in columns)) for span in chunk_spans(columns[0], chunk_bytes)]
+        results = []
+        for span in chunk_spans(columns[0], chunk_bytes):
+            results.append(compute(*(column[span] for column in columns)))
+            # A worker outlives its task, and NumPy cannot reuse what Arrow has freed but keeps.
+            pa.default_memory_pool().release_unused()
         return results[0] if len(results) == 1 else pa.concat_arrays(results)
 
     return in_chunks(text(), *others)

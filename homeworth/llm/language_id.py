@@ -27,6 +27,8 @@ MIN_LEAD = 0.1
 
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 18
+# N-grams take some fifty times the room of their text, so few texts are decoded at a time.
+_CHUNK_BYTES = 512 * 1024
 # A margin is the weight of a text's n-grams per this many bytes. As many bytes again shrink that of a short text.
 _UNIT_BYTES = 8
 _EXHAUSTIVE_CODE_LANGUAGES = 5
@@ -195,9 +197,13 @@ def identify_languages(docs: DataFrame, code: LanguageCode, min_lead: float = MI
     is 'und' with score 0. Both kinds are rejected. A code that has learned no language calls every text 'und' and none
     ambiguous. Each row is judged on its own; other columns pass through, and an empty table gives no rows.
     """
-    return corpus.with_text_results(docs, lambda texts: code.decode(texts, min_lead), _FIELDS)
+    return corpus.with_text_results(docs, lambda texts: code.decode(texts, min_lead), _FIELDS, _CHUNK_BYTES)
 
 
 def drop_unidentified(docs: DataFrame, code: LanguageCode, min_lead: float = MIN_LEAD) -> DataFrame:
     """The rows that ``identify_languages`` doesn't reject, with all their columns unchanged."""
-    return docs.where(~corpus.of_text(lambda texts: code.decode(texts, min_lead).field("rejected"), "boolean"))
+
+    def are_rejected(texts: pa.Array) -> pa.Array:
+        return code.decode(texts, min_lead).field("rejected")
+
+    return docs.where(~corpus.of_text(are_rejected, "boolean", chunk_bytes=_CHUNK_BYTES))
