@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from homeworth.llm import corpus
 from homeworth.llm.arrays import as_lists, as_structs, byte_strings, owners_of, ranks_within
 from homeworth.llm.perfect_hash import PerfectHash
-from homeworth.llm.repeats import Folding
+from homeworth.llm.repeats import with_marks
 from homeworth.operators.joins import join_lookup, shuffled
 from homeworth.sources.storage import checkpoint
 
@@ -168,12 +168,10 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int, prob
     def hits_in(asked: pa.Table, shard: pa.Table) -> pa.Table:
         probe = partial(_are_dropped, hashes=_hashes_in(asked), holders=asked["holder"].to_numpy())
         hits = asked.filter(probe(shard.to_pylist()[0], min_documents=min_documents)) if len(shard) else asked[:0]
-        return hits.select(["holder", "checksum", "line_no"])
+        return hits.select(["holder", "mark", "line_no"])
 
-    document = ["holder", "checksum"]
-    rows = rows.select("*", _holder(), corpus.row_key()["checksum"].alias("checksum"))
+    rows, document = with_marks(rows, F.col("text")).select("*", _holder()), ["holder", "mark"]
     probes = rows.select(*document, _hashed_lines(index.min_length)).drop("is_first")
-    probes = Folding(rows).fold(probes).drop("repeats")
     probes = checkpoint(probes.withColumn("shard", F.pmod("address", F.lit(index.n_shards))))
     loads = checkpoint(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("n_copies")))
     own_copy = F.pmod(F.xxhash64(*document, "line_no"), "n_copies")
@@ -182,7 +180,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int, prob
         "shard", *_ARRAYS, "explode(sequence(0L, n_copies - 1)) AS copy"
     )
     cells = dealt.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
-    hits = cells.applyInArrow(hits_in, "holder long, checksum long, line_no int")
+    hits = cells.applyInArrow(hits_in, "holder long, mark long, line_no int")
     by_document = hits.groupBy(*document).agg(F.collect_set("line_no").alias("dropped"))
     marked = rows.join(shuffled(by_document), document, "left")
     return marked.withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
-from homeworth.llm.repeats import arrival
+from homeworth.llm.repeats import arrival, with_marks
+from homeworth.operators.joins import shuffled
 from homeworth.operators.ordering import running_totals
 from homeworth.sources.storage import checkpoint
 
@@ -76,6 +77,7 @@ def mix_sources(
     weights: Weights | Callable[[Weights], Weights] = damp_large_sources,
     size: Column | None = None,
     settings: MixSettings = MixSettings(),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The mix as one row per span, a span being the part of a document that lies in one block.
 
@@ -87,11 +89,13 @@ def mix_sources(
     ``weights`` maps each ``source`` to a number, or makes that mapping from the sources' sizes in blocks. A null source
     is the source None. Sources without a positive weight are left out, and weights without documents are ignored.
     ``size`` defaults to the text's code points; a null or empty document has size 1. Repeated rows and rows with a null
-    id are documents like any other, and an empty table gives no rows.
+    id are documents like any other, and an empty table gives no rows. The columns named in ``carry`` are returned too,
+    and break ties between rows with the same id and text.
     """
     spark, block_size = docs.sparkSession, settings.block_size
     size = F.greatest((F.length(corpus.text()) if size is None else size).cast("long"), F.lit(1))
-    sized = checkpoint(docs.select(corpus.row_key(), F.col("source").cast("string"), size.alias("size"), arrival()))
+    source = F.col("source").cast("string")
+    sized = checkpoint(docs.select(corpus.row_key(), *carry, source, size.alias("size"), arrival()))
     totals = _source_sizes(sized, settings.max_sources)
     if callable(weights):
         weights = weights({source: -(-total // block_size) for source, total in totals.items()})
@@ -102,16 +106,17 @@ def mix_sources(
     numbered = pa.table(columns, pa.schema({"name": pa.string(), "source_no": pa.int64(), "quota": pa.int64()}))
     draw = F.xxhash64(F.lit(settings.seed), "row_key").alias("draw")
     drawn = sized.join(F.broadcast(spark.createDataFrame(numbered)), F.col("source").eqNullSafe(F.col("name"))).select(
-        "row_key", "source", "source_no", "quota", "size", "arrival", draw
+        "row_key", *carry, "source", "source_no", "quota", "size", "arrival", draw
     )
-    laid_out = running_totals(drawn, ["source_no"], ["draw", "row_key", "size", "arrival"], ["size"])
+    laid_out = running_totals(drawn, ["source_no"], ["draw", "row_key", *carry, "size", "arrival"], ["size"])
     spans = _cut_into_blocks(laid_out, F.col("quota") * -(-n_slots // period), settings)
 
     turns = F.broadcast(spark.createDataFrame(earliest_deadline_first(list(quotas.values()))))
     scheduled = spans.withColumn("turn", F.col("block") % F.col("quota")).join(turns, ["source_no", "turn"])
     times = (f"(block DIV quota) * {period} + {name} AS {name}" for name in ("release", "deadline", "slot"))
     identity = ("row_key", "row_key.doc_id", "source", f"quota / {period} AS weight", "epoch")
-    return scheduled.selectExpr(*identity, "start", "length", "block", *times, "offset").where(F.col("slot") < n_slots)
+    mix = scheduled.selectExpr(*identity, "start", "length", "block", *times, "offset", *carry)
+    return mix.where(F.col("slot") < n_slots)
 
 
 def _source_sizes(sized: DataFrame, max_sources: int) -> dict[str | None, int]:
@@ -156,6 +161,14 @@ def mixed_documents(
     weights: Weights | Callable[[Weights], Weights] = damp_large_sources,
     settings: MixSettings = MixSettings(),
 ) -> DataFrame:
-    """The whole documents that begin inside the mix, in its order, with all their columns unchanged."""
-    begun = mix_sources(docs, weights, settings=settings).where("start = 0").select("row_key", "slot", "offset")
-    return corpus.attach_rows(begun, docs).orderBy("slot", "offset").select("row.*")
+    """The whole documents that begin inside the mix, in its order, with all their columns unchanged.
+
+    Rows with the same id and text stay apart, each with its own source and other columns.
+    """
+    rows = docs.select(F.struct("*").alias("row"), corpus.doc_id(), corpus.text(), "source")
+    beside_text = F.col("row").withField("text", F.col("row.text").isNull())
+    rows, document = with_marks(rows, beside_text.cast("string")), ["row_key", "mark"]
+    begun = mix_sources(rows, weights, settings=settings, carry=["mark"]).where("start = 0")
+    whole = rows.select(corpus.row_key(), "mark", "row").dropDuplicates(document)
+    placed = shuffled(begun.select(*document, "slot", "offset")).join(whole, document)
+    return placed.orderBy("slot", "offset").select("row.*")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
+from homeworth.sources.storage import checkpoint
 
 # So many identical rows may share a task.
 CROWD = 1024
@@ -25,6 +26,17 @@ def is_crowded(rows: DataFrame, *keys: Column | str) -> bool:
     return not rows.groupBy(*keys).count().where(F.col("count") > CROWD).isEmpty()
 
 
+def with_marks(rows: DataFrame, content: Column) -> DataFrame:
+    """Add ``mark``, which together with ``doc_id`` leads results back to their rows.
+
+    Rows share both only if they agree in ``content``, and never more than ``CROWD`` of them: where an id is crowded,
+    the rows are stored and numbered instead of being hashed.
+    """
+    if is_crowded(rows, "doc_id"):
+        return checkpoint(rows.withColumn("mark", arrival()))
+    return rows.withColumn("mark", F.xxhash64(content))
+
+
 class Folding:
     """Folds rows that derive from ``docs``. Unless some id of ``docs`` is crowded, neither step moves any row."""
 

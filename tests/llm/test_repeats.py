@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from homeworth.llm.exact_dedup import find_exact_duplicates
 from homeworth.llm.line_dedup import LineIndex, drop_shared_lines
 from homeworth.llm.lm_scoring import score_documents
-from homeworth.llm.mixing import mix_sources
+from homeworth.llm.mixing import mix_sources, mixed_documents
 from homeworth.llm.packing import pack_pieces
 from homeworth.llm.repeats import CROWD, Folding
 from homeworth.llm.simhash import find_near_duplicates
@@ -53,10 +53,12 @@ def test_near_duplicates(docs):
     assert Counter(map(tuple, found.collect())) == {(None, N_REPEATS): N_REPEATS, (1, 1): 1, (2, 2): 2}
 
 
-def test_lines_probed_at_their_shards(spark):
+def test_lines_probed_at_their_shards_come_back_in_several_tasks(spark, as_if_large):
     docs = documents(spark, [*ROWS, (3, TEXT)])
-    cleaned = drop_shared_lines(docs, LineIndex.build(docs), max_broadcast_bytes=0).select("doc_id", "n_dropped")
-    assert Counter(map(tuple, cleaned.collect())) == {(None, 1): N_REPEATS, (1, 0): 1, (2, 0): 2, (3, 0): 1}
+    cleaned = drop_shared_lines(docs, LineIndex.build(docs), max_broadcast_bytes=0)
+    found = cleaned.select("doc_id", "n_dropped", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:2] for row in found) == {(None, 1): N_REPEATS, (1, 0): 1, (2, 0): 2, (3, 0): 1}
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
 
 
 def test_scores_are_those_of_the_same_texts_under_different_ids(spark, docs):
@@ -71,6 +73,13 @@ def test_every_repeat_has_its_own_place_in_a_mix(docs):
     assert spans.length.sum() == sum(len(row[1]) for row in ROWS)
 
 
+@pytest.mark.parametrize("n_repeats", [2, CROWD])
+def test_rows_with_one_id_and_text_keep_their_own_columns_in_a_mix(spark, n_repeats):
+    alike = [(None, text, lang, source) for text in (None, "", "ka") for lang in ("ka", None) for source in ("a", "b")]
+    docs = documents(spark, alike * n_repeats)
+    assert Counter(mixed_documents(docs).collect()) == Counter(docs.collect())
+
+
 def test_identical_pieces_are_packed_in_partitions_of_bounded_size(spark):
     pieces = spark.range(N_REPEATS).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "10 AS length")
     packed = pack_pieces(pieces, capacity=20, pieces_per_partition=500).toPandas()
