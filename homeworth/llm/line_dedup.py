@@ -27,7 +27,8 @@ from homeworth.llm import corpus
 from homeworth.llm.arrays import as_lists, as_structs, byte_strings, owners_of, ranks_within
 from homeworth.llm.perfect_hash import PerfectHash
 from homeworth.llm.repeats import with_marks
-from homeworth.operators.joins import join_lookup, shuffled
+from homeworth.llm.replicas import meet_replicas
+from homeworth.operators.joins import shuffled
 from homeworth.sources.storage import checkpoint
 
 _NO_ID = -(2**63)
@@ -173,13 +174,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int, prob
     rows, document = with_marks(rows, F.col("text")).select("*", _holder()), ["holder", "mark"]
     probes = rows.select(*document, _hashed_lines(index.min_length)).drop("is_first")
     probes = checkpoint(probes.withColumn("shard", F.pmod("address", F.lit(index.n_shards))))
-    loads = checkpoint(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("n_copies")))
-    own_copy = F.pmod(F.xxhash64(*document, "line_no"), "n_copies")
-    dealt = join_lookup(probes, loads, ["shard"]).withColumn("copy", own_copy).drop("n_copies")
-    copies = index.shards.join(shuffled(loads), "shard").selectExpr(
-        "shard", *_ARRAYS, "explode(sequence(0L, n_copies - 1)) AS copy"
-    )
-    cells = dealt.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
+    cells = meet_replicas(probes, index.shards, "shard", [*document, "line_no"], probes_per_task)
     hits = cells.applyInArrow(hits_in, "holder long, mark long, line_no int")
     by_document = hits.groupBy(*document).agg(F.collect_set("line_no").alias("dropped"))
     marked = rows.join(shuffled(by_document), document, "left")

@@ -4,7 +4,8 @@ A classifier, fitted on a bounded sample, puts every vector into a partition and
 ones, whose vectors are then ranked exactly. How many partitions a query needs is measured against exhaustive search.
 
 The partitions are laid end to end and cut into slices of equal size, so a crowded partition is shared among tasks. A
-task ranks one slice for one block of the queries that are routed to it.
+task ranks one slice for one block of the queries that are routed to it. Each slice has blocks of its own, so what is
+shuffled follows the number of probes, not the product of all queries and all vectors.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from homeworth.llm.arrays import as_lists, as_structs, owners_of, ranks_within, starts_of
 from homeworth.llm.repeats import arrival
+from homeworth.llm.replicas import meet_replicas
 from homeworth.llm.routing import Router, fit_router
 from homeworth.sources.storage import checkpoint
 
@@ -115,8 +117,6 @@ class PartitionIndex:
         starts = starts_of(sizes)
         even_share = math.ceil(starts[-1] / spark.sparkContext.defaultParallelism)
         slice_rows = max(1, min(self.settings.slice_rows, even_share))
-        queries = checkpoint(_one_vector_per_id(queries))
-        n_blocks = max(1, math.ceil(queries.count() / self.settings.block_queries))
 
         @F.arrow_udf("array<struct<partition: bigint, first_slice: bigint, last_slice: bigint>>")
         def route_of(embeddings: pa.Array) -> pa.Array:
@@ -130,18 +130,16 @@ class PartitionIndex:
         def rank_slice(asking: pa.Table, indexed: pa.Table) -> pa.Table:
             return _best_in_slice(asking, indexed, width, k)
 
-        asking = queries.withColumn("route", route_of("embedding")).selectExpr(
+        asking = checkpoint(_one_vector_per_id(queries).withColumn("route", route_of("embedding"))).selectExpr(
             "vec_id AS query_id",
             "embedding AS query",
             "route.partition AS partitions",
-            f"pmod(xxhash64(vec_id), {n_blocks}) AS block",
             "explode(array_distinct(flatten(transform(route, p -> sequence(p.first_slice, p.last_slice))))) AS slice",
         )
         start, size = (F.lit(values)[F.col("partition").cast("int")] for values in (starts, sizes))
         place = start + F.pmod(F.xxhash64("arrival"), size)
         indexed = self.rows.withColumn("slice", F.floor(place / slice_rows))
-        indexed = indexed.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
-        cells = asking.groupBy("slice", "block").cogroup(indexed.groupBy("slice", "block"))
+        cells = meet_replicas(asking, indexed, "slice", ["query_id"], self.settings.block_queries)
         found = cells.applyInArrow(rank_slice, "query_id long, vec_id long, score double, partition long")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", "partition"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "partition").where(F.col("rank") <= k)
