@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
-from homeworth.llm.arrays import as_structs, flat_bytes, lower_case_letters, owners_of, split_words
+from homeworth.llm.arrays import as_structs, flat_bytes, lower_case_letters, owners_of, split_words, starts_of
 from homeworth.llm.examples import SampleBounds, candidates, draw_examples
 
 UNDETERMINED = "und"
@@ -137,15 +137,21 @@ def fit_language_code(docs: DataFrame, bounds: SampleBounds = LANGUAGE_SAMPLE) -
     """
     usable = docs.where(corpus.text().rlike(r"\p{L}"))
     labelled = candidates(usable, F.col("lang").cast("string").alias("label"))
-    examples = draw_examples(docs, labelled, bounds).toArrow().sort_by("example")
+    snippets = corpus.of_text(_snippets, "array<string>").alias("snippets")
+    examples = draw_examples(docs, labelled, bounds).select("example", "label", snippets)
+    code = _fit_code(examples.toArrow().sort_by("example"), np.random.default_rng(bounds.seed))
+    pa.default_memory_pool().release_unused()
+    return code
+
+
+def _fit_code(examples: pa.Table, rng: np.random.Generator) -> LanguageCode:
     languages, language_of = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    rng = np.random.default_rng(bounds.seed)
     codewords = make_codewords(len(languages), rng)
     if len(languages) < 2:
         return LanguageCode(tuple(languages), codewords, np.zeros((0, 0)), np.zeros(codewords.shape))
 
-    snippets, example_of = _snippets(examples["text"].combine_chunks())
-    labels = language_of[example_of]
+    by_example = examples["snippets"].combine_chunks()
+    snippets, labels = by_example.flatten(), language_of[by_example.value_parent_indices().to_numpy()]
     # A language's first snippet is always trained on, however little text it has.
     unseen = np.arange(len(labels)) % _VALIDATION_EVERY == 0
     unseen[np.unique(labels, return_index=True)[1]] = False
@@ -153,13 +159,14 @@ def fit_language_code(docs: DataFrame, bounds: SampleBounds = LANGUAGE_SAMPLE) -
 
     checked = rng.permutation(np.flatnonzero(unseen))[:_VALIDATION_SNIPPETS]
     right = np.ones(codewords.shape)
-    margins = _Features(snippets.take(checked)).margins(weights)
-    np.add.at(right, labels[checked], margins * codewords[labels[checked]] > 0)
+    for part in np.array_split(checked, len(checked) // _SNIPPETS_PER_STEP + 1):
+        margins = _Features(snippets.take(part)).margins(weights)
+        np.add.at(right, labels[part], margins * codewords[labels[part]] > 0)
     return LanguageCode(tuple(languages), codewords, weights, right / right.sum(axis=1, keepdims=True))
 
 
-def _snippets(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Consecutive runs of words that cover the texts, and the text that each is from.
+def _snippets(texts: pa.Array) -> pa.ListArray:
+    """For each text, consecutive runs of words that cover it.
 
     Very long words are cut too, so that a script without spaces still gives short snippets.
     """
@@ -168,7 +175,7 @@ def _snippets(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = [np.arange(start, stop, _SNIPPET_WORDS) for start, stop in zip(words.starts, words.starts[1:])]
     starts = np.concatenate([*cuts, words.starts[-1:]]).astype(np.int32)
     runs = pa.ListArray.from_arrays(starts, words.distinct.cast(pa.string()).take(words.codes))
-    return pc.binary_join(runs, " "), np.repeat(np.arange(len(texts)), [len(own) for own in cuts])
+    return pa.ListArray.from_arrays(starts_of([len(own) for own in cuts]).astype(np.int32), pc.binary_join(runs, " "))
 
 
 def _fit_classifiers(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,28 @@ def _encode_word_by_word(ids_of: _WordEncoder, texts: pa.Array) -> tuple[np.ndar
     return by_word.take(words.codes).values.to_numpy(), words.sums(by_word.value_lengths().to_numpy())
 
 
+class _Encoder:
+    """Gives the ids of all texts, and how many each has. Only the tasks that call it parse the tokenizer."""
+
+    def __init__(self, definition: bytes, word_by_word: bool, respell: Respelling | None) -> None:
+        self._definition, self._word_by_word, self._respell = definition, word_by_word, respell
+        self._encode = None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._encode = self._encode or self._parse()
+        return self._encode(texts)
+
+    def _parse(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if not self._word_by_word:
+            return partial(_encode_texts, tokenizer)
+        memo = WordMemo(partial(_encode_words, tokenizer))
+        ids_of = partial(_encode_respelled, memo, self._respell) if self._respell else memo
+        return partial(_encode_word_by_word, ids_of)
+
+
 def _cut(ids: np.ndarray, starts: np.ndarray, max_length: int) -> pa.ListArray:
     """Each document's list of pieces."""
     first_pieces = starts_of(-(-np.diff(starts) // max_length))
@@ -107,12 +130,7 @@ def token_pieces(
     about once per task, which gives the same ids several times faster. ``respell`` saves more by writing different
     words alike, and must leave their ids unchanged.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    memo = WordMemo(partial(_encode_words, tokenizer))
-    ids_of = partial(_encode_respelled, memo, respell) if respell else memo
-    encode = partial(_encode_word_by_word, ids_of) if word_by_word else partial(_encode_texts, tokenizer)
+    encode = _Encoder(Path(tokenizer_path).read_bytes(), word_by_word, respell)
 
     def pieces_of(texts: pa.Array) -> pa.Array:
         ids, lengths = encode(texts)
