@@ -5,13 +5,12 @@ released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Giving e
 earliest deadline meets every deadline (Baruah and others, 1996), so after any t slots a source has had more than
 wt - 1 and fewer than wt + 1 of them.
 
-Weights are whole shares of a period, after which the schedule repeats. One period is worked out, whatever the size of
-the corpus, and every block's slot follows from it by arithmetic.
+Weights are exact fractions, whatever the size of the corpus. Tasks work out the slots (see ``pfair``), which are then
+joined to the blocks.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
+from homeworth.llm.pfair import Schedule
 from homeworth.llm.repeats import arrival, with_marks
 from homeworth.operators.joins import shuffled
 from homeworth.operators.ordering import running_totals
@@ -34,19 +34,18 @@ Weights = Mapping[str | None, float]
 class MixSettings:
     """``block_size`` is in the unit of the documents' sizes, and a source may be read ``max_epochs`` times.
 
-    Weights whose exact period would be longer than ``resolution`` slots, or a hundred per source if that is more, are
-    rounded down to shares of that many. More than ``max_sources`` sources are refused. Together the two bound the
-    tables that are broadcast.
+    A task schedules ``stretch`` slots at a time, which only shares out the work. More than ``max_sources`` sources are
+    refused.
     """
 
     block_size: int = 8192
     max_epochs: int = 1
-    resolution: int = 10_000
+    stretch: int = 8192
     max_sources: int = 10_000
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.block_size, self.max_epochs, self.resolution, self.max_sources) < 1:
+        if min(self.block_size, self.max_epochs, self.stretch, self.max_sources) < 1:
             raise ValueError(f"sizes and counts must be at least 1: {self}")
 
 
@@ -56,22 +55,6 @@ def damp_large_sources(blocks: Weights, exponent: float = 0.5) -> Weights:
     return {source: min(size, math.ceil(mean * (size / mean) ** exponent)) for source, size in blocks.items()}
 
 
-def earliest_deadline_first(quotas: Sequence[int]) -> pa.Table:
-    """One period in which source s gets ``quotas[s]`` slots, in order of slot. Ties go to the smaller source."""
-    period = sum(quotas)
-    waiting, released = [(0, source, 0) for source in range(len(quotas))], []
-    turns = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            release, source, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn + 1) * period // quotas[source]), source, turn, release))
-        deadline, source, turn, release = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * period // quotas[source], source, turn + 1))
-        turns.append({"source_no": source, "turn": turn, "release": release, "deadline": deadline, "slot": slot})
-    names = ("source_no", "turn", "release", "deadline", "slot")
-    return pa.Table.from_pylist(turns, pa.schema(dict.fromkeys(names, pa.int64())))
-
-
 def mix_sources(
     docs: DataFrame,
     weights: Weights | Callable[[Weights], Weights] = damp_large_sources,
@@ -83,8 +66,8 @@ def mix_sources(
 
     The columns are row_key, doc_id, source, weight, epoch, the span's start in its document and its length, its block
     in the source, that block's release, deadline and slot, and the span's offset in the block. Reading spans by (slot,
-    offset) gives the training stream. It ends when the next block of some source would exceed ``max_epochs``. A source
-    too light for one share of the period still gets one, and leaves its slots empty once it is used up.
+    offset) gives the training stream. It ends at the deadline by which the first source has been read ``max_epochs``
+    times, so that source is used in full.
 
     ``weights`` maps each ``source`` to a number, or makes that mapping from the sources' sizes in blocks. A null source
     is the source None. Sources without a positive weight are left out, and weights without documents are ignored.
@@ -100,23 +83,22 @@ def mix_sources(
     if callable(weights):
         weights = weights({source: -(-total // block_size) for source, total in totals.items()})
     quotas, n_slots = _plan(totals, weights, settings)
-    period = max(sum(quotas.values()), 1)
+    schedule = Schedule(list(quotas.values()), [1] * len(quotas))
 
-    columns = {"name": list(quotas), "source_no": range(len(quotas)), "quota": list(quotas.values())}
-    numbered = pa.table(columns, pa.schema({"name": pa.string(), "source_no": pa.int64(), "quota": pa.int64()}))
+    shares = [quota / schedule.period for quota in schedule.quotas]
+    columns = [list(quotas), schedule.first_sources, shares, schedule.n_released(n_slots)]
+    types = {"name": pa.string(), "source_no": pa.int64(), "weight": pa.float64(), "needed": pa.int64()}
+    numbered = pa.table(dict(zip(types, columns)), pa.schema(types))
     draw = F.xxhash64(F.lit(settings.seed), "row_key").alias("draw")
     drawn = sized.join(F.broadcast(spark.createDataFrame(numbered)), F.col("source").eqNullSafe(F.col("name"))).select(
-        "row_key", *carry, "source", "source_no", "quota", "size", "arrival", draw
+        "row_key", *carry, "source", "source_no", "weight", "needed", "size", "arrival", draw
     )
     laid_out = running_totals(drawn, ["source_no"], ["draw", "row_key", *carry, "size", "arrival"], ["size"])
-    spans = _cut_into_blocks(laid_out, F.col("quota") * -(-n_slots // period), settings)
+    spans = _cut_into_blocks(laid_out, F.col("needed"), settings)
 
-    turns = F.broadcast(spark.createDataFrame(earliest_deadline_first(list(quotas.values()))))
-    scheduled = spans.withColumn("turn", F.col("block") % F.col("quota")).join(turns, ["source_no", "turn"])
-    times = (f"(block DIV quota) * {period} + {name} AS {name}" for name in ("release", "deadline", "slot"))
-    identity = ("row_key", "row_key.doc_id", "source", f"quota / {period} AS weight", "epoch")
-    mix = scheduled.selectExpr(*identity, "start", "length", "block", *times, "offset", *carry)
-    return mix.where(F.col("slot") < n_slots)
+    mix = spans.join(shuffled(schedule.slots(spark, n_slots, settings.stretch)), ["source_no", "block"])
+    identity = ("row_key", "row_key.doc_id", "source", "weight", "epoch")
+    return mix.select(*identity, "start", "length", "block", "release", "deadline", "slot", "offset", *carry)
 
 
 def _source_sizes(sized: DataFrame, max_sources: int) -> dict[str | None, int]:
@@ -133,13 +115,10 @@ def _plan(totals: Mapping[str | None, int], weights: Weights, settings: MixSetti
     exact = {source: Fraction(str(weights[source])) for source in totals if weights.get(source)}
     all_weight = sum(exact.values())
     shares = {source: weight / all_weight for source, weight in exact.items()}
-    longest = max(settings.resolution, 100 * len(shares))
-    steps = min(math.lcm(*(share.denominator for share in shares.values())), longest)
-    quotas = {source: max(1, int(share * steps)) for source, share in shares.items()}
-    period = sum(quotas.values())
+    period = math.lcm(*(share.denominator for share in shares.values()))
+    quotas = {source: int(share * period) for source, share in shares.items()}
     supply = {source: -(-settings.max_epochs * totals[source] // settings.block_size) for source in shares}
-    lasts = (supply[source] * period // quotas[source] for source, share in shares.items() if share * steps >= 1)
-    return quotas, min(lasts, default=0)
+    return quotas, min((math.ceil(supply[source] / share) for source, share in shares.items()), default=0)
 
 
 def _cut_into_blocks(laid_out: DataFrame, blocks_needed: Column, settings: MixSettings) -> DataFrame:

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from homeworth.llm import queries
-from homeworth.llm.mixing import MixSettings, damp_large_sources, earliest_deadline_first, mix_sources, mixed_documents
+from homeworth.llm.mixing import MixSettings, damp_large_sources, mix_sources, mixed_documents
+from homeworth.llm.pfair import Schedule, earliest_deadline_first, low_points
 from tests.llm.samples import documents, odd_rows
 
 
@@ -38,6 +39,31 @@ def test_no_source_is_ever_a_whole_block_from_its_share(quotas):
         assert np.abs(lag).max() < sum(quotas) and lag[-1] == 0
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 3)), min_size=1, max_size=8), st.integers(1, 20))
+def test_stretches_give_the_order_of_a_single_run(groups, length):
+    whole = earliest_deadline_first([quota for quota, count in groups for _ in range(count)])
+    schedule, lows = Schedule(*zip(*groups)), np.array([[0, 0]])
+    for start in range(0, len(whole), length):
+        stop = min(start + length, len(whole))
+        assert schedule.stretch(start, stop, lows).equals(whole[start:stop])
+        lows = low_points(lows, schedule.backlog_lows(start, stop))
+
+
+@pytest.mark.parametrize("weights", [dict, {"a": 2 / 3, "b": 1 / 7, "c": 0.1 + 0.02, "tiny": 1 / 30_011}])
+def test_a_long_mix_with_a_tiny_source_keeps_to_the_requested_weights(spark, weights):
+    sizes = {"a": 23_003, "b": 9_001, "c": 4_999, "tiny": 1}
+    docs = documents(spark, [(n, "x" * size, None, source) for n, (source, size) in enumerate(sizes.items())])
+    spans = in_order(mix_sources(docs, weights, settings=MixSettings(block_size=1)))
+    assert_fair(spans)
+    wanted = sizes if weights is dict else weights
+    for source, weight in wanted.items():
+        lag = (spans.source == source).cumsum() - weight / sum(wanted.values()) * (spans.slot + 1)
+        assert lag.abs().max() < 1
+    used = Counter(spans.source)
+    assert used == sizes if weights is dict else used["tiny"] == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_full_blocks_follow_the_weights_until_a_source_runs_out(spark):
     docs, weights = documents(spark, uneven_rows()), {"a": 0.2, "b": 0.5, None: 0.3, "absent": 4}
@@ -60,9 +86,9 @@ def test_a_small_source_is_repeated_in_epochs_and_one_without_weight_is_left_out
     assert Counter(zip(spans.source, spans.epoch)) == {("a", 0): 12, ("b", 0): 4, ("b", 1): 4, ("b", 2): 4}
 
 
-def test_a_source_below_the_resolution_is_kept_and_does_not_end_the_mix(spark):
+def test_a_tiny_source_is_kept_and_does_not_end_the_mix(spark):
     rows = [(0, "x", None, "tiny"), (1, "x" * 5000, None, "large")]
-    spans = in_order(mix_sources(documents(spark, rows), dict, settings=MixSettings(block_size=1, resolution=1)))
+    spans = in_order(mix_sources(documents(spark, rows), dict, settings=MixSettings(block_size=1)))
     assert spans.groupby("source").length.sum().to_dict() == {"tiny": 1, "large": 5000}
 
 
