@@ -6,7 +6,7 @@ earliest deadline meets every deadline (Baruah and others, 1996), so after any t
 wt - 1 and fewer than wt + 1 of them.
 
 Weights are exact fractions, whatever the size of the corpus. Tasks work out the slots (see ``pfair``), which are then
-joined to the blocks.
+joined to the blocks. Sources stay in a table, and only one row for each distinct weight is collected.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
 from homeworth.llm.pfair import Schedule
 from homeworth.llm.repeats import arrival, with_marks
-from homeworth.operators.joins import shuffled
+from homeworth.operators.joins import join_lookup, shuffled
 from homeworth.operators.ordering import running_totals
 from homeworth.sources.storage import checkpoint
 
@@ -34,18 +34,16 @@ Weights = Mapping[str | None, float]
 class MixSettings:
     """``block_size`` is in the unit of the documents' sizes, and a source may be read ``max_epochs`` times.
 
-    A task schedules ``stretch`` slots at a time, which only shares out the work. More than ``max_sources`` sources are
-    refused.
+    A task schedules ``stretch`` slots at a time, which only shares out the work.
     """
 
     block_size: int = 8192
     max_epochs: int = 1
     stretch: int = 8192
-    max_sources: int = 10_000
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.block_size, self.max_epochs, self.stretch, self.max_sources) < 1:
+        if min(self.block_size, self.max_epochs, self.stretch) < 1:
             raise ValueError(f"sizes and counts must be at least 1: {self}")
 
 
@@ -75,50 +73,66 @@ def mix_sources(
     id are documents like any other, and an empty table gives no rows. The columns named in ``carry`` are returned too,
     and break ties between rows with the same id and text.
     """
-    spark, block_size = docs.sparkSession, settings.block_size
     size = F.greatest((F.length(corpus.text()) if size is None else size).cast("long"), F.lit(1))
     source = F.col("source").cast("string")
     sized = checkpoint(docs.select(corpus.row_key(), *carry, source, size.alias("size"), arrival()))
-    totals = _source_sizes(sized, settings.max_sources)
-    if callable(weights):
-        weights = weights({source: -(-total // block_size) for source, total in totals.items()})
-    quotas, n_slots = _plan(totals, weights, settings)
-    schedule = Schedule(list(quotas.values()), [1] * len(quotas))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("total"))
+    sources, schedule, n_slots = _plan(_weigh(totals, weights, settings.block_size), settings)
 
-    shares = [quota / schedule.period for quota in schedule.quotas]
-    columns = [list(quotas), schedule.first_sources, shares, schedule.n_released(n_slots)]
-    types = {"name": pa.string(), "source_no": pa.int64(), "weight": pa.float64(), "needed": pa.int64()}
-    numbered = pa.table(dict(zip(types, columns)), pa.schema(types))
-    draw = F.xxhash64(F.lit(settings.seed), "row_key").alias("draw")
-    drawn = sized.join(F.broadcast(spark.createDataFrame(numbered)), F.col("source").eqNullSafe(F.col("name"))).select(
-        "row_key", *carry, "source", "source_no", "weight", "needed", "size", "arrival", draw
-    )
+    drawn = sized.select("*", _source_key(), F.xxhash64(F.lit(settings.seed), "row_key").alias("draw"))
+    drawn = join_lookup(drawn, sources, ["source_key"]).where("source_no IS NOT NULL").drop("source_key")
     laid_out = running_totals(drawn, ["source_no"], ["draw", "row_key", *carry, "size", "arrival"], ["size"])
     spans = _cut_into_blocks(laid_out, F.col("needed"), settings)
 
-    mix = spans.join(shuffled(schedule.slots(spark, n_slots, settings.stretch)), ["source_no", "block"])
+    mix = spans.join(shuffled(schedule.slots(docs.sparkSession, n_slots, settings.stretch)), ["source_no", "block"])
     identity = ("row_key", "row_key.doc_id", "source", "weight", "epoch")
     return mix.select(*identity, "start", "length", "block", "release", "deadline", "slot", "offset", *carry)
 
 
-def _source_sizes(sized: DataFrame, max_sources: int) -> dict[str | None, int]:
-    totals = sized.groupBy("source").sum("size").orderBy("source").take(max_sources + 1)
-    if len(totals) > max_sources:
-        raise ValueError(f"there are more than max_sources = {max_sources} sources; group them or raise the setting")
-    return dict(totals)
+def _source_key() -> Column:
+    """The source as a string that is never null and sorts alike."""
+    return F.expr("coalesce(concat('=', source), '')").alias("source_key")
 
 
-def _plan(totals: Mapping[str | None, int], weights: Weights, settings: MixSettings) -> tuple[dict, int]:
-    """Each source's slots per period, and the number of slots that the sources can fill at those rates."""
+def _weigh(totals: DataFrame, weights: Weights | Callable[[Weights], Weights], block_size: int) -> DataFrame:
+    """The sources with a positive weight, spelt exactly in ``ratio``. Only a caller's function collects them."""
+    totals = totals.withColumn("blocks", F.expr(f"(total + {block_size - 1}) DIV {block_size}"))
+    if weights is damp_large_sources:
+        mean = totals.select(F.avg("blocks")).first()[0] or 1.0
+        damped = F.least("blocks", F.ceil(mean * F.sqrt(F.col("blocks") / mean)))
+        return totals.select(_source_key(), "total", damped.cast("string").alias("ratio"))
+    if callable(weights):
+        weights = weights(dict(totals.select("source", "blocks").orderBy("source").collect()))
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    exact = {source: Fraction(str(weights[source])) for source in totals if weights.get(source)}
-    all_weight = sum(exact.values())
-    shares = {source: weight / all_weight for source, weight in exact.items()}
-    period = math.lcm(*(share.denominator for share in shares.values()))
-    quotas = {source: int(share * period) for source, share in shares.items()}
-    supply = {source: -(-settings.max_epochs * totals[source] // settings.block_size) for source in shares}
-    return quotas, min((math.ceil(supply[source] / share) for source, share in shares.items()), default=0)
+    given = [{"source": source, "ratio": str(Fraction(str(weight)))} for source, weight in weights.items() if weight]
+    table = pa.Table.from_pylist(given, pa.schema({"source": pa.string(), "ratio": pa.string()}))
+    ratios = totals.sparkSession.createDataFrame(table).select(_source_key(), "ratio")
+    return shuffled(totals.select(_source_key(), "total")).join(ratios, "source_key")
+
+
+def _plan(weighed: DataFrame, settings: MixSettings) -> tuple[DataFrame, Schedule, int]:
+    """Each source's number, share and blocks needed, their schedule, and the number of slots that they can fill."""
+    members = running_totals(weighed.withColumn("n", F.lit(1).cast("long")), ["ratio"], ["source_key"])
+    facts = F.count("*").alias("n"), F.min("total").alias("least"), F.min("source_key").alias("first")
+    groups = sorted(members.groupBy("ratio").agg(*facts).collect(), key=lambda group: group.first)
+    schedule, n_slots = _schedule(groups, settings)
+
+    shares = [quota / schedule.period for quota in schedule.quotas]
+    columns = [[group.ratio for group in groups], schedule.first_sources, shares, schedule.n_released(n_slots)]
+    types = {"ratio": pa.string(), "first_no": pa.int64(), "weight": pa.float64(), "needed": pa.int64()}
+    by_ratio = weighed.sparkSession.createDataFrame(pa.table(dict(zip(types, columns)), pa.schema(types)))
+    sources = members.join(F.broadcast(by_ratio), "ratio").withColumn("source_no", F.expr("first_no + n_before"))
+    return checkpoint(sources.select("source_key", "source_no", "weight", "needed")), schedule, n_slots
+
+
+def _schedule(groups: Sequence[Row], settings: MixSettings) -> tuple[Schedule, int]:
+    ratios = [Fraction(group.ratio) for group in groups]
+    scale = math.lcm(*(ratio.denominator for ratio in ratios))
+    schedule = Schedule([int(ratio * scale) for ratio in ratios], [group.n for group in groups])
+    supplies = (-(-settings.max_epochs * group.least // settings.block_size) for group in groups)
+    ends = (-(-supply * schedule.period // quota) for supply, quota in zip(supplies, schedule.quotas))
+    return schedule, min(ends, default=0)
 
 
 def _cut_into_blocks(laid_out: DataFrame, blocks_needed: Column, settings: MixSettings) -> DataFrame:

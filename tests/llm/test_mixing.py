@@ -108,10 +108,21 @@ def test_odd_rows_at_their_natural_weights_are_all_used(spark):
     assert (spans.start == 0).sum() == len(odd_rows())
 
 
+def test_every_one_of_very_many_sources_is_mixed(spark):
+    docs = documents(spark, [(number, "x", None, f"site{number}") for number in range(12_000)])
+    spans = in_order(mix_sources(docs))
+    assert list(spans.slot) == sorted(spans.doc_id) == list(range(12_000))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_default_weights_are_those_of_damping_the_listed_sizes(spark):
+    docs, small_blocks = documents(spark, uneven_rows()), MixSettings(block_size=50)
+    listed = mix_sources(docs, lambda blocks: damp_large_sources(blocks), settings=small_blocks)
+    assert in_order(mix_sources(docs, settings=small_blocks)).equals(in_order(listed))
+
+
 def test_refusals(spark):
     docs = documents(spark, uneven_rows())
-    with pytest.raises(ValueError, match="max_sources"):
-        mix_sources(docs, settings=MixSettings(max_sources=2))
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"a": -1})
 
