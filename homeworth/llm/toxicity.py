@@ -4,20 +4,20 @@ A sentence's probability is logistic in the cues it contains, cues being words a
 noisy-or of its sentences, 1 - prod(1 - p). Only documents are labelled; maximising their likelihood puts the blame on
 single sentences, which the model can then point to.
 
-Spark counts the cues of the examples and picks those that go with the label. The examples are then reduced to those
-cues, so that what is fitted is small.
+Spark counts the cues of the examples and reduces each example to cue numbers. Every cue that two toxic examples share
+is fitted, and the penalty alone decides which of them keep a weight.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm import corpus
@@ -41,8 +41,8 @@ from homeworth.sources.storage import checkpoint
 TOXICITY_SAMPLE = SampleBounds(max_documents=12_000, max_bytes=64 * 1024**2)
 
 _STEM_LENGTHS = range(4, 9)
-# Common words go with the label too, through a text's language or length, but not by this much.
-_LEAST_LIFT = 3
+_SENTENCES_PER_BLOCK = 2**14
+_THREADS = 4
 _STEPS = 400
 _LEARNING_RATE = 0.2
 _CUE_PENALTY = 0.3
@@ -118,9 +118,7 @@ class ToxicityModel:
         )
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = TOXICITY_SAMPLE, max_cues: int = 4096
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = TOXICITY_SAMPLE) -> ToxicityModel:
     """Learn from a sample, within ``bounds``, of the documents for which ``labels`` (doc_id, toxic) has 0 or 1.
 
     Null labels and null ids are ignored, and a document with several labels is toxic if one says so. Without both
@@ -130,17 +128,20 @@ def fit_toxicity(
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int")).alias("label"))
     labelled = candidates(docs, corpus.doc_id()).join(shuffled(verdicts), "doc_id")
     examples = checkpoint(draw_examples(docs, labelled, bounds))
-    cues = _telling_cues(examples, max_cues)
+    cues = _shared_cues(examples)
 
     def reduce_to_cues(texts: pa.Array) -> pa.StructArray:
         bags = _Bags(texts, cues)
-        text_no = bags.text_of[bags.sentence_no]
-        pairs = as_structs(sentence=bags.sentence_no - bags.starts[text_no], cue=bags.cue_no)
-        return as_structs(n_sentences=bags.sizes, pairs=as_lists(pairs, text_no, len(texts)))
+        marked, n_cues = np.unique(bags.sentence_no, return_counts=True)
+        return as_structs(
+            n_sentences=bags.sizes,
+            n_cues=as_lists(pa.array(n_cues, pa.int32()), bags.text_of[marked], len(texts)),
+            cues=as_lists(pa.array(bags.cue_no, pa.int32()), bags.text_of[bags.sentence_no], len(texts)),
+        )
 
-    fields = "n_sentences long, pairs array<struct<sentence: bigint, cue: bigint>>"
-    bags = corpus.with_text_results(examples, reduce_to_cues, fields).drop("text").toArrow().sort_by("example")
-    weights, bias = _fit_noisy_or(bags.filter(pc.field("n_sentences") > 0), len(cues), bounds.seed)
+    reduced = corpus.with_text_results(examples, reduce_to_cues, "n_sentences long, n_cues array<int>, cues array<int>")
+    bags = reduced.drop("text").where("n_sentences > 0").toArrow().sort_by("example")
+    weights, bias = _fit_noisy_or(bags, len(cues), bounds.seed)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
 
 
@@ -149,26 +150,50 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(lower_case_letters(chunk["text"]))
         for kind in _cues_of(words.distinct):
             cues = kind.dictionary_encode()
-            text_no, cue_no = _occurrences(words, [cues.indices])
-            count = partial(np.bincount, minlength=len(cues.dictionary))
-            in_toxic = cue_no[chunk["label"].to_numpy()[text_no] == 1]
-            yield pa.record_batch({"cue": cues.dictionary, "n": count(cue_no), "n_toxic": count(in_toxic)})
-
-
-def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
-    """Of the cues that are far more frequent in toxic examples, and in two at least, those that tell the most."""
-    n_all, n_all_toxic = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counted = examples.select("label", "text").mapInArrow(_count_cues, "cue string, n long, n_toxic long")
-    counts = counted.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    n, n_toxic = F.col("n"), F.col("n_toxic")
-
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (toxic, total - toxic))
-
-    fit = log_likelihood(n_toxic, n) + log_likelihood(n_all_toxic - n_toxic, n_all - n)
-    is_lifted = n_toxic * (n_all - n_all_toxic) > _LEAST_LIFT * (n - n_toxic) * n_all_toxic
-    telling = counts.where((n_toxic >= 2) & is_lifted).orderBy(fit.desc(), "cue")
-    return telling.limit(max_cues).toArrow()["cue"].combine_chunks().cast(pa.string())
+            _, cue_no = _occurrences(words, [cues.indices])
+            yield pa.record_batch({"cue": cues.dictionary, "n": np.bincount(cue_no, minlength=len(cues.dictionary))})
+
+
+def _shared_cues(examples: DataFrame) -> pa.Array:
+    """All cues that are in two toxic examples at least, or none if there is no clean example to compare with."""
+    if examples.where("label = 0").isEmpty():
+        return pa.array([], pa.string())
+    counted = examples.where("label = 1").select("text").mapInArrow(_count_cues, "cue string, n long")
+    shared = counted.groupBy("cue").agg(F.sum("n").alias("n")).where("n >= 2")
+    return shared.toArrow()["cue"].combine_chunks().cast(pa.string()).sort()
+
+
+class _Incidence:
+    """Which sentences hold which cues. Each block of sentences lists them cue by cue, in two bytes each."""
+
+    def __init__(self, cues_per_sentence: np.ndarray, cues: np.ndarray, n_cues: int) -> None:
+        self.n_sentences, self.n_cues, self.blocks = len(cues_per_sentence), n_cues, []
+        starts = starts_of(cues_per_sentence)
+        for first in range(0, self.n_sentences, _SENTENCES_PER_BLOCK):
+            block = slice(first, min(first + _SENTENCES_PER_BLOCK, self.n_sentences))
+            own = cues[starts[first] : starts[block.stop]]
+            sentences = np.repeat(np.arange(block.stop - first, dtype=np.uint16), cues_per_sentence[block])
+            present, counts = np.unique(own, return_counts=True)
+            self.blocks.append((block, present, starts_of(counts), sentences[np.argsort(own, kind="stable")]))
+
+    def sum_by_sentence(self, of_cues: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.n_sentences)
+        for block, present, starts, sentences in self.blocks:
+            used = np.flatnonzero(of_cues[present])
+            counts = starts[used + 1] - starts[used]
+            places = np.repeat(starts[used + 1] - counts.cumsum(), counts) + np.arange(counts.sum())
+            sums[block] = np.bincount(sentences[places], np.repeat(of_cues[present[used]], counts), len(sums[block]))
+        return sums
+
+    def sum_by_cue(self, of_sentences: np.ndarray) -> np.ndarray:
+        def in_block(block, present, starts, sentences):
+            return present, np.add.reduceat(of_sentences[block].take(sentences), starts[:-1])
+
+        sums = np.zeros(self.n_cues)
+        with ThreadPoolExecutor(_THREADS) as pool:
+            for present, own in pool.map(in_block, *zip(*self.blocks)):
+                sums[present] += own
+        return sums
 
 
 def _fit_noisy_or(bags: pa.Table, n_cues: int, seed: int) -> tuple[np.ndarray, float]:
@@ -179,10 +204,8 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, seed: int) -> tuple[np.ndarray, f
     of the sentences with cues, or else the most frequent insults would explain away the rarer ones beside them. Every
     bag gets a fitted hazard for what is hidden, so that harmless words are not blamed for it.
     """
-    pairs = bags["pairs"].combine_chunks()
-    sentence, cue = (pairs.flatten().field(name).to_numpy() for name in ("sentence", "cue"))
-    marked, instance = np.unique(pairs.value_parent_indices().to_numpy() << 32 | sentence, return_inverse=True)
-    bag_of = marked >> 32
+    marked, cues = (pc.list_flatten(bags[name]).to_numpy() for name in ("n_cues", "cues"))
+    incidence, bag_of = _Incidence(marked, cues, n_cues), pc.list_parent_indices(bags["n_cues"]).to_numpy()
     n_plain = bags["n_sentences"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
     is_toxic, stands_for = bags["label"].to_numpy() == 1, bags["weight"].to_numpy()
     importance = stands_for / stands_for.min(initial=np.inf)
@@ -191,13 +214,13 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, seed: int) -> tuple[np.ndarray, f
     hidden_hazard, rng = _FIRST_HIDDEN_HAZARD, np.random.default_rng(seed)
     for step in range(_STEPS):
         is_shown = rng.random(len(marked)) >= _HIDDEN_SHARE
-        hazards = is_shown * np.logaddexp(0, bias + np.bincount(instance, weights[cue], len(marked)))
+        hazards = is_shown * np.logaddexp(0, bias + incidence.sum_by_sentence(weights))
         plain_hazard = np.logaddexp(0, bias)
         totals = np.bincount(bag_of, hazards, len(bags)) + n_plain * plain_hazard + hidden_hazard
         by_total = importance * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_log_odds = -by_total[bag_of] * np.expm1(-hazards)
         by_bias = by_log_odds.sum() - (by_total * n_plain).sum() * np.expm1(-plain_hazard) + bias - _BIAS_PRIOR
-        by_weight = np.bincount(cue, by_log_odds[instance], n_cues) + _CUE_PENALTY * min(1.0, 4 * step / _STEPS)
+        by_weight = incidence.sum_by_cue(by_log_odds) + _CUE_PENALTY * min(1.0, 4 * step / _STEPS)
         change = descent.step(np.append([by_bias, by_total.sum() * hidden_hazard], by_weight))
         bias, hidden_hazard = bias + float(change[0]), hidden_hazard * np.exp(change[1])
         weights = np.maximum(weights + change[2:], 0)

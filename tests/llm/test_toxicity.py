@@ -1,5 +1,6 @@
 import math
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -59,6 +60,27 @@ def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     assert row.score == pytest.approx(1 - math.prod(1 - found.score for found in row.offending))
 
 
+def fitted_on(spark, toxic, clean):
+    rows = list(enumerate(toxic + clean))
+    labels = pa.Table.from_pylist([{"doc_id": doc_id, "toxic": int(doc_id < len(toxic))} for doc_id, _ in rows])
+    return fit_toxicity(documents(spark, rows), spark.createDataFrame(labels), SampleBounds(len(rows), 2**24))
+
+
+def test_every_insult_of_a_wide_vocabulary_is_learnt(spark):
+    # Random letters, made up for the test, stand for insults.
+    rng = random.Random(0)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(900)]
+    wide = fitted_on(spark, [f"ka {insult}. " * 2 for insult in insults] * 20, ["ka ki."] * 40_000)
+    assert wide.judge(pa.array(insults), 0.5).field("score").to_numpy().min() > 0.7
+
+
+def test_a_word_only_twice_as_frequent_in_toxic_texts_adds_to_the_score(spark):
+    # Texts made up for the test.
+    mild = fitted_on(spark, ["ka zub"] * 160 + ["ka"] * 40, ["ka zub"] * 80 + ["ka"] * 120)
+    plain, rude = mild.judge(pa.array(["ka", "ka zub"]), 0.5).field("score").to_pylist()
+    assert rude > plain + 0.1
+
+
 def test_odd_rows_are_clean(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score < 0.1 and not row.offending for row in scored)
