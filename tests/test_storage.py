@@ -101,6 +101,17 @@ def test_deliveries_merge_to_the_same_table_in_any_order_and_twice(spark, awkwar
     assert_same_rows(table.read().select(columns).collect(), expected.fetchall())
 
 
+def test_the_original_sales_are_shuffled_once_and_not_sorted_before(spark, awkward_dir, tmp_path):
+    sales, table = sold_houses(spark, awkward_dir), SalesTable(spark, f"{tmp_path}/sales")
+    table.create(sales.coalesce(1))
+    assert len(table.read().inputFiles()) == 1
+    corrected = table.read().drop("change_kind").withColumns({"file_id": F.expr("1L"), "line_no": F.col("id")})
+    table.merge(corrected.limit(1))
+    operators = physical_plan(table.read()).partition("\n\n")[0]
+    assert operators.count("Exchange") == 1 and "Sort" not in operators.partition("Exchange")[2]
+    assert dict(table.read().groupBy("change_kind").count().collect()) == {"kept": sales.count() - 1, "updated": 1}
+
+
 def test_lines_of_split_files_are_numbered_in_order(spark, awkward_dir, tmp_path):
     lines = pd.read_parquet(f"{awkward_dir}/home_csv_lines.parquet").query("file_id < 3").sort_values("line_no")
     for file_id, file in lines.groupby("file_id"):
