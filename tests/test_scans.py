@@ -1,6 +1,7 @@
 """Wide tables are read a few columns at a time, with the results of one scan."""
 
 import re
+import threading
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,14 @@ def test_a_flag_is_a_tinyint_column_of_zeros_and_ones(spark):
     assert find_flags(df, ["wide"]) == {}
 
 
+def test_the_scans_for_flags_are_submitted_in_turn(spark, monkeypatch):
+    df = spark.range(2).selectExpr(*(f"tinyint(id * {n % 2}) AS flag{n}" for n in range(60)))
+    first, threads = type(df).first, []
+    monkeypatch.setattr(type(df), "first", lambda scan: threads.append(threading.get_ident()) or first(scan))
+    assert find_flags(df, df.columns) == {f"flag{n}": bool(n % 2) for n in range(60)}
+    assert threads == [threading.get_ident()] * 3
+
+
 def test_many_columns_are_ranked_from_narrow_scans(spark, tmp_path, monkeypatch):
     widths = []
 
