@@ -17,7 +17,7 @@ from homeworth.plans.analysis import write_projection
 from homeworth.plans.median_history import MedianHistory
 from homeworth.plans.preparation import prepare_houses, prepare_tables
 from homeworth.queries import features
-from homeworth.queries.inputs import load, sold_houses
+from homeworth.queries.inputs import load, prepared_houses, sold_houses
 from homeworth.schema import NOMINAL_COLUMNS, PAIR_COLUMNS, YEAR_COLUMNS
 from homeworth.sources.tables import write_table
 from tests.helpers import assert_same_rows, physical_plan
@@ -113,6 +113,16 @@ def test_a_catch_all_flag_can_be_renamed_and_kept_only_where_it_occurs(spark, tm
     assert FeatureParameters.load(spark, f"{tmp_path}/parameters") == run.parameters
 
 
+def test_compact_files_hold_no_flags_but_give_the_same_tables(spark, awkward_dir):
+    wide, compact = (prepared_houses(spark, awkward_dir, with_test=True, compact=choice) for choice in (False, True))
+    assert compact.report == wide.report
+    for name, table in compact.tables.items():
+        assert table.dtypes == wide.tables[name].dtypes
+        assert sorted(map(repr, table.collect())) == sorted(map(repr, wide.tables[name].collect()))
+        stored = spark.read.parquet(*table.inputFiles()).columns
+        assert not {flag.column for flag in compact.parameters.flags}.intersection(stored)
+
+
 def test_the_column_profile_describes_the_written_tables(spark, awkward_dir, monkeypatch):
     runs, prepare = [], features.prepared_houses
     monkeypatch.setattr(features, "prepared_houses", lambda *args, **kw: runs.append(prepare(*args, **kw)) or runs[0])
